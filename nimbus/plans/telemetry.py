@@ -157,3 +157,75 @@ def generate_readings(
     return prof.generate(
         profiles(spark, tables_dir), rows_per_device, start_epoch_seconds, step_seconds, seed, devices
     )
+
+
+def quarantine_bad_messages(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Split records into valid readings and a quarantine with the first failed check.
+
+    One pass writes both tables as parts of one folder (``outcome=clean`` and
+    ``outcome=quarantine``); returns the quarantine rows.
+    """
+    from nimbus.operators.readings import with_reject_reason
+    from nimbus.session import new_work_dir
+
+    path = out_path or f"{new_work_dir(spark, 'quarantine_bad_messages')}/readings"
+    checked = with_reject_reason(topic(spark, tables_dir)).withColumn(
+        "outcome", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    )
+    checked.write.mode("overwrite").partitionBy("outcome").parquet(path)
+    return spark.read.parquet(path).where(F.col("outcome") == "quarantine").select(
+        "partition", "offset", "reason", F.col("text").alias("value")
+    )
+
+
+def topic_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole topic from its earliest offset as text; nothing is committed."""
+    from nimbus.sources.topics import replay_text
+
+    return replay_text(topic(spark, tables_dir))
+
+
+def topic_publish(spark: SparkSession, tables_dir: str, target: str | None = None, topic_name: str = "weather") -> DataFrame:
+    """Publish each distinct record's payload to a topic folder; returns a replay of it."""
+    from nimbus.session import new_work_dir
+    from nimbus.sources.topics import publish, read_topic
+
+    target = target or f"{new_work_dir(spark, 'topic_publish')}/{topic_name}"
+    values = distinct_records(topic(spark, tables_dir)).select("value")
+    publish(spark, values, target, topic_name)
+    return read_topic(spark, target).select(F.col("value").cast("string").alias("value"))
+
+
+def simulate_and_publish_readings(
+    spark: SparkSession,
+    tables_dir: str,
+    rows_per_device: int = 100,
+    start_epoch_seconds: float = 1_775_001_600.0,
+    step_seconds: float = 0.5,
+    seed: int = 42,
+    devices: list[str] | None = None,
+    target: str | None = None,
+    topic_name: str = "weather",
+) -> DataFrame:
+    """Simulate readings, publish them as enveloped messages, and summarize the replay.
+
+    Returns, per device and measure, the number of messages read back from the topic
+    folder and the sample mean of the parsed values.
+    """
+    from nimbus.operators.readings import measures_long
+    from nimbus.session import new_work_dir
+    from nimbus.sources.topics import publish, read_topic
+
+    generated = prof.generate(
+        profiles(spark, tables_dir), rows_per_device, start_epoch_seconds, step_seconds, seed, devices
+    )
+    line = payload.encode_line(F.col("ts"), F.col("device"), [F.col(m) for m in payload.MEASURES])
+    messages = generated.select(F.encode(payload.envelope_json(line), "UTF-8").alias("value"))
+    target = target or f"{new_work_dir(spark, 'simulate_and_publish_readings')}/{topic_name}"
+    publish(spark, messages, target, topic_name)
+    readings = parse(read_topic(spark, target), measure_type="double")
+    return (
+        measures_long(readings, ["device"])
+        .groupBy("device", "measure")
+        .agg(F.count(F.lit(1)).alias("messages"), F.avg("value").alias("sample_mean"))
+    )

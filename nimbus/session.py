@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,10 +24,14 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "no shared work folder: set spark.checkpoint.dir or call "
-            "spark.sparkContext.setCheckpointDir(...)"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "no shared work folder: set spark.checkpoint.dir or call "
+                "spark.sparkContext.setCheckpointDir(...)"
+            )
+        # A single-machine session may use a private temporary folder.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="nimbus-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
