@@ -60,39 +60,42 @@ def attribution_initial_load(spark: SparkSession, tables_dir: str, out_dir: str
     known_products = src["products"].select("product_id").distinct()
 
     def split(rows: DataFrame, ref: DataFrame, key: str, table: str) -> None:
-        flagged = rows.join(ref.withColumn("_known", F.lit(True)), key, "left")
-        kept = flagged.where(F.col("_known").isNotNull()).drop("_known")
-        rejected = flagged.where(F.col("_known").isNull()).drop("_known")
-        kept.write.mode("overwrite").parquet(f"{out}/{table}")
-        rejected.select(F.lit(table).alias("table_name"), F.to_json(F.struct(*rows.columns)).alias("row")).write.mode(
-            "append"
-        ).parquet(f"{out}/rejects")
+        # One pass: kept and rejected rows are two parts of one written folder.
+        flagged = rows.join(ref.withColumn("_known", F.lit(True)), key, "left").select(
+            *rows.columns, F.when(F.col("_known").isNull(), "rejected").otherwise("kept").alias("_outcome")
+        )
+        flagged.write.mode("overwrite").partitionBy("_outcome").parquet(f"{out}/_staged/{table}")
 
     for t in ("shoppers", "products", "crm_messages"):
         src[t].write.mode("overwrite").parquet(f"{out}/{t}")
     split(touches, known_messages, "message_id", "crm_touches")
     split(purchases, known_products, "product_id", "purchases")
 
-    rejects = spark.read.parquet(f"{out}/rejects").groupBy("table_name").agg(F.count(F.lit(1)).alias("rejected"))
-    stats = None
+    counts = None
     for t, raw in src.items():
-        deduped = {"crm_touches": touches, "purchases": purchases}.get(t, raw)
-        counts = raw.select(F.lit(1).alias("r"), F.lit(0).alias("d")).unionByName(
-            deduped.select(F.lit(0).alias("r"), F.lit(1).alias("d"))
-        )
-        one = counts.agg(F.sum("r").alias("rows_read"), F.sum("d").alias("_after")).select(
-            F.lit(t).alias("table_name"), "rows_read", (F.col("rows_read") - F.col("_after")).alias("duplicates")
-        )
-        stats = one if stats is None else stats.unionByName(one)
-    joined = stats.join(rejects, "table_name", "left").withColumn(
-        "rejected", F.coalesce(F.col("rejected"), F.lit(0)).cast("bigint")
-    )
-    return joined.select(
+        read = raw.agg(F.count(F.lit(1)).alias("rows_read")).select(F.lit(t).alias("table_name"), "rows_read")
+        if t in ("crm_touches", "purchases"):
+            staged = spark.read.parquet(f"{out}/_staged/{t}")
+            staged.where(F.col("_outcome") == "kept").drop("_outcome").write.mode("overwrite").parquet(f"{out}/{t}")
+            rejected = staged.where(F.col("_outcome") == "rejected").drop("_outcome")
+            rejected.select(F.lit(t).alias("table_name"), F.to_json(F.struct(*rejected.columns)).alias("row")).write.mode(
+                "append"
+            ).parquet(f"{out}/rejects")
+            after = staged.groupBy().agg(
+                F.count(F.lit(1)).alias("_after"), F.count_if(F.col("_outcome") == "rejected").alias("rejected")
+            )
+        else:
+            after = spark.read.parquet(f"{out}/{t}").groupBy().agg(
+                F.count(F.lit(1)).alias("_after"), F.lit(0).cast("bigint").alias("rejected")
+            )
+        one = read.join(after.withColumn("table_name", F.lit(t)), "table_name")
+        counts = one if counts is None else counts.unionByName(one)
+    return counts.select(
         "table_name",
         "rows_read",
-        "duplicates",
+        (F.col("rows_read") - F.col("_after")).alias("duplicates"),
         "rejected",
-        (F.col("rows_read") - F.col("duplicates") - F.col("rejected")).alias("kept"),
+        (F.col("_after") - F.col("rejected")).alias("kept"),
     )
 
 
