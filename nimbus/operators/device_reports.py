@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from nimbus.functions import payload
 from nimbus.functions.timecols import floor_to, seconds_between, utc_date
-from nimbus.operators.readings import distinct_records, parse_messages
+from nimbus.operators.readings import distinct_readings, parse_messages
 from nimbus.sources.topics import RECORD_KEY
 
 MEASURES = payload.MEASURES
@@ -46,7 +46,7 @@ def activity_summary(records: DataFrame) -> DataFrame:
 
 def daily_summary(records: DataFrame) -> DataFrame:
     """Per device and UTC event date: count, min, max and mean of each measure."""
-    readings = parse_messages(distinct_records(records)).where(
+    readings = distinct_readings(records, ("device", "event_time", *MEASURES)).where(
         F.col("device").isNotNull() & F.col("event_time").isNotNull()
     )
     aggs = [F.count(F.lit(1)).alias("readings")]
@@ -58,7 +58,7 @@ def daily_summary(records: DataFrame) -> DataFrame:
 def top_devices(records: DataFrame, k: int = 10) -> DataFrame:
     """The k devices with the most distinct records; ties to the smaller name."""
     counts = (
-        parse_messages(distinct_records(records))
+        distinct_readings(records, ("device",))
         .where(F.col("device").isNotNull())
         .groupBy("device")
         .agg(F.count(F.lit(1)).alias("records"))
@@ -101,7 +101,7 @@ def humidity_clamp_audit(records: DataFrame, lo: float = 0.0, hi: float = 100.0)
 
 def late_readings(records: DataFrame, threshold_seconds: float = 60.0) -> DataFrame:
     """Distinct readings whose event time lies more than the threshold before broker time."""
-    readings = parse_messages(distinct_records(records), extra=("timestamp",))
+    readings = distinct_readings(records, ("device", "event_time", "timestamp"), extra=("timestamp",))
     lag = seconds_between(F.col("timestamp"), F.col("event_time"))
     return readings.where(F.col("event_time").isNotNull() & (lag > F.lit(threshold_seconds))).select(
         "partition",
@@ -184,9 +184,11 @@ def format_mix(records: DataFrame) -> DataFrame:
 
 def duplicate_payloads(records: DataFrame) -> DataFrame:
     """Payloads held by two or more distinct records, with copies and broker-time span."""
-    distinct = distinct_records(records).where(F.col("value").isNotNull())
-    grouped = distinct.groupBy("value").agg(
-        F.count(F.lit(1)).alias("copies"),
+    # Records are keyed by (topic, partition, offset) and grouped by value in one
+    # distinct aggregate; the payload is never an aggregation buffer.
+    present = records.where(F.col("value").isNotNull())
+    grouped = present.groupBy("value").agg(
+        F.count_distinct(*RECORD_KEY).alias("copies"),
         F.min("timestamp").alias("first_time"),
         F.max("timestamp").alias("last_time"),
     )

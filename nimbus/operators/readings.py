@@ -31,6 +31,18 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(RECORD_KEY)
 
 
+def distinct_readings(records: DataFrame, columns: tuple[str, ...], extra: tuple[str, ...] = ()) -> DataFrame:
+    """Parsed readings of distinct records, holding only the record key and ``columns``.
+
+    Copies of a record are identical, so their parsed columns are too: parsing first and
+    taking ``distinct()`` over the key and the needed columns shuffles a few typed
+    columns instead of the raw payload, as a hash aggregate with no buffers.
+    """
+    parsed = parse_messages(records, extra=tuple(c for c in ("topic", *extra) if c not in READING_COLUMNS))
+    keep = list(dict.fromkeys([*RECORD_KEY, *columns]))
+    return parsed.select(*keep).distinct()
+
+
 def clamp(df: DataFrame, bounds: dict[str, tuple[float, float]]) -> DataFrame:
     """Limit columns to [lo, hi]; NULL and NaN pass through, other columns are untouched."""
     out = df

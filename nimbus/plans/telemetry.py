@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from nimbus.functions import payload
 from nimbus.operators import device_reports as reports
 from nimbus.operators import profiles as prof
-from nimbus.operators.readings import clamp, distinct_records, parse_messages as parse
+from nimbus.operators.readings import clamp, distinct_readings, distinct_records, parse_messages as parse
 from nimbus.session import load_table
 from nimbus.sources.topics import RECORD_KEY, read_topic
 
@@ -131,7 +131,7 @@ def profile_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def out_of_profile_readings(spark: SparkSession, tables_dir: str, k: float = 3.0) -> DataFrame:
-    readings = parse(distinct_records(topic(spark, tables_dir)))
+    readings = distinct_readings(topic(spark, tables_dir), ("device", *payload.MEASURES))
     return prof.out_of_profile(readings, profiles(spark, tables_dir), k)
 
 
