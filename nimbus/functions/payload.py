@@ -90,27 +90,33 @@ def with_reading_fields(
 ) -> DataFrame:
     """Add parsed ``device``, measures and ``event_time`` columns to a topic DataFrame.
 
-    The text and the split line are projected once and shared by every field. The
-    parsed columns come out of a one-row generator (``inline``): Catalyst pushes filters
-    through projections by copying their expressions, so a filter on ``device`` would
-    otherwise parse every record twice; it cannot push a filter on generated columns
-    below the generator. With ``keep_fields`` the helper columns ``_text`` and
-    ``_fields`` stay for later checks.
+    The costly part, decoding the text and splitting its line, runs once; the split
+    fields leave it through a one-row generator, and each parsed column is a cheap
+    expression over them. Catalyst pushes filters through projections by copying their
+    expressions, which would decode and split every record twice when a query filters
+    on ``device``; a filter cannot move below a generator, so it stops at the split
+    fields. Parsed columns a query does not use are still pruned. With ``keep_fields``
+    the helper columns ``_text`` and ``_fields`` stay for later checks.
     """
     staged = df.withColumn("_text", payload_text(F.col(value_col)))
     staged = staged.withColumn(
         "_fields", F.split(reading_line(F.col("_text"), unwrap), FIELD_SEPARATOR, -1)
     )
-    fields = F.col("_fields")
-    parsed = [
-        F.get(fields, DEVICE_FIELD).alias("device"),
-        *[finite_number(F.get(fields, i), measure_type).alias(m) for m, i in MEASURE_FIELDS.items()],
-        epoch_seconds_timestamp(F.get(fields, EVENT_TIME_FIELD)).alias("event_time"),
-    ]
-    if keep_fields:
-        parsed += [F.col("_text").alias("_text"), F.col("_fields").alias("_fields")]
     passthrough = [F.col(f"`{c}`") for c in df.columns if c not in ("_text", "_fields")]
-    return staged.select(*passthrough, F.inline(F.array(F.struct(*parsed))))
+    if keep_fields:
+        barrier = F.inline(F.array(F.struct(F.col("_text").alias("_text"), F.col("_fields").alias("_fields"))))
+    else:
+        barrier = F.explode(F.array(F.col("_fields"))).alias("_fields")
+    staged = staged.select(*passthrough, barrier)
+    fields = F.col("_fields")
+    parsed = staged.withColumns(
+        {
+            "device": F.get(fields, DEVICE_FIELD),
+            **{m: finite_number(F.get(fields, i), measure_type) for m, i in MEASURE_FIELDS.items()},
+            "event_time": epoch_seconds_timestamp(F.get(fields, EVENT_TIME_FIELD)),
+        }
+    )
+    return parsed if keep_fields else parsed.drop("_fields")
 
 
 def payload_format(value: Column, text: Column) -> Column:
