@@ -2,11 +2,12 @@
 
 Both inputs are read as streams and unioned into one query, so one checkpoint tracks
 both. Each micro-batch appends its raw rows to per-batch folders (rewritten on replay),
-finds the users it affects (buyers of new purchase versions, receivers of new
-touches), recomputes attribution for those users only from everything stored so far,
-and merges the result into a table keyed by purchase line and divided by user hash
-bucket: the affected users' rows in the touched buckets are replaced, so a line whose
-credit moved is replaced and a line that lost every candidate disappears.
+divided by user hash bucket; finds the users it affects (buyers of new purchase
+versions, receivers of new touches); recomputes attribution for those users only,
+reading just their buckets of everything stored so far; and merges the result into a
+table keyed by purchase line and divided by the same buckets: the affected users' rows
+are replaced, so a line whose credit moved is replaced and a line that lost every
+candidate disappears.
 """
 
 from __future__ import annotations
@@ -19,12 +20,12 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from nimbus.operators import attribution as attr
 from nimbus.session import load_table
-from nimbus.sources.snapshots import KeyedSnapshot, hash_bucket, write_batch
+from nimbus.sources.snapshots import KeyedSnapshot, hash_bucket
 from nimbus.streaming.common import run, stream_paths
 
 
 def _with_batch(schema: StructType) -> StructType:
-    return StructType([*schema.fields, StructField("batch_id", LongType())])
+    return StructType([*schema.fields, StructField("batch_id", LongType()), StructField("_ub", LongType())])
 
 
 def _stream(spark: SparkSession, location: str, schema: StructType, max_files_per_trigger: int | None) -> DataFrame:
@@ -81,26 +82,37 @@ def incremental_attribution_refresh(
         kept = old.join(affected, "user_id", "left_anti")
         return kept.unionByName(batch.where(F.col("purchase_id").isNotNull()))
 
+    bucket_of = hash_bucket("user_id", buckets=buckets)
+
+    def store(rows: DataFrame, path: str, batch_id: int) -> None:
+        rows.withColumn("_ub", bucket_of()).write.mode("overwrite").partitionBy("_ub").parquet(
+            f"{path}/batch_id={batch_id}"
+        )
+
+    def stored(path: str, schema: StructType, batch_id: int, wanted: list[int]) -> DataFrame:
+        # Partition pruning on batch and bucket: only the affected users' buckets are read.
+        rows = spark.read.schema(_with_batch(schema)).parquet(path)
+        return rows.where((F.col("batch_id") <= F.lit(batch_id)) & F.col("_ub").isin(wanted)).drop("batch_id", "_ub")
+
     def refresh(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            write_batch(batch.where(F.col("t").isNotNull()).select("t.*"), touches_path, batch_id)
-            write_batch(batch.where(F.col("p").isNotNull()).select("p.*"), purchases_path, batch_id)
+            store(batch.where(F.col("t").isNotNull()).select("t.*"), touches_path, batch_id)
+            store(batch.where(F.col("p").isNotNull()).select("p.*"), purchases_path, batch_id)
             affected = (
                 batch.select(F.coalesce(F.col("t.user_id"), F.col("p.user_id")).alias("user_id"))
                 .where(F.col("user_id").isNotNull())
                 .distinct()
-            )
-            upto = F.col("batch_id") <= F.lit(batch_id)
-            all_t = spark.read.schema(_with_batch(touch_schema)).parquet(touches_path).where(upto)
-            all_p = spark.read.schema(_with_batch(purchase_schema)).parquet(purchases_path).where(upto)
-            t_aff = all_t.drop("batch_id").join(affected, "user_id", "left_semi")
-            p_aff = all_p.drop("batch_id").join(affected, "user_id", "left_semi")
+            ).persist()
+            wanted = [r["b"] for r in affected.select(bucket_of().alias("b")).distinct().collect()]
+            t_aff = stored(touches_path, touch_schema, batch_id, wanted).join(affected, "user_id", "left_semi")
+            p_aff = stored(purchases_path, purchase_schema, batch_id, wanted).join(affected, "user_id", "left_semi")
             credited = attr.credit(t_aff, p_aff, messages, window_days)
             markers = affected.select(
                 *[F.lit(None).cast(f.dataType).alias(f.name) if f.name != "user_id" else F.col("user_id") for f in credit_schema.fields]
             )
             results.merge(credited.unionByName(markers), batch_id, replace_users)
+            affected.unpersist()
         finally:
             batch.unpersist()
 

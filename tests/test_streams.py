@@ -105,3 +105,38 @@ def test_stream_over_several_runs_equals_batch(spark, sf0001, split_source, scra
         os.symlink(f"{split_source}/part{i}", f"{first}/part{i}")
     result = job(spark, sf0001, source=f"{first}/*", work_dir=work, max_files_per_trigger=1)
     assert_same_rows(result, sf0001, (SQL_DIR / f"{name}.sql").read_text())
+
+
+def split_by_time(spark, path: str, column: str, folder: str, parts: int = 3) -> None:
+    df = spark.read.parquet(path).withColumn("_us", F.unix_micros(column))
+    cuts = df.approxQuantile("_us", [i / parts for i in range(1, parts)], 0.0)
+    edges = [None, *cuts, None]
+    for i in range(parts):
+        cond = F.lit(True)
+        if edges[i] is not None:
+            cond = cond & (F.col("_us") > F.lit(int(edges[i])))
+        if edges[i + 1] is not None:
+            cond = cond & (F.col("_us") <= F.lit(int(edges[i + 1])))
+        df.where(cond).drop("_us").coalesce(1).write.mode("overwrite").parquet(f"{folder}/part{i}")
+        time.sleep(1.1)
+
+
+def test_incremental_attribution_over_several_runs(spark, sf001, scratch):
+    from nimbus.streaming.attribution_refresh import incremental_attribution_refresh
+
+    # Purchases arrive in update order, so newer versions of a line come in later batches.
+    split_by_time(spark, f"{sf001}/crm_touches.parquet", "received_at", f"{scratch}/t_all")
+    split_by_time(spark, f"{sf001}/purchases.parquet", "updated_at", f"{scratch}/p_all")
+    t_src, p_src = f"{scratch}/t", f"{scratch}/p"
+    os.makedirs(t_src)
+    os.makedirs(p_src)
+    os.symlink(f"{scratch}/t_all/part0", f"{t_src}/part0")
+    os.symlink(f"{scratch}/p_all/part0", f"{p_src}/part0")
+    work = f"{scratch}/job"
+    kw = dict(touches_source=f"{t_src}/*", purchases_source=f"{p_src}/*", work_dir=work, max_files_per_trigger=1)
+    incremental_attribution_refresh(spark, sf001, **kw)
+    for i in (1, 2):
+        os.symlink(f"{scratch}/t_all/part{i}", f"{t_src}/part{i}")
+        os.symlink(f"{scratch}/p_all/part{i}", f"{p_src}/part{i}")
+    result = incremental_attribution_refresh(spark, sf001, **kw)
+    assert_same_rows(result, sf001, (SQL_DIR / "last_touch_attribution.sql").read_text())
