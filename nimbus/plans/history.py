@@ -34,7 +34,7 @@ def history_dedupe_retries(spark: SparkSession, tables_dir: str, out_path: str |
     root by default), never over the table being read.
     """
     path = out_path or f"{new_work_dir(spark, 'history_dedupe_retries')}/weather_history"
-    hist.dedupe_retries(history(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    hist.dedupe_retries(history(spark, tables_dir)).write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -64,10 +64,10 @@ def attribution_initial_load(spark: SparkSession, tables_dir: str, out_dir: str
         flagged = rows.join(ref.withColumn("_known", F.lit(True)), key, "left").select(
             *rows.columns, F.when(F.col("_known").isNull(), "rejected").otherwise("kept").alias("_outcome")
         )
-        flagged.write.mode("overwrite").partitionBy("_outcome").parquet(f"{out}/_staged/{table}")
+        flagged.write.partitionBy("_outcome").parquet(f"{out}/_staged/{table}")
 
     for t in ("shoppers", "products", "crm_messages"):
-        src[t].write.mode("overwrite").parquet(f"{out}/{t}")
+        src[t].write.parquet(f"{out}/{t}")
     split(touches, known_messages, "message_id", "crm_touches")
     split(purchases, known_products, "product_id", "purchases")
 
@@ -76,7 +76,7 @@ def attribution_initial_load(spark: SparkSession, tables_dir: str, out_dir: str
         read = raw.agg(F.count(F.lit(1)).alias("rows_read")).select(F.lit(t).alias("table_name"), "rows_read")
         if t in ("crm_touches", "purchases"):
             staged = spark.read.parquet(f"{out}/_staged/{t}")
-            staged.where(F.col("_outcome") == "kept").drop("_outcome").write.mode("overwrite").parquet(f"{out}/{t}")
+            staged.where(F.col("_outcome") == "kept").drop("_outcome").write.parquet(f"{out}/{t}")
             rejected = staged.where(F.col("_outcome") == "rejected").drop("_outcome")
             rejected.select(F.lit(t).alias("table_name"), F.to_json(F.struct(*rejected.columns)).alias("row")).write.mode(
                 "append"

@@ -172,7 +172,7 @@ def quarantine_bad_messages(spark: SparkSession, tables_dir: str, out_path: str
     checked = with_reject_reason(topic(spark, tables_dir)).withColumn(
         "outcome", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
     )
-    checked.write.mode("overwrite").partitionBy("outcome").parquet(path)
+    checked.write.partitionBy("outcome").parquet(path)
     return spark.read.parquet(path).where(F.col("outcome") == "quarantine").select(
         "partition", "offset", "reason", F.col("text").alias("value")
     )

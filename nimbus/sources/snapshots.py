@@ -1,25 +1,31 @@
 """Keyed snapshot tables that micro-batches merge into, safely under retries.
 
 Without a table format that offers MERGE, a keyed table is kept as versioned
-partitions: ``<path>/v=<version>/_part=<p>/`` holds the rows of partition ``p`` as of
-``version`` (a micro-batch number), and ``<path>/_log`` lists the committed
-``(part, version)`` pairs. A merge of batch ``N`` reads, for each partition the batch
-touches, the newest version older than ``N``, combines it with the batch and writes
-version ``N``; only touched partitions are rewritten. Replaying batch ``N`` therefore
-rebuilds exactly the same version, and readers see only committed versions.
+partitions: ``<path>/v=<version>/a=<attempt>/_part=<p>/`` holds the rows of partition
+``p`` as of ``version`` (a micro-batch number), and ``<path>/_log`` lists the committed
+``(part, version, attempt)`` entries. A merge of batch ``N`` reads, for each partition
+the batch touches, the newest version older than ``N``, combines it with the batch and
+writes version ``N``; only touched partitions are written. Replaying batch ``N``
+rebuilds the same version in a new attempt folder, readers see only committed
+attempts, and nothing is ever overwritten or deleted.
+
+``BatchFolders`` is the append-only counterpart: one folder per micro-batch attempt and
+a log naming the attempts that count.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-LOG_SCHEMA = "part string, version bigint, has_rows boolean"
+LOG_SCHEMA = "part string, version bigint, attempt string, has_rows boolean"
+BATCH_LOG_SCHEMA = "batch_id bigint, attempt string"
 _PART_IN_PATH = re.compile(r"/_part=([^/]+)/")
 
 
@@ -42,7 +48,7 @@ class KeyedSnapshot:
         except AnalysisException:
             return None
 
-    def _current(self, before: int | None, parts: list[str] | None) -> list[tuple[str, int]]:
+    def _current(self, before: int | None, parts: list[str] | None) -> list[tuple[str, int, str]]:
         log = self._log()
         if log is None:
             return []
@@ -50,10 +56,11 @@ class KeyedSnapshot:
             log = log.where(F.col("version") < F.lit(before))
         if parts is not None:
             log = log.where(F.col("part").isin(parts))
-        latest = log.groupBy("part").agg(F.max(F.struct("version", "has_rows")).alias("v"))
+        # Attempts of one version hold the same rows; any committed one will do.
+        latest = log.groupBy("part").agg(F.max(F.struct("version", "attempt", "has_rows")).alias("v"))
         # One row per part: bounded by the partitioning, not by the data.
-        rows = latest.where("v.has_rows").select("part", "v.version").collect()
-        return [(r["part"], r["version"]) for r in rows]
+        rows = latest.where("v.has_rows").select("part", "v.version", "v.attempt").collect()
+        return [(r["part"], r["version"], r["attempt"]) for r in rows]
 
     def next_version(self) -> int:
         """One more than the newest committed version (0 for a new table)."""
@@ -66,7 +73,7 @@ class KeyedSnapshot:
         current = self._current(before, parts)
         if not current:
             return self.spark.createDataFrame([], self.schema)
-        paths = [f"{self.path}/v={v}/_part={p}" for p, v in current]
+        paths = [f"{self.path}/v={v}/a={a}/_part={p}" for p, v, a in current]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def merge(self, batch: DataFrame, version: int, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
@@ -82,11 +89,12 @@ class KeyedSnapshot:
         old = self.read(before=version, parts=parts)
         cols = [f.name for f in self.schema.fields]
         new = combine(old, keyed.drop("_part")).select(*cols)
-        out = f"{self.path}/v={version}"
-        new.withColumn("_part", self.part_of().cast("string")).write.mode("overwrite").partitionBy("_part").parquet(out)
+        attempt = uuid.uuid4().hex
+        out = f"{self.path}/v={version}/a={attempt}"
+        new.withColumn("_part", self.part_of().cast("string")).write.partitionBy("_part").parquet(out)
         files = self.spark.read.schema(self.schema).parquet(out).inputFiles()
         present = {m.group(1) for f in files if (m := _PART_IN_PATH.search(f))}
-        log_rows = [(p, int(version), p in present) for p in sorted(set(parts) | present)]
+        log_rows = [(p, int(version), attempt, p in present) for p in sorted(set(parts) | present)]
         self.spark.createDataFrame(log_rows, LOG_SCHEMA).write.mode("append").parquet(f"{self.path}/_log")
 
 
@@ -100,6 +108,49 @@ def day_of(col: str) -> Callable[[], Column]:
     return lambda: F.floor(F.unix_micros(F.col(col)) / F.lit(86_400_000_000))
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Idempotent append of one micro-batch: the batch's own folder is overwritten."""
-    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+class BatchFolders:
+    """An append-only table written one micro-batch at a time, safe under retries.
+
+    Each attempt at batch ``N`` writes a new folder ``<path>/batch_id=N/attempt=<id>/``
+    (divided by ``partition_cols`` below it) and then records itself in ``<path>/_log``.
+    Readers take one committed attempt per batch, so a retried batch is read once; a
+    failed attempt that never reached the log is never read.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_cols: tuple[str, ...] = ()):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.partition_cols = partition_cols
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        attempt = uuid.uuid4().hex
+        writer = df.write
+        if self.partition_cols:
+            writer = writer.partitionBy(*self.partition_cols)
+        writer.parquet(f"{self.path}/batch_id={batch_id}/attempt={attempt}")
+        self.spark.createDataFrame([(int(batch_id), attempt)], BATCH_LOG_SCHEMA).write.mode("append").parquet(
+            f"{self.path}/_log"
+        )
+
+    def _attempts(self, upto: int | None) -> list[tuple[int, str]]:
+        try:
+            log = self.spark.read.schema(BATCH_LOG_SCHEMA).parquet(f"{self.path}/_log")
+        except AnalysisException:
+            return []
+        if upto is not None:
+            log = log.where(F.col("batch_id") <= F.lit(upto))
+        # One row per micro-batch.
+        rows = log.groupBy("batch_id").agg(F.max("attempt").alias("a")).collect()
+        return [(r["batch_id"], r["a"]) for r in rows]
+
+    def read(self, upto: int | None = None) -> DataFrame:
+        """Rows of the committed batches (up to ``upto``), with ``batch_id`` and the partition columns."""
+        fields = [f for f in self.schema.fields if f.name not in (*self.partition_cols, "batch_id")]
+        extra = [StructField(c, self.schema[c].dataType) for c in self.partition_cols if c in self.schema.names]
+        full = StructType([*fields, *extra, StructField("batch_id", LongType()), StructField("attempt", StringType())])
+        attempts = self._attempts(upto)
+        if not attempts:
+            return self.spark.createDataFrame([], full).drop("attempt")
+        paths = [f"{self.path}/batch_id={b}/attempt={a}" for b, a in attempts]
+        return self.spark.read.schema(full).option("basePath", self.path).parquet(*paths).drop("attempt")

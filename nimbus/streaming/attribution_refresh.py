@@ -20,12 +20,12 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from nimbus.operators import attribution as attr
 from nimbus.session import load_table
-from nimbus.sources.snapshots import KeyedSnapshot, hash_bucket
+from nimbus.sources.snapshots import BatchFolders, KeyedSnapshot, hash_bucket
 from nimbus.streaming.common import run, stream_paths
 
 
-def _with_batch(schema: StructType) -> StructType:
-    return StructType([*schema.fields, StructField("batch_id", LongType()), StructField("_ub", LongType())])
+def _with_bucket(schema: StructType) -> StructType:
+    return StructType([*schema.fields, StructField("_ub", LongType())])
 
 
 def _stream(spark: SparkSession, location: str, schema: StructType, max_files_per_trigger: int | None) -> DataFrame:
@@ -83,30 +83,29 @@ def incremental_attribution_refresh(
         return kept.unionByName(batch.where(F.col("purchase_id").isNotNull()))
 
     bucket_of = hash_bucket("user_id", buckets=buckets)
+    touch_store = BatchFolders(spark, touches_path, _with_bucket(touch_schema), partition_cols=("_ub",))
+    purchase_store = BatchFolders(spark, purchases_path, _with_bucket(purchase_schema), partition_cols=("_ub",))
 
-    def store(rows: DataFrame, path: str, batch_id: int) -> None:
-        rows.withColumn("_ub", bucket_of()).write.mode("overwrite").partitionBy("_ub").parquet(
-            f"{path}/batch_id={batch_id}"
-        )
+    def store(rows: DataFrame, folders: BatchFolders, batch_id: int) -> None:
+        folders.write(rows.withColumn("_ub", bucket_of()), batch_id)
 
-    def stored(path: str, schema: StructType, batch_id: int, wanted: list[int]) -> DataFrame:
-        # Partition pruning on batch and bucket: only the affected users' buckets are read.
-        rows = spark.read.schema(_with_batch(schema)).parquet(path)
-        return rows.where((F.col("batch_id") <= F.lit(batch_id)) & F.col("_ub").isin(wanted)).drop("batch_id", "_ub")
+    def stored(folders: BatchFolders, batch_id: int, wanted: list[int]) -> DataFrame:
+        # Partition pruning on the bucket: only the affected users' buckets are read.
+        return folders.read(upto=batch_id).where(F.col("_ub").isin(wanted)).drop("batch_id", "_ub")
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            store(batch.where(F.col("t").isNotNull()).select("t.*"), touches_path, batch_id)
-            store(batch.where(F.col("p").isNotNull()).select("p.*"), purchases_path, batch_id)
+            store(batch.where(F.col("t").isNotNull()).select("t.*"), touch_store, batch_id)
+            store(batch.where(F.col("p").isNotNull()).select("p.*"), purchase_store, batch_id)
             affected = (
                 batch.select(F.coalesce(F.col("t.user_id"), F.col("p.user_id")).alias("user_id"))
                 .where(F.col("user_id").isNotNull())
                 .distinct()
             ).persist()
             wanted = [r["b"] for r in affected.select(bucket_of().alias("b")).distinct().collect()]
-            t_aff = stored(touches_path, touch_schema, batch_id, wanted).join(affected, "user_id", "left_semi")
-            p_aff = stored(purchases_path, purchase_schema, batch_id, wanted).join(affected, "user_id", "left_semi")
+            t_aff = stored(touch_store, batch_id, wanted).join(affected, "user_id", "left_semi")
+            p_aff = stored(purchase_store, batch_id, wanted).join(affected, "user_id", "left_semi")
             credited = attr.credit(t_aff, p_aff, messages, window_days)
             markers = affected.select(
                 *[F.lit(None).cast(f.dataType).alias(f.name) if f.name != "user_id" else F.col("user_id") for f in credit_schema.fields]

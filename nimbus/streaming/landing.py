@@ -11,11 +11,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    BinaryType,
+    DateType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 from nimbus.functions.timecols import utc_date
+from nimbus.sources.snapshots import BatchFolders
 from nimbus.operators.readings import READING_COLUMNS, with_reject_reason
 from nimbus.session import load_table
 from nimbus.streaming.common import (
@@ -58,6 +68,17 @@ def raw_topic_landing(
     )
 
 
+KEPT_SCHEMA = StructType(
+    [
+        StructField("partition", IntegerType()),
+        StructField("offset", LongType()),
+        StructField("timestamp", TimestampType()),
+        StructField("value", BinaryType()),
+        StructField("value_hash", StringType()),
+        StructField("broker_date", DateType()),
+    ]
+)
+
 CLEAN_COLUMNS = ["partition", "offset", "broker_time", "device", "temp", "humd", "pres", "event_time"]
 
 
@@ -119,19 +140,7 @@ def stream_dedupe_messages(
     land within seconds of the original, far inside the look-back.
     """
     paths = stream_paths(spark, "stream_dedupe_messages", work_dir)
-    out = paths.table("kept")
-    schema = (
-        "partition int, offset bigint, timestamp timestamp, value binary, value_hash string, "
-        "batch_id bigint, broker_date date"
-    )
-
-    def earlier_hashes(lo, hi, batch_id: int) -> DataFrame | None:
-        try:
-            kept = spark.read.schema(schema).parquet(out)
-        except AnalysisException:
-            return None
-        in_range = (F.col("broker_date") >= F.date_sub(F.lit(lo), lookback_days)) & (F.col("broker_date") <= F.lit(hi))
-        return kept.where(in_range & (F.col("batch_id") < F.lit(batch_id))).select("value_hash")
+    kept = BatchFolders(spark, paths.table("kept"), KEPT_SCHEMA, partition_cols=("broker_date",))
 
     def keep_first(batch: DataFrame, batch_id: int) -> None:
         firsts = (
@@ -152,15 +161,17 @@ def stream_dedupe_messages(
             days = firsts.agg(F.min("broker_date").alias("lo"), F.max("broker_date").alias("hi")).first()
             if days["lo"] is None:
                 return
-            earlier = earlier_hashes(days["lo"], days["hi"], batch_id)
-            fresh = firsts if earlier is None else firsts.join(earlier, "value_hash", "left_anti")
-            fresh.write.mode("overwrite").partitionBy("broker_date").parquet(f"{out}/batch_id={batch_id}")
+            in_range = (F.col("broker_date") >= F.date_sub(F.lit(days["lo"]), lookback_days)) & (
+                F.col("broker_date") <= F.lit(days["hi"])
+            )
+            earlier = kept.read(upto=batch_id - 1).where(in_range).select("value_hash")
+            kept.write(firsts.join(earlier, "value_hash", "left_anti"), batch_id)
         finally:
             firsts.unpersist()
 
     records = topic_stream(spark, tables_dir, source, max_files_per_trigger)
     run(records.writeStream.foreachBatch(keep_first), paths, trigger_seconds)
-    return spark.read.schema(schema).parquet(out).select("partition", "offset", "timestamp", "value")
+    return kept.read().select("partition", "offset", "timestamp", "value")
 
 
 def touch_stream_ingest(

@@ -48,7 +48,7 @@ def test_running_averages_across_restart(spark, scratch):
     # Rewriting a retried batch leaves the history unchanged.
     before = sorted(tuple(r) for r in hist.collect())
     batch2 = spark.createDataFrame([("b", 40.0, None, None), ("c", 70.0, None, None)], "device string, temp double, humd double, pres double")
-    averages.write_batch(averages.history_rows(batch2, work, 2).drop("batch_id"), f"{work}/weather_history", 2)
+    averages.history_table(spark, f"{work}/weather_history").write(averages.history_rows(batch2, work, 2).drop("batch_id"), 2)
     after = sorted(tuple(r) for r in averages.read_history(spark, f"{work}/weather_history").collect())
     assert after == before
 
