@@ -15,7 +15,7 @@ from nimbus.operators.readings import clamp
 from nimbus.sources import tables as catalog
 from nimbus.sources.snapshots import KeyedSnapshot, hash_bucket
 
-# The reference's three device profiles (F1): mean and stddev per measure.
+# Three sample device profiles: mean and stddev per measure.
 PROFILES = [
     ("boston", "temp", 51.3, 17.7), ("boston", "humd", 77.4, 18.7), ("boston", "pres", 1019.9, 9.5),
     ("denver", "temp", 49.5, 19.3), ("denver", "humd", 33.0, 13.9), ("denver", "pres", 1012.0, 41.3),
@@ -30,7 +30,7 @@ def profiles(spark):
     return spark.createDataFrame(PROFILES + [("halfdev", "temp", 1.0, 1.0), ("halfdev", "humd", 1.0, 1.0)], SCHEMA)
 
 
-def test_clamped_means_match_reference_table():
+def test_clamped_means_match_normal_theory():
     assert prof.clamped_normal_mean(77.4, 18.7, 0, 100) == pytest.approx(76.37, abs=0.01)
     assert prof.clamped_normal_mean(33.0, 13.9, 0, 100) == pytest.approx(33.04, abs=0.01)
     assert prof.clamped_normal_mean(62.8, 21.8, 0, 100) == pytest.approx(62.42, abs=0.01)
@@ -90,7 +90,8 @@ def test_keyed_table_round_trip(spark, scratch):
     described = catalog.create_table(spark, name, "id STRING, name STRING, age INT", where)
     assert [tuple(r) for r in described.collect()] == [("id", "string"), ("name", "string"), ("age", "int")]
     catalog.create_table(spark, name, "id STRING, name STRING, age INT", where)
-    rows = spark.createDataFrame([(30, "Alice"), (28, "Bob")], "age int, name string")  # column order differs
+    # Made-up people; the column order differs from the table's.
+    rows = spark.createDataFrame([(30, "Alice"), (28, "Bob")], "age int, name string")
     catalog.insert_with_ids(spark, name, rows)
     catalog.insert_with_ids(spark, name, rows)
     table = catalog.scan(spark, name)

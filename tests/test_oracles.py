@@ -1,4 +1,4 @@
-"""Every job that has reference SQL beside it returns the same rows as that SQL at sf0.01."""
+"""Every job with an expected-result SQL file beside it returns the same rows as that SQL at sf0.01."""
 
 from __future__ import annotations
 
@@ -22,6 +22,6 @@ def job(name: str):
 
 
 @pytest.mark.parametrize("sql_file", sorted(SQL_DIR.glob("*.sql")), ids=lambda p: p.stem)
-def test_job_matches_reference_sql(spark, sf001, sql_file):
+def test_job_matches_expected_sql(spark, sf001, sql_file):
     result = job(sql_file.stem)(spark, sf001)
     assert_same_rows(result, sf001, sql_file.read_text())

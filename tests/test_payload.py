@@ -12,8 +12,8 @@ from nimbus.functions.uuids import ROW_ID_NAMESPACE, key_uuid, name_uuid, v1_wri
 from nimbus.operators.readings import parse_messages, with_reject_reason
 from nimbus.sources.topics import TOPIC_SCHEMA
 
-# Messages from the reference's parsing edge cases (F3); readings are made up for the test.
-F3 = [
+# Awkward messages for the parser; the readings are made up for the test.
+EDGE_CASES = [
     '{"str": "1700000000.25,boston,50.5,70.25,1010.5"}',
     "1700000000.75,denver,40.5,0,1000.25",
     '{"str": "1700000001.25,losang,-1e1,100,1015.0"}',
@@ -23,7 +23,7 @@ F3 = [
     "garbage",
     None,
 ]
-F3_DEFAULT = [
+EDGE_DEFAULT = [
     ("boston", 50.5, 70.25, 1010.5),
     ("denver", 40.5, 0.0, 1000.25),
     ("losang", -10.0, 100.0, 1015.0),
@@ -33,7 +33,7 @@ F3_DEFAULT = [
     (None, None, None, None),
     (None, None, None, None),
 ]
-F3_UNWRAP_OFF = [
+EDGE_UNWRAP_OFF = [
     ("boston", 50.5, 70.25, None),
     ("denver", 40.5, 0.0, 1000.25),
     ("losang", -10.0, 100.0, None),
@@ -58,18 +58,18 @@ def parsed(spark, values, **kw):
     return [(r.device, r.temp, r.humd, r.pres) for r in out]
 
 
-def test_reference_edge_cases(spark):
-    assert parsed(spark, F3) == F3_DEFAULT
+def test_edge_cases(spark):
+    assert parsed(spark, EDGE_CASES) == EDGE_DEFAULT
 
 
-def test_reference_edge_cases_without_unwrapping(spark):
-    assert parsed(spark, F3, unwrap=False) == F3_UNWRAP_OFF
+def test_edge_cases_without_unwrapping(spark):
+    assert parsed(spark, EDGE_CASES, unwrap=False) == EDGE_UNWRAP_OFF
 
 
 def test_averages_over_edge_cases(spark):
     avgs = {
         r.device: (r.temp, r.humd, r.pres)
-        for r in parse_messages(records(spark, F3)).groupBy("device").agg(*[F.avg(m).alias(m) for m in payload.MEASURES]).collect()
+        for r in parse_messages(records(spark, EDGE_CASES)).groupBy("device").agg(*[F.avg(m).alias(m) for m in payload.MEASURES]).collect()
     }
     assert avgs["boston"] == (50.5, 70.25, 1015.5)
     assert avgs["denver"] == (41.0, 0.0, 1000.25)

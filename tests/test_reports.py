@@ -1,4 +1,4 @@
-"""Jobs without reference SQL: estimates within their error bounds, laws and properties."""
+"""Jobs without an expected-result SQL file: estimates within their error bounds, laws and properties."""
 
 from __future__ import annotations
 
