@@ -205,8 +205,12 @@ def distinct_devices_hourly(records: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def measure_quantiles(records: DataFrame, measure: str = "temp", accuracy: int = 10_000) -> DataFrame:
-    """Approximate 5th, 50th and 95th percentiles of a measure per device (rank error n/accuracy)."""
+def measure_quantiles(records: DataFrame, measure: str = "temp", accuracy: int = 1_000) -> DataFrame:
+    """Approximate 5th, 50th and 95th percentiles of a measure per device.
+
+    The rank error is at most n / accuracy; 1,000 keeps it at 0.1% of a device's values
+    while each per-device sketch in the map-side partial aggregate stays small.
+    """
     readings = parse_messages(records).where(F.col("device").isNotNull() & F.col(measure).isNotNull())
     value = F.col(measure).cast("double")
     q = F.percentile_approx(value, [0.05, 0.5, 0.95], accuracy)

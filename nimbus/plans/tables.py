@@ -27,6 +27,20 @@ def table_insert(spark: SparkSession, tables_dir: str, table: str | None = None,
     return catalog.scan(spark, name)
 
 
+def table_create(spark: SparkSession, tables_dir: str, table: str | None = None, location: str | None = None) -> DataFrame:
+    """Create a namespace and a table typed like the history table, if absent; describe it.
+
+    The column types come from the stored ``weather_history`` table. Creating twice is
+    harmless; the result lists the column names and types.
+    """
+    name = table or f"nimbus_history.{_fresh_name('weather')}"
+    where = location or f"{new_work_dir(spark, 'table_create')}/weather"
+    schema = load_table(spark, tables_dir, "weather_history").schema
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    catalog.create_table(spark, name, ddl, where)
+    return catalog.create_table(spark, name, ddl, where)
+
+
 def table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every row and column of the people table, exactly as stored."""
     return load_table(spark, tables_dir, "people").select("id", "name", "age")

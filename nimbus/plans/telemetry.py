@@ -34,6 +34,23 @@ def parse_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse(topic(spark, tables_dir))
 
 
+def extract_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each record's reading fields as text, before any cast: for checking the split alone.
+
+    Fields are those of the line (the envelope's ``str`` member, else the whole text)
+    at positions 0 to 4; missing positions are NULL.
+    """
+    split = payload.with_reading_fields(topic(spark, tables_dir), keep_fields=True)
+    fields = F.col("_fields")
+    return split.select(
+        "partition",
+        "offset",
+        F.get(fields, payload.EVENT_TIME_FIELD).alias("time_text"),
+        F.get(fields, payload.DEVICE_FIELD).alias("device"),
+        *[F.get(fields, i).alias(f"{m}_text") for m, i in payload.MEASURE_FIELDS.items()],
+    )
+
+
 def batch_device_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean temp, humd and pres per device over a full replay of the topic."""
     return reports.device_averages(parse(topic(spark, tables_dir)))

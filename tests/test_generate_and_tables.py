@@ -145,3 +145,13 @@ def test_history_dedupe_and_latest(spark):
     assert kept == {rows[i][0] for i in (0, 2, 3, 4, 5, 6)}
     latest = {r.device: r.uuid for r in hist.latest_per_device(df).collect()}
     assert latest == {"a": v1(3_000), "b": v1(100), None: v1(50)}
+
+
+def test_table_create_describes_history_columns(spark, sf001):
+    from nimbus.plans import tables
+
+    got = [tuple(r) for r in tables.table_create(spark, sf001).collect()]
+    assert got == [
+        ("uuid", "string"), ("temp", "double"), ("humd", "double"), ("pres", "double"),
+        ("device", "string"), ("batch_id", "bigint"),
+    ]
