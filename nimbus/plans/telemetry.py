@@ -14,15 +14,15 @@ from nimbus.operators import device_reports as reports
 from nimbus.operators import profiles as prof
 from nimbus.operators.readings import clamp, distinct_readings, distinct_records, parse_messages as parse
 from nimbus.session import load_table
-from nimbus.sources.topics import RECORD_KEY, read_topic
+from nimbus.sources.topics import RECORD_KEY, read_topic, spread
 
 TOPIC_TABLE = "weather_messages"
 PROFILE_TABLE = "device_profiles"
 
 
 def topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The weather topic as stored in the tables folder."""
-    return read_topic(spark, f"{tables_dir.rstrip('/')}/{TOPIC_TABLE}.parquet")
+    """The weather topic as stored in the tables folder, spread over the cluster's cores."""
+    return spread(read_topic(spark, f"{tables_dir.rstrip('/')}/{TOPIC_TABLE}.parquet"))
 
 
 def profiles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -93,6 +93,20 @@ def read_topic_stream(
     return spark.readStream.schema(TOPIC_SCHEMA).options(**opts).format(format).load(folder)
 
 
+def spread(records: DataFrame) -> DataFrame:
+    """Hash-partition a batch topic read that arrives in fewer splits than the cluster's cores.
+
+    A topic stored as one large row group or file is read by one task, and everything up to
+    the first shuffle (decoding and parsing every payload) would run in it. Partitioning
+    by the record key spreads that work and is what a later dedupe by the key needs
+    anyway. A large topic has far more splits than cores and is left as it is.
+    """
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() >= cores:
+        return records
+    return records.repartition(cores, *RECORD_KEY)
+
+
 def replay_text(records: DataFrame) -> DataFrame:
     """Records with the value as UTF-8 text: partition, offset, broker_time, value."""
     return records.select(
