@@ -7,7 +7,7 @@ cand AS (
     SELECT p.purchase_id, p.order_id, p.user_id, p.product_id, p.amount, p.quantity, p.purchased_at,
            t.message_id, t.touch_id, t.touched_at
     FROM p
-    JOIN t ON t.user_id = p.user_id AND t.touched_at <= p.purchased_at AND p.purchased_at <= t.touched_at + INTERVAL 7 DAY
+    JOIN t ON t.user_id = p.user_id AND epoch_us(t.touched_at) <= epoch_us(p.purchased_at) AND epoch_us(p.purchased_at) <= epoch_us(t.touched_at) + 604800000000
     JOIN mp ON mp.message_id = t.message_id AND mp.product_id = p.product_id
 ),
 last_touch AS (

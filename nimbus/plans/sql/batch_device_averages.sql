@@ -27,7 +27,7 @@ readings AS (
            CASE WHEN NOT isinf(t_raw) THEN t_raw END AS temp,
            CASE WHEN NOT isinf(h_raw) THEN h_raw END AS humd,
            CASE WHEN NOT isinf(p_raw) THEN p_raw END AS pres,
-           try(make_timestamp(CAST(round(e_raw, 6) * 1000000 AS BIGINT))) AS event_time
+           try(to_timestamp(0) + to_microseconds(CAST(round(e_raw, 6) * 1000000 AS BIGINT))) AS event_time
     FROM nums
 ),
 distinct_readings AS (

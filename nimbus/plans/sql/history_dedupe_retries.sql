@@ -2,8 +2,8 @@
 WITH timed AS (
     SELECT *,
            CASE WHEN regexp_full_match(lower(uuid), '[0-9a-f]{8}-[0-9a-f]{4}-1[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}')
-                THEN make_timestamp(((('0x' || substr(lower(uuid), 16, 3) || substr(lower(uuid), 10, 4)
-                                       || substr(lower(uuid), 1, 8))::UBIGINT) // 10)::BIGINT - 12219292800000000)
+                THEN (to_timestamp(0) + to_microseconds(((('0x' || substr(lower(uuid), 16, 3) || substr(lower(uuid), 10, 4)
+                                       || substr(lower(uuid), 1, 8))::UBIGINT) // 10)::BIGINT - 12219292800000000))
            END AS written_at
     FROM weather_history
 )

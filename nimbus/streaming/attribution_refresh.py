@@ -47,7 +47,7 @@ def incremental_attribution_refresh(
     trigger_seconds: float | None = None,
     max_files_per_trigger: int | None = None,
     window_days: float = attr.DEFAULT_WINDOW_DAYS,
-    buckets: int = 64,
+    buckets: int = 16,
 ) -> DataFrame:
     """Keep last-touch attribution current as touches and purchases stream in."""
     paths = stream_paths(spark, "incremental_attribution_refresh", work_dir)

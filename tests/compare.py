@@ -46,7 +46,8 @@ def spark_rows(df: DataFrame) -> tuple[list[str], list[tuple]]:
 
 def duck_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    # A zone with daylight saving: the SQL must not depend on the session time zone.
+    con.execute("SET TimeZone = 'America/New_York'")
     for t in TABLES:
         path = Path(tables_dir) / f"{t}.parquet"
         if path.exists():
