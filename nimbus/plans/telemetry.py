@@ -12,9 +12,16 @@ from pyspark.sql import functions as F
 from nimbus.functions import payload
 from nimbus.operators import device_reports as reports
 from nimbus.operators import profiles as prof
-from nimbus.operators.readings import clamp, distinct_readings, distinct_records, parse_messages as parse
-from nimbus.session import load_table
-from nimbus.sources.topics import RECORD_KEY, read_topic, spread
+from nimbus.operators.readings import (
+    clamp,
+    distinct_readings,
+    distinct_records,
+    measures_long,
+    with_reject_reason,
+)
+from nimbus.operators.readings import parse_messages as parse
+from nimbus.session import load_table, new_work_dir
+from nimbus.sources.topics import RECORD_KEY, publish, read_topic, replay_text, spread
 
 TOPIC_TABLE = "weather_messages"
 PROFILE_TABLE = "device_profiles"
@@ -182,9 +189,6 @@ def quarantine_bad_messages(spark: SparkSession, tables_dir: str, out_path: str
     One pass writes both tables as parts of one folder (``outcome=clean`` and
     ``outcome=quarantine``); returns the quarantine rows.
     """
-    from nimbus.operators.readings import with_reject_reason
-    from nimbus.session import new_work_dir
-
     path = out_path or f"{new_work_dir(spark, 'quarantine_bad_messages')}/readings"
     checked = with_reject_reason(topic(spark, tables_dir)).withColumn(
         "outcome", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
@@ -197,15 +201,12 @@ def quarantine_bad_messages(spark: SparkSession, tables_dir: str, out_path: str
 
 def topic_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole topic from its earliest offset as text; nothing is committed."""
-    from nimbus.sources.topics import replay_text
 
     return replay_text(topic(spark, tables_dir))
 
 
 def topic_publish(spark: SparkSession, tables_dir: str, target: str | None = None, topic_name: str = "weather") -> DataFrame:
     """Publish each distinct record's payload to a topic folder; returns a replay of it."""
-    from nimbus.session import new_work_dir
-    from nimbus.sources.topics import publish, read_topic
 
     target = target or f"{new_work_dir(spark, 'topic_publish')}/{topic_name}"
     values = distinct_records(topic(spark, tables_dir)).select("value")
@@ -229,9 +230,6 @@ def simulate_and_publish_readings(
     Returns, per device and measure, the number of messages read back from the topic
     folder and the sample mean of the parsed values.
     """
-    from nimbus.operators.readings import measures_long
-    from nimbus.session import new_work_dir
-    from nimbus.sources.topics import publish, read_topic
 
     generated = prof.generate(
         profiles(spark, tables_dir), rows_per_device, start_epoch_seconds, step_seconds, seed, devices

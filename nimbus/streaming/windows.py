@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
@@ -304,8 +304,6 @@ def sessions_from_slots(slots: DataFrame, gap_seconds: float) -> DataFrame:
     break between consecutive occupied slots of a device; the window below walks one
     row per occupied slot, bounded by the time span rather than the data volume.
     """
-    from pyspark.sql import Window
-
     w = Window.partitionBy("device").orderBy("slot")
     gap_us = int(round(gap_seconds * 1_000_000))
     prev_last = F.lag(F.unix_micros(F.col("last"))).over(w)
