@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,12 @@ class StreamPaths:
     """Where a streaming job keeps its checkpoint and its output tables."""
 
     root: str
+    job: str = "stream"
+
+    @property
+    def query_name(self) -> str:
+        """Name of the running query: the job and a short digest of its folder."""
+        return f"{self.job}_{hashlib.sha1(self.root.encode()).hexdigest()[:10]}"
 
     @property
     def checkpoint(self) -> str:
@@ -32,7 +39,12 @@ class StreamPaths:
 
 def stream_paths(spark: SparkSession, job: str, work_dir: str | None) -> StreamPaths:
     """The job's folder: ``work_dir`` when given (to resume a run), else a fresh one."""
-    return StreamPaths((work_dir or new_work_dir(spark, job)).rstrip("/"))
+    return StreamPaths((work_dir or new_work_dir(spark, job)).rstrip("/"), job)
+
+
+def running_query_name(job: str, work_dir: str) -> str:
+    """The name under which a job's query runs for ``work_dir`` (see ``spark.streams.active``)."""
+    return StreamPaths(work_dir.rstrip("/"), job).query_name
 
 
 def topic_source(tables_dir: str, source: str | None) -> str:
@@ -53,10 +65,10 @@ def distinct_stream_records(records: DataFrame, delay: str = DEFAULT_DEDUPE_DELA
 def run(writer: DataStreamWriter, paths: StreamPaths, trigger_seconds: float | None) -> StreamingQuery:
     """Start the query; with no interval, process all available input once and return.
 
-    With ``trigger_seconds`` the query keeps running, one micro-batch per interval, and
-    the caller owns the returned handle.
+    With ``trigger_seconds`` the query keeps running, one micro-batch per interval; it is
+    named ``paths.query_name`` and can be found in ``spark.streams.active``.
     """
-    writer = writer.option("checkpointLocation", paths.checkpoint)
+    writer = writer.option("checkpointLocation", paths.checkpoint).queryName(paths.query_name)
     if trigger_seconds is None:
         query = writer.trigger(availableNow=True).start()
         query.awaitTermination()

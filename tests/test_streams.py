@@ -140,3 +140,23 @@ def test_incremental_attribution_over_several_runs(spark, sf001, scratch):
         os.symlink(f"{scratch}/p_all/part{i}", f"{p_src}/part{i}")
     result = incremental_attribution_refresh(spark, sf001, **kw)
     assert_same_rows(result, sf001, (SQL_DIR / "last_touch_attribution.sql").read_text())
+
+
+def test_timed_trigger_keeps_running_until_stopped(spark, scratch):
+    from nimbus.streaming.common import running_query_name
+
+    src = f"{scratch}/topic"
+    os.makedirs(src)
+    write_batch_file(spark, src, "b0", [(0, ("a", 50)), (1, ("a", 52)), (2, ("b", 40))])
+    work = f"{scratch}/job"
+    averages.stream_device_averages(spark, "", source=f"{src}/*", work_dir=work, trigger_seconds=1)
+    name = running_query_name("stream_device_averages", work)
+    query = next(q for q in spark.streams.active if q.name == name)
+    try:
+        query.processAllAvailable()
+        write_batch_file(spark, src, "b1", [(3, ("a", 60)), (4, ("c", 70))])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    state = {r.device: r.temp for r in averages.final_state(averages.read_history(spark, f"{work}/weather_history")).collect()}
+    assert state == {"a": 54.0, "b": 40.0, "c": 70.0}
