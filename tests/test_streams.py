@@ -160,3 +160,39 @@ def test_timed_trigger_keeps_running_until_stopped(spark, scratch):
         query.stop()
     state = {r.device: r.temp for r in averages.final_state(averages.read_history(spark, f"{work}/weather_history")).collect()}
     assert state == {"a": 54.0, "b": 40.0, "c": 70.0}
+
+
+def test_replayed_batch_leaves_history_unchanged(spark, scratch):
+    src = f"{scratch}/topic"
+    os.makedirs(src)
+    write_batch_file(spark, src, "b0", [(0, ("a", 50)), (1, ("b", 40))])
+    write_batch_file(spark, src, "b1", [(2, ("a", 60)), (3, ("c", 70))])
+    work = f"{scratch}/job"
+    averages.stream_device_averages(spark, "", source=f"{src}/*", work_dir=work, max_files_per_trigger=1)
+    history = f"{work}/weather_history"
+    before = sorted(tuple(r) for r in averages.read_history(spark, history).collect())
+    # As after a crash between writing batch 1 and committing it: the checkpoint's commit
+    # marker for the last batch is missing, so the restart replays that batch.
+    commits = Path(work) / "_checkpoint" / "commits"
+    last = max(int(p.name) for p in commits.iterdir() if p.name.isdigit())
+    (commits / str(last)).unlink()
+    (commits / f".{last}.crc").unlink(missing_ok=True)
+    averages.stream_device_averages(spark, "", source=f"{src}/*", work_dir=work, max_files_per_trigger=1)
+    after = sorted(tuple(r) for r in averages.read_history(spark, history).collect())
+    assert after == before
+    attempts = spark.read.parquet(f"{history}/_log").where(f"batch_id = {last}").count()
+    assert attempts == 2, "the replay wrote a second attempt, which readers ignore"
+
+
+@pytest.mark.parametrize("name", ["stream_current_averages_upsert", "stream_hourly_rollup_upsert", "stream_device_sessions"])
+def test_replayed_batch_leaves_upsert_table_unchanged(spark, split_source, sf0001, scratch, name):
+    job = STREAM_JOBS[name]
+    work = f"{scratch}/job"
+    src = f"{split_source}/*"
+    before = sorted(map(tuple, job(spark, sf0001, source=src, work_dir=work, max_files_per_trigger=1).collect()), key=str)
+    commits = Path(work) / "_checkpoint" / "commits"
+    last = max(int(p.name) for p in commits.iterdir() if p.name.isdigit())
+    (commits / str(last)).unlink()
+    (commits / f".{last}.crc").unlink(missing_ok=True)
+    after = sorted(map(tuple, job(spark, sf0001, source=src, work_dir=work, max_files_per_trigger=1).collect()), key=str)
+    assert after == before
