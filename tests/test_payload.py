@@ -141,6 +141,7 @@ def test_envelope_variants(spark):
 
 
 def test_invalid_utf8_gives_null_everywhere(spark):
+    # Deliberately broken bytes, made up for the test.
     out = parse_messages(records(spark, [b"\xff\xfe1,dev,1,2,3"])).first()
     assert (out.device, out.temp, out.event_time) == (None, None, None)
 
@@ -172,6 +173,7 @@ def test_encode_then_parse_returns_the_reading(spark):
 
 
 def test_reject_reasons_in_order(spark):
+    # Made-up records, one per failure (the second is deliberately invalid UTF-8).
     values = [None, b"\xc3\x28", '{"str": "1,a,1"}', "1,  ,1,2,3", "x,a,1,2,3", "1,a,1,bad,3", "1,a,1,2,3,extra"]
     out = with_reject_reason(records(spark, values)).orderBy("offset").select("reason").collect()
     assert [r.reason for r in out] == [
@@ -186,6 +188,7 @@ def test_reject_reasons_in_order(spark):
 
 
 def test_payload_formats(spark):
+    # Made-up payloads of every format; the last is deliberately invalid UTF-8.
     values = ['{"str": "1,a,1,2,3"}', '{"x": 1}', "123", "1,a,1,2,3", "junk", None, b"\xff"]
     df = payload.with_reading_fields(records(spark, values), keep_fields=True)
     got = [r.f for r in df.orderBy("offset").select(payload.payload_format(F.col("value"), F.col("_text")).alias("f")).collect()]
