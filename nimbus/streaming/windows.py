@@ -21,11 +21,22 @@ from nimbus.functions.timecols import floor_to, plus_seconds, seconds_between
 from nimbus.operators.profiles import out_of_profile
 from nimbus.operators.readings import parse_messages
 from nimbus.session import load_table
-from nimbus.sources.snapshots import KeyedSnapshot, day_of
+from nimbus.sources.snapshots import BatchFolders, KeyedSnapshot, day_of
 from nimbus.streaming.common import DEFAULT_DEDUPE_DELAY, distinct_stream_records, run, stream_paths, topic_stream
 
 DEFAULT_LATE_SECONDS = 600.0
 
+TUMBLING_SCHEMA = StructType(
+    [
+        StructField("device", StringType()),
+        StructField("window_start", TimestampType()),
+        StructField("window_end", TimestampType()),
+        StructField("readings", LongType()),
+        *[StructField(m, DoubleType()) for m in MEASURES],
+    ]
+)
+PROGRESS_SCHEMA = StructType([StructField("newest_us", LongType())])
+
 
 def _readings_stream(spark, tables_dir, source, max_files_per_trigger, dedupe_delay) -> DataFrame:
     records = distinct_stream_records(topic_stream(spark, tables_dir, source, max_files_per_trigger), dedupe_delay)
@@ -169,34 +180,65 @@ def stream_tumbling_window_averages(
     late_seconds: float = DEFAULT_LATE_SECONDS,
     dedupe_delay: str = DEFAULT_DEDUPE_DELAY,
 ) -> DataFrame:
-    """Per-device averages over epoch-aligned event-time windows, late readings left out."""
-    on_time = _on_time(late_seconds)
+    """Per-device averages over epoch-aligned event-time windows, late readings left out.
 
-    def prepare(batch: DataFrame) -> DataFrame:
-        return on_time(batch).withColumn("window_start", floor_to(F.col("event_time"), window_seconds))
-
-    table = _windowed_stream(
+    Two outputs: the keyed table of all windows (returned), and ``closed_windows``, to
+    which each window is appended exactly once when it can no longer change. A reading
+    counts only if its event time is at most ``late_seconds`` before its broker time, so
+    once the newest broker time seen passes a window's end by that much, no later
+    reading can fall into the window.
+    """
+    paths = stream_paths(spark, "stream_tumbling_window_averages", work_dir)
+    keys = ["device", "window_start"]
+    table = KeyedSnapshot(
         spark,
-        "stream_tumbling_window_averages",
-        tables_dir,
-        source,
-        work_dir,
-        trigger_seconds,
-        max_files_per_trigger,
-        dedupe_delay,
-        prepare,
-        [("device", StringType()), ("window_start", TimestampType())],
-        "window_start",
-        MEASURES,
-    )
-    rows = table.read()
-    return rows.select(
-        "device",
-        "window_start",
-        plus_seconds(F.col("window_start"), window_seconds).alias("window_end"),
-        "readings",
-        *_means(rows, MEASURES),
+        paths.table("windows"),
+        _partial_schema([("device", StringType()), ("window_start", TimestampType())], MEASURES),
+        day_of("window_start"),
     )
+    closed = BatchFolders(spark, paths.table("closed_windows"), TUMBLING_SCHEMA)
+    progress = BatchFolders(spark, paths.table("_progress"), PROGRESS_SCHEMA)
+    combine = _add_partials(keys, MEASURES)
+    on_time = _on_time(late_seconds)
+    late_us = int(round(late_seconds * 1_000_000))
+
+    def finished(rows: DataFrame) -> DataFrame:
+        return rows.select(
+            "device",
+            "window_start",
+            plus_seconds(F.col("window_start"), window_seconds).alias("window_end"),
+            "readings",
+            *_means(rows, MEASURES),
+        )
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            prepared = on_time(batch).withColumn("window_start", floor_to(F.col("event_time"), window_seconds))
+            partial = _partials(prepared, keys, MEASURES)
+            table.merge(partial, batch_id, combine)
+            newest = batch.agg(F.unix_micros(F.max("timestamp")).alias("t")).first()["t"]
+            before = progress.read(upto=batch_id - 1).agg(F.max("newest_us").alias("t")).first()["t"]
+            high = max(v for v in (newest, before) if v is not None) if (newest or before) else None
+            progress.write(spark.createDataFrame([(high,)], "newest_us bigint"), batch_id)
+            if high is None:
+                return
+            end_us = F.unix_micros(F.col("window_end"))
+            now_closed = end_us <= F.lit(high - late_us)
+            if before is not None:
+                now_closed = now_closed & (end_us > F.lit(before - late_us))
+            closed.write(finished(table.read(before=batch_id + 1)).where(now_closed), batch_id)
+        finally:
+            batch.unpersist()
+
+    readings = _readings_stream(spark, tables_dir, source, max_files_per_trigger, dedupe_delay)
+    run(readings.writeStream.foreachBatch(merge), paths, trigger_seconds)
+    return finished(table.read())
+
+
+def closed_windows(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Windows that a tumbling-window run has emitted as final, each once."""
+    return BatchFolders(spark, f"{work_dir.rstrip('/')}/closed_windows", TUMBLING_SCHEMA).read().drop("batch_id")
 
 
 def sliding_starts(ts: Column, length_seconds: float, slide_seconds: float) -> Column:

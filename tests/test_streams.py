@@ -196,3 +196,21 @@ def test_replayed_batch_leaves_upsert_table_unchanged(spark, split_source, sf000
     (commits / f".{last}.crc").unlink(missing_ok=True)
     after = sorted(map(tuple, job(spark, sf0001, source=src, work_dir=work, max_files_per_trigger=1).collect()), key=str)
     assert after == before
+
+
+def test_tumbling_windows_are_emitted_once_when_final(spark, split_source, sf0001, scratch):
+    work = f"{scratch}/job"
+    final = windows.stream_tumbling_window_averages(
+        spark, sf0001, source=f"{split_source}/*", work_dir=work, max_files_per_trigger=1
+    )
+    emitted = windows.closed_windows(spark, work)
+    key = ["device", "window_start"]
+    assert emitted.count() == emitted.select(*key).distinct().count() > 0
+    # Every emitted window carries its final values.
+    assert emitted.exceptAll(final.join(emitted.select(*key), key, "left_semi")).count() == 0
+    newest = spark.read.parquet(f"{sf0001}/weather_messages.parquet").agg(F.unix_micros(F.max("timestamp"))).first()[0]
+    assert emitted.where(F.unix_micros("window_end") > F.lit(newest - 600_000_000)).count() == 0
+    # With batches in broker-time order, every window that ended L before the newest
+    # broker time has been emitted.
+    still_open = final.join(emitted.select(*key), key, "left_anti")
+    assert still_open.where(F.unix_micros("window_end") <= F.lit(newest - 600_000_000)).count() == 0
