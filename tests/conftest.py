@@ -28,6 +28,7 @@ def spark():
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "4g")
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="nimbus-warehouse-"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
