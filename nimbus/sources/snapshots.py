@@ -103,9 +103,14 @@ def hash_bucket(*cols: str, buckets: int = 16) -> Callable[[], Column]:
     return lambda: F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets))
 
 
-def day_of(col: str) -> Callable[[], Column]:
-    """Part function: the UTC day (days since the epoch) of a timestamp column."""
-    return lambda: F.floor(F.unix_micros(F.col(col)) / F.lit(86_400_000_000))
+def day_of(col: str, part_seconds: int = 86_400) -> Callable[[], Column]:
+    """Part function: the epoch-aligned interval (a UTC day by default) of a timestamp column.
+
+    Narrower parts (for example an hour) make each micro-batch rewrite less of a large
+    table, at the cost of more, smaller files.
+    """
+    width = int(part_seconds) * 1_000_000
+    return lambda: F.floor(F.unix_micros(F.col(col)) / F.lit(width))
 
 
 class BatchFolders:

@@ -143,11 +143,14 @@ def _windowed_stream(
     key_fields: list[tuple[str, object]],
     time_key: str,
     measures: tuple[str, ...],
+    part_seconds: int = 86_400,
 ) -> KeyedSnapshot:
     """Run a stream whose batches are reduced by ``prepare`` and merged as partials."""
     paths = stream_paths(spark, job, work_dir)
     keys = [k for k, _ in key_fields]
-    table = KeyedSnapshot(spark, paths.table(job), _partial_schema(key_fields, measures), day_of(time_key))
+    table = KeyedSnapshot(
+        spark, paths.table(job), _partial_schema(key_fields, measures), day_of(time_key, part_seconds)
+    )
     combine = _add_partials(keys, measures)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -179,6 +182,7 @@ def stream_tumbling_window_averages(
     window_seconds: float = 60.0,
     late_seconds: float = DEFAULT_LATE_SECONDS,
     dedupe_delay: str = DEFAULT_DEDUPE_DELAY,
+    part_seconds: int = 86_400,
 ) -> DataFrame:
     """Per-device averages over epoch-aligned event-time windows, late readings left out.
 
@@ -194,7 +198,7 @@ def stream_tumbling_window_averages(
         spark,
         paths.table("windows"),
         _partial_schema([("device", StringType()), ("window_start", TimestampType())], MEASURES),
-        day_of("window_start"),
+        day_of("window_start", part_seconds),
     )
     closed = BatchFolders(spark, paths.table("closed_windows"), TUMBLING_SCHEMA)
     progress = BatchFolders(spark, paths.table("_progress"), PROGRESS_SCHEMA)
@@ -260,6 +264,7 @@ def stream_sliding_window_averages(
     slide_seconds: float = 300.0,
     late_seconds: float = DEFAULT_LATE_SECONDS,
     dedupe_delay: str = DEFAULT_DEDUPE_DELAY,
+    part_seconds: int = 86_400,
 ) -> DataFrame:
     """Per-device average temperature over overlapping event-time windows."""
     on_time = _on_time(late_seconds)
@@ -281,6 +286,7 @@ def stream_sliding_window_averages(
         [("device", StringType()), ("window_start", TimestampType())],
         "window_start",
         ("temp",),
+        part_seconds,
     )
     rows = table.read()
     return rows.select(
@@ -300,6 +306,7 @@ def stream_hourly_rollup_upsert(
     trigger_seconds: float | None = None,
     max_files_per_trigger: int | None = None,
     dedupe_delay: str = DEFAULT_DEDUPE_DELAY,
+    part_seconds: int = 86_400,
 ) -> DataFrame:
     """Hourly per-device rollup, late readings merged into their past hours."""
 
@@ -320,6 +327,7 @@ def stream_hourly_rollup_upsert(
         [("device", StringType()), ("hour", TimestampType())],
         "hour",
         MEASURES,
+        part_seconds,
     )
     rows = table.read()
     return rows.select("device", "hour", "readings", *_means(rows, MEASURES))

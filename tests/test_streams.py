@@ -214,3 +214,10 @@ def test_tumbling_windows_are_emitted_once_when_final(spark, split_source, sf000
     # broker time has been emitted.
     still_open = final.join(emitted.select(*key), key, "left_anti")
     assert still_open.where(F.unix_micros("window_end") <= F.lit(newest - 600_000_000)).count() == 0
+
+
+def test_hourly_parts_give_the_same_rollup(spark, split_source, sf0001, scratch):
+    kw = dict(source=f"{split_source}/*", max_files_per_trigger=1)
+    daily = windows.stream_hourly_rollup_upsert(spark, sf0001, work_dir=f"{scratch}/d", **kw)
+    hourly = windows.stream_hourly_rollup_upsert(spark, sf0001, work_dir=f"{scratch}/h", part_seconds=3600, **kw)
+    assert daily.exceptAll(hourly).count() == 0 and hourly.exceptAll(daily).count() == 0
