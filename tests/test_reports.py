@@ -144,3 +144,13 @@ def test_device_clusters_assign_every_device(spark, sf001):
     out = telemetry.device_clusters(spark, sf001, k=3).collect()
     assert {r.cluster for r in out} <= {0, 1, 2}
     assert len({r.device for r in out}) == len(out)
+
+
+def test_command_line_runner_writes_result(spark, sf0001, scratch):
+    from nimbus.run import find_job, main
+
+    assert find_job("batch_device_averages") is telemetry.batch_device_averages
+    with pytest.raises(SystemExit):
+        find_job("no_such_job")
+    main(["profile_completeness_report", sf0001, "--output", f"{scratch}/out"])
+    assert spark.read.parquet(f"{scratch}/out").count() == telemetry.profile_completeness_report(spark, sf0001).count()
