@@ -474,3 +474,30 @@ def ingest_lag(touches: DataFrame, late_seconds: float = 3600.0) -> DataFrame:
 def approx_reach(touches: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct users touched per message."""
     return touches.groupBy("message_id").agg(F.approx_count_distinct("user_id", rsd).alias("reach"))
+
+
+def model_comparison(
+    touches: DataFrame, purchases: DataFrame, messages: DataFrame, window_days: float = DEFAULT_WINDOW_DAYS
+) -> DataFrame:
+    """Per message: lines and revenue credited under last-touch and under first-touch."""
+
+    def per_message(model: str) -> DataFrame:
+        credited = credit(touches, purchases, messages, window_days, model)
+        return credited.groupBy("message_id").agg(
+            F.count(F.lit(1)).alias(f"{model}_lines"), F.sum("amount").cast(REVENUE_TYPE).alias(f"{model}_revenue")
+        )
+
+    joined = (
+        messages.select("message_id", "channel")
+        .join(per_message("last"), "message_id", "left")
+        .join(per_message("first"), "message_id", "left")
+    )
+    zero = F.lit(0).cast(REVENUE_TYPE)
+    return joined.select(
+        "message_id",
+        "channel",
+        _zero("last_lines"),
+        F.coalesce("last_revenue", zero).alias("last_revenue"),
+        _zero("first_lines"),
+        F.coalesce("first_revenue", zero).alias("first_revenue"),
+    )

@@ -48,6 +48,11 @@ def order_level_attribution(spark: SparkSession, tables_dir: str, window_days: f
     return attr.order_report(attr.credit(touches, purchases, messages, window_days), purchases)
 
 
+def attribution_model_comparison(spark: SparkSession, tables_dir: str, window_days: float = 7) -> DataFrame:
+    """Per message, credit under last-touch and under first-touch side by side."""
+    return attr.model_comparison(*_tables(spark, tables_dir), window_days)
+
+
 def attribution_window_sweep(
     spark: SparkSession, tables_dir: str, windows_days: tuple[int, ...] = (1, 3, 7, 14, 30)
 ) -> DataFrame:
