@@ -138,23 +138,26 @@ class BatchFolders:
             f"{self.path}/_log"
         )
 
-    def _attempts(self, upto: int | None) -> list[tuple[int, str]]:
+    def _attempts(self, upto: int | None, batches: list[int] | None = None) -> list[tuple[int, str]]:
         try:
             log = self.spark.read.schema(BATCH_LOG_SCHEMA).parquet(f"{self.path}/_log")
         except AnalysisException:
             return []
         if upto is not None:
             log = log.where(F.col("batch_id") <= F.lit(upto))
+        if batches is not None:
+            log = log.where(F.col("batch_id").isin(batches))
         # One row per micro-batch.
         rows = log.groupBy("batch_id").agg(F.max("attempt").alias("a")).collect()
         return [(r["batch_id"], r["a"]) for r in rows]
 
-    def read(self, upto: int | None = None) -> DataFrame:
-        """Rows of the committed batches (up to ``upto``), with ``batch_id`` and the partition columns."""
+    def read(self, upto: int | None = None, batches: list[int] | None = None) -> DataFrame:
+        """Rows of the committed batches (up to ``upto``, or only ``batches``), with ``batch_id``
+        and the partition columns."""
         fields = [f for f in self.schema.fields if f.name not in (*self.partition_cols, "batch_id")]
         extra = [StructField(c, self.schema[c].dataType) for c in self.partition_cols if c in self.schema.names]
         full = StructType([*fields, *extra, StructField("batch_id", LongType()), StructField("attempt", StringType())])
-        attempts = self._attempts(upto)
+        attempts = self._attempts(upto, batches)
         if not attempts:
             return self.spark.createDataFrame([], full).drop("attempt")
         paths = [f"{self.path}/batch_id={b}/attempt={a}" for b, a in attempts]

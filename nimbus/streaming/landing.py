@@ -79,6 +79,8 @@ KEPT_SCHEMA = StructType(
     ]
 )
 
+RANGE_SCHEMA = StructType([StructField("lo", DateType()), StructField("hi", DateType())])
+
 CLEAN_COLUMNS = ["partition", "offset", "broker_time", "device", "temp", "humd", "pres", "event_time"]
 
 
@@ -135,12 +137,15 @@ def stream_dedupe_messages(
     """Keep the first record of each payload (by broker time, partition, offset).
 
     Each micro-batch keeps, per payload, its earliest record, then drops payloads already
-    kept by an earlier batch within ``lookback_days`` broker days before the batch (the
-    kept table is divided by broker date, so only those days are read). Producer retries
+    kept by an earlier batch within ``lookback_days`` broker days before the batch. Only
+    the earlier batches whose broker dates overlap that span are read, and within them
+    only those dates (the kept table is divided by broker date). Producer retries
     land within seconds of the original, far inside the look-back.
     """
     paths = stream_paths(spark, "stream_dedupe_messages", work_dir)
     kept = BatchFolders(spark, paths.table("kept"), KEPT_SCHEMA, partition_cols=("broker_date",))
+    # Broker-date range of each batch, so a look-back reads only the batches it can meet.
+    ranges = BatchFolders(spark, paths.table("_ranges"), RANGE_SCHEMA)
 
     def keep_first(batch: DataFrame, batch_id: int) -> None:
         firsts = (
@@ -161,11 +166,13 @@ def stream_dedupe_messages(
             days = firsts.agg(F.min("broker_date").alias("lo"), F.max("broker_date").alias("hi")).first()
             if days["lo"] is None:
                 return
-            in_range = (F.col("broker_date") >= F.date_sub(F.lit(days["lo"]), lookback_days)) & (
-                F.col("broker_date") <= F.lit(days["hi"])
-            )
-            earlier = kept.read(upto=batch_id - 1).where(in_range).select("value_hash")
+            start = F.date_sub(F.lit(days["lo"]), lookback_days)
+            near = ranges.read(upto=batch_id - 1).where((F.col("hi") >= start) & (F.col("lo") <= F.lit(days["hi"])))
+            batches = [r["batch_id"] for r in near.select("batch_id").distinct().collect()]
+            in_range = (F.col("broker_date") >= start) & (F.col("broker_date") <= F.lit(days["hi"]))
+            earlier = kept.read(batches=batches).where(in_range).select("value_hash")
             kept.write(firsts.join(earlier, "value_hash", "left_anti"), batch_id)
+            ranges.write(spark.createDataFrame([(days["lo"], days["hi"])], RANGE_SCHEMA), batch_id)
         finally:
             firsts.unpersist()
 
