@@ -17,6 +17,7 @@ inside a character; ``decode_text`` replaces characters that are cut off at the
 from __future__ import annotations
 
 import base64
+import os
 import re
 from array import array
 from collections.abc import Iterable, Iterator, Sequence
@@ -37,8 +38,8 @@ SIGN = r"!-&(-/:-@\[-`{-~"
 #: Pieces that end where the split pattern cuts in any case: at white space, or between a letter and a sign
 #: other than an apostrophe.
 WORDS = re.compile(f" ?[{LETTER}]+(?=[{SPACE}{SIGN}]|$)| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-#: Distinct words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+#: Distinct words whose ids a worker remembers before it forgets those that it hasn't just met.
+REMEMBERED_WORDS = 600_000
 
 
 def byte_characters() -> list[str]:
@@ -129,6 +130,8 @@ class _Worker:
     """What a worker process keeps for one vocabulary."""
 
     def __init__(self, definition: str):
+        # Spark already runs a task on each core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         byte_of = {c: b for b, c in enumerate(byte_characters())}
         vocabulary = self.tokenizer.get_vocab()
@@ -143,9 +146,10 @@ class _Worker:
         texts = iter(texts)
         while group := list(islice(texts, 256)):
             words = [WORDS.findall(text or "") for text in group]
+            distinct = set().union(*words)
             if len(self.known) > REMEMBERED_WORDS:
-                self.known.clear()
-            new = list(set().union(*words).difference(self.known))
+                self.known = {word: self.known[word] for word in distinct.intersection(self.known)}
+            new = list(distinct.difference(self.known))
             encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
             self.known.update((word, array("i", e.ids).tobytes()) for word, e in zip(new, encoded))
             for found in words:
