@@ -23,7 +23,7 @@ MIN_FIELDS = 5
 
 # A finite decimal number (sign, point and exponent allowed) with optional white space
 # around it; group 1 is the number itself.
-NUMBER_PATTERN = r"^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
+NUMBER_PATTERN = r"^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
 
 # Epoch seconds are held with microsecond precision; 18 integer digits is far beyond
 # the timestamp range, so larger inputs become NULL instead of overflowing.
@@ -76,7 +76,10 @@ def finite_number(field: Column, data_type: str = "float") -> Column:
 
 def epoch_seconds_timestamp(field: Column) -> Column:
     """Epoch seconds text to a timestamp, rounded half up to the microsecond."""
-    seconds = F.regexp_extract(field, NUMBER_PATTERN, 1).try_cast(EPOCH_DECIMAL)
+    number = F.regexp_extract(field, NUMBER_PATTERN, 1)
+    size = F.abs(number.try_cast("double"))
+    # Exponents can be huge: what rounds to 0 or is out of range anyway isn't written out as a decimal.
+    seconds = F.when(size < 1e-7, F.lit(0).cast(EPOCH_DECIMAL)).when(size < 1e18, number.try_cast(EPOCH_DECIMAL))
     micros = (seconds * F.lit(1_000_000)).try_cast("bigint")
     return F.timestamp_micros(micros)
 
@@ -168,7 +171,9 @@ def encode_line(event_time: Column, device: Column, measures: list[Column]) -> C
     seconds = (F.unix_micros(event_time).cast("decimal(20,0)") / F.lit(1_000_000)).cast(
         "decimal(20,6)"
     )
-    parts = [seconds.cast("string"), device] + [m.cast("string") for m in measures]
+    clash = F.concat(F.lit("a device name holds the field separator: "), device)
+    name = F.when(F.contains(device, F.lit(FIELD_SEPARATOR)), F.raise_error(clash)).otherwise(device)
+    parts = [seconds.cast("string"), name] + [m.cast("string") for m in measures]
     return F.concat_ws(FIELD_SEPARATOR, *[F.coalesce(p, F.lit("")) for p in parts])
 
 

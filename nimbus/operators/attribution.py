@@ -81,13 +81,6 @@ def promoted_products(messages: DataFrame) -> DataFrame:
     return messages.select("message_id", F.explode(ids).alias("product_id"))
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """Broadcast ``df`` when it holds at most ``max_rows`` rows, else leave the join to Spark."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 # ---------------------------------------------------------------- as-of core
 
 
@@ -142,7 +135,7 @@ def _bucketed_asof(
 def _touch_products(touches: DataFrame, promoted: DataFrame) -> DataFrame:
     """Touches paired with each product their message promotes."""
     return touches.select("touch_id", "message_id", "user_id", "touched_at").join(
-        broadcast_if_small(promoted), "message_id"
+        promoted, "message_id"
     )
 
 
@@ -163,7 +156,8 @@ def credit(
 ) -> DataFrame:
     """Credited purchase lines under last- or first-touch attribution.
 
-    ``touches`` and ``purchases`` are the raw tables; repeats are removed here. One row
+    ``touches`` and ``purchases`` are the raw tables. Repeated touches don't change which is
+    nearest, and only the latest version of a purchase line counts. One row
     per purchase line with a candidate touch, with the line and the chosen touch (and
     the line's ``quantity`` when asked).
     """
@@ -171,7 +165,7 @@ def credit(
         raise ValueError("model must be 'last' or 'first'")
     w_us = window_micros(window_days)
     bucket = max(w_us, 1_000_000)
-    tp = _touch_products(touches_once(touches), promoted_products(messages)).withColumn(
+    tp = _touch_products(touches, promoted_products(messages)).withColumn(
         "_t", _micros(F.col("touched_at"))
     )
     lines = current_purchases(purchases).where(F.col("user_id").isNotNull())
@@ -400,7 +394,7 @@ def funnel(
         *[F.count_distinct(F.when(F.col("kind") == k, F.col("user_id"))).alias(k) for k in ("sent", "opened", "clicked")]
     )
     lines = current_purchases(purchases).where(F.col("user_id").isNotNull())
-    per_message = lines.join(broadcast_if_small(promoted_products(messages)), "product_id")
+    per_message = lines.join(promoted_products(messages), "product_id")
     p_us = _micros(F.col("purchased_at"))
     probes = per_message.select(
         "user_id",

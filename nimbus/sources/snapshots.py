@@ -95,7 +95,7 @@ class KeyedSnapshot:
         files = self.spark.read.schema(self.schema).parquet(out).inputFiles()
         present = {m.group(1) for f in files if (m := _PART_IN_PATH.search(f))}
         log_rows = [(p, int(version), attempt, p in present) for p in sorted(set(parts) | present)]
-        self.spark.createDataFrame(log_rows, LOG_SCHEMA).write.mode("append").parquet(f"{self.path}/_log")
+        self.spark.createDataFrame(log_rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.path}/_log")
 
 
 def hash_bucket(*cols: str, buckets: int = 16) -> Callable[[], Column]:
@@ -134,7 +134,7 @@ class BatchFolders:
         if self.partition_cols:
             writer = writer.partitionBy(*self.partition_cols)
         writer.parquet(f"{self.path}/batch_id={batch_id}/attempt={attempt}")
-        self.spark.createDataFrame([(int(batch_id), attempt)], BATCH_LOG_SCHEMA).write.mode("append").parquet(
+        self.spark.createDataFrame([(int(batch_id), attempt)], BATCH_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
             f"{self.path}/_log"
         )
 

@@ -8,8 +8,6 @@ broker through Spark's Kafka connector, whose ``timestampType`` column is rename
 
 from __future__ import annotations
 
-import os
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,11 +44,17 @@ def _kafka_records(df: DataFrame) -> DataFrame:
     return df.withColumnRenamed("timestampType", "timestamp_type").select(*TOPIC_COLUMNS)
 
 
-def _file_location(location: str) -> tuple[str, str | None]:
-    """Folder to scan and an optional glob, so that one Parquet file can be streamed."""
-    if location.endswith(".parquet") and not os.path.isdir(location):
-        return os.path.dirname(location) or ".", os.path.basename(location)
-    return location, None
+def stream_location(spark: SparkSession, location: str) -> tuple[str, dict[str, str]]:
+    """Folder to scan and the reader's options, so that a single Parquet file can be streamed.
+
+    The file system that holds ``location`` says whether it is a file, so any path that
+    Spark can read will do.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(path) and files.getFileStatus(path).isFile():
+        return files.getFileStatus(path).getPath().getParent().toString(), {"pathGlobFilter": path.getName()}
+    return location, {}
 
 
 def read_topic(
@@ -85,9 +89,8 @@ def read_topic_stream(
         opts.setdefault("subscribe", location)
         opts.setdefault("startingOffsets", "earliest")
         return _kafka_records(spark.readStream.format("kafka").options(**opts).load())
-    folder, glob = _file_location(location)
-    if glob:
-        opts.setdefault("pathGlobFilter", glob)
+    folder, only = stream_location(spark, location)
+    opts = only | opts
     if max_files_per_trigger:
         opts["maxFilesPerTrigger"] = str(max_files_per_trigger)
     return spark.readStream.schema(TOPIC_SCHEMA).options(**opts).format(format).load(folder)

@@ -12,8 +12,6 @@ candidate disappears.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -21,6 +19,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from nimbus.operators import attribution as attr
 from nimbus.session import load_table
 from nimbus.sources.snapshots import BatchFolders, KeyedSnapshot, hash_bucket
+from nimbus.sources.topics import stream_location
 from nimbus.streaming.common import run, stream_paths
 
 
@@ -29,10 +28,7 @@ def _with_bucket(schema: StructType) -> StructType:
 
 
 def _stream(spark: SparkSession, location: str, schema: StructType, max_files_per_trigger: int | None) -> DataFrame:
-    opts: dict[str, str] = {}
-    folder = location
-    if location.endswith(".parquet") and not os.path.isdir(location):
-        folder, opts["pathGlobFilter"] = os.path.dirname(location), os.path.basename(location)
+    folder, opts = stream_location(spark, location)
     if max_files_per_trigger:
         opts["maxFilesPerTrigger"] = str(max_files_per_trigger)
     return spark.readStream.schema(schema).options(**opts).parquet(folder)
@@ -86,33 +82,42 @@ def incremental_attribution_refresh(
     touch_store = BatchFolders(spark, touches_path, _with_bucket(touch_schema), partition_cols=("_ub",))
     purchase_store = BatchFolders(spark, purchases_path, _with_bucket(purchase_schema), partition_cols=("_ub",))
 
-    def store(rows: DataFrame, folders: BatchFolders, batch_id: int) -> None:
-        folders.write(rows.withColumn("_ub", bucket_of()), batch_id)
-
     def stored(folders: BatchFolders, batch_id: int, wanted: list[int]) -> DataFrame:
         # Partition pruning on the bucket: only the affected users' buckets are read.
         return folders.read(upto=batch_id).where(F.col("_ub").isin(wanted)).drop("batch_id", "_ub")
 
+    def all_versions(purchases: DataFrame, batch_id: int) -> DataFrame:
+        """The batch's purchase versions and the stored ones of the same lines."""
+        earlier = purchase_store.read(upto=batch_id - 1).select(*attr.PURCHASE_COLUMNS)
+        lines = purchases.select("purchase_id").distinct()
+        return purchases.unionByName(earlier.join(lines, "purchase_id", "left_semi").select(*attr.PURCHASE_COLUMNS)).distinct()
+
     def refresh(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
+        versions = all_versions(batch.where(F.col("p").isNotNull()).select("p.*"), batch_id).persist()
         try:
-            store(batch.where(F.col("t").isNotNull()).select("t.*"), touch_store, batch_id)
-            store(batch.where(F.col("p").isNotNull()).select("p.*"), purchase_store, batch_id)
+            new_touches = batch.where(F.col("t").isNotNull()).select("t.*")
+            touch_store.write(new_touches.withColumn("_ub", bucket_of()), batch_id)
+            # A line's versions may name different users. Each of their buckets gets all versions,
+            # so that whoever reads one bucket sees which version is the latest.
+            homes = versions.select("purchase_id", bucket_of().alias("_ub")).distinct()
+            purchase_store.write(versions.join(homes, "purchase_id"), batch_id)
             affected = (
-                batch.select(F.coalesce(F.col("t.user_id"), F.col("p.user_id")).alias("user_id"))
-                .where(F.col("user_id").isNotNull())
-                .distinct()
+                new_touches.select("user_id").union(versions.select("user_id")).where(F.col("user_id").isNotNull()).distinct()
             ).persist()
             wanted = [r["b"] for r in affected.select(bucket_of().alias("b")).distinct().collect()]
             t_aff = stored(touch_store, batch_id, wanted).join(affected, "user_id", "left_semi")
-            p_aff = stored(purchase_store, batch_id, wanted).join(affected, "user_id", "left_semi")
-            credited = attr.credit(t_aff, p_aff, messages, window_days)
+            latest = attr.current_purchases(stored(purchase_store, batch_id, wanted))
+            credited = attr.credit(t_aff, latest.join(affected, "user_id", "left_semi"), messages, window_days)
             markers = affected.select(
                 *[F.lit(None).cast(f.dataType).alias(f.name) if f.name != "user_id" else F.col("user_id") for f in credit_schema.fields]
             )
-            results.merge(credited.unionByName(markers), batch_id, replace_users)
+            changes = credited.unionByName(markers).persist()
+            results.merge(changes, batch_id, replace_users)
+            changes.unpersist()
             affected.unpersist()
         finally:
+            versions.unpersist()
             batch.unpersist()
 
     run(both.writeStream.foreachBatch(refresh), paths, trigger_seconds)

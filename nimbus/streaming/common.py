@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from nimbus.functions.timecols import utc_date
 from nimbus.session import new_work_dir
-from nimbus.sources.topics import RECORD_KEY, read_topic_stream
+from nimbus.sources.snapshots import BatchFolders
+from nimbus.sources.topics import read_topic_stream
 
 TOPIC_TABLE = "weather_messages"
-# Copies of one topic record carry the same broker timestamp; state for a record key is
-# kept this long (in broker time) after the newest record seen.
-DEFAULT_DEDUPE_DELAY = "1 day"
 
 
 @dataclass(frozen=True)
@@ -57,9 +58,35 @@ def topic_stream(
     return read_topic_stream(spark, topic_source(tables_dir, source), max_files_per_trigger=max_files_per_trigger)
 
 
-def distinct_stream_records(records: DataFrame, delay: str = DEFAULT_DEDUPE_DELAY) -> DataFrame:
-    """Each (topic, partition, offset) once; state expires ``delay`` behind the newest broker time."""
-    return records.withWatermark("timestamp", delay).dropDuplicates([*RECORD_KEY, "timestamp"])
+def each_row_once(
+    spark: SparkSession, paths: StreamPaths, keys: list[str], arrived: str, handle: Callable[[DataFrame, int], None]
+) -> Callable[[DataFrame, int], None]:
+    """A micro-batch function that passes each distinct ``keys`` on to ``handle`` once, however late it is.
+
+    Copies of a row share their arrival time (column ``arrived``). So the keys already
+    passed on are kept by arrival date, and a batch looks only at the dates that it holds.
+    Nothing depends on the order in which rows are read. A replayed batch passes on the
+    same rows again.
+    """
+    schema = None
+    day = utc_date(F.col(arrived)).alias("arrival_date")
+
+    def once(batch: DataFrame, batch_id: int) -> None:
+        nonlocal schema
+        schema = schema or batch.select(*keys, day).schema
+        seen = BatchFolders(spark, paths.table("_seen"), schema, partition_cols=("arrival_date",))
+        batch = batch.persist()
+        dates = [r[0] for r in batch.select(day).distinct().collect()]  # a few dates per batch
+        earlier = seen.read(upto=batch_id - 1).where(F.col("arrival_date").isin(dates)).select(*keys)
+        new = batch.dropDuplicates(keys).join(earlier, keys, "left_anti").select(*batch.columns).persist()
+        try:
+            handle(new, batch_id)
+            seen.write(new.select(*keys, day), batch_id)
+        finally:
+            new.unpersist()
+            batch.unpersist()
+
+    return once
 
 
 def run(writer: DataStreamWriter, paths: StreamPaths, trigger_seconds: float | None) -> StreamingQuery:

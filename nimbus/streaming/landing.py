@@ -1,21 +1,18 @@
 """Landing streams: raw topic records, clean readings, deduplicated payloads and touches.
 
-These sinks are Spark's file sink, which commits each micro-batch exactly once through
-its own log, so a restart neither loses nor repeats rows. Repeated records are removed
-with streaming deduplication whose state expires behind a watermark on the arrival time
-(broker time, or ``received_at`` for touches): copies of one record carry the same
-arrival time, so the key includes it and old keys can be dropped from state.
+Each micro-batch is written as one committed folder (``BatchFolders``), so a restart
+neither loses nor repeats rows. Repeated records are dropped by looking their keys up
+among those landed for the same arrival dates, in whatever order records are read.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BinaryType,
     DateType,
+    FloatType,
     IntegerType,
     LongType,
     StringType,
@@ -24,20 +21,24 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from nimbus.functions.payload import MEASURES, with_reading_fields
 from nimbus.functions.timecols import utc_date
-from nimbus.sources.snapshots import BatchFolders
+from nimbus.sources.snapshots import BatchFolders, KeyedSnapshot
 from nimbus.operators.readings import READING_COLUMNS, with_reject_reason
 from nimbus.session import load_table
-from nimbus.streaming.common import (
-    DEFAULT_DEDUPE_DELAY,
-    distinct_stream_records,
-    run,
-    stream_paths,
-    topic_stream,
-)
+from nimbus.sources.topics import RECORD_KEY, stream_location
+from nimbus.streaming.common import each_row_once, run, stream_paths, topic_stream
 
-# Touches arrive up to two days late; their redelivered copies share received_at.
-TOUCH_DEDUPE_DELAY = "3 days"
+RAW_SCHEMA = StructType(
+    [
+        StructField("topic", StringType()),
+        StructField("partition", IntegerType()),
+        StructField("offset", LongType()),
+        StructField("broker_time", TimestampType()),
+        StructField("value_text", StringType()),
+        StructField("broker_date", DateType()),
+    ]
+)
 
 
 def raw_topic_landing(
@@ -47,25 +48,23 @@ def raw_topic_landing(
     work_dir: str | None = None,
     trigger_seconds: float | None = None,
     max_files_per_trigger: int | None = None,
-    dedupe_delay: str = DEFAULT_DEDUPE_DELAY,
 ) -> DataFrame:
     """Land each topic record once, as text, in a raw table divided by broker date."""
     paths = stream_paths(spark, "raw_topic_landing", work_dir)
-    out = paths.table("raw_weather")
-    records = distinct_stream_records(topic_stream(spark, tables_dir, source, max_files_per_trigger), dedupe_delay)
-    landed = records.select(
-        "topic",
-        "partition",
-        "offset",
-        F.col("timestamp").alias("broker_time"),
-        F.col("value").cast("string").alias("value_text"),
-        utc_date(F.col("timestamp")).alias("broker_date"),
-    )
-    writer = landed.writeStream.format("parquet").partitionBy("broker_date").option("path", out)
-    run(writer, paths, trigger_seconds)
-    return spark.read.parquet(out).select(
-        "topic", "partition", "offset", "broker_time", "value_text", F.col("broker_date").cast("date")
-    )
+    raw = BatchFolders(spark, paths.table("raw_weather"), RAW_SCHEMA, partition_cols=("broker_date",))
+
+    def land(records: DataFrame, batch_id: int) -> None:
+        landed = records.select(
+            *RECORD_KEY,
+            F.col("timestamp").alias("broker_time"),
+            F.col("value").cast("string").alias("value_text"),
+            utc_date(F.col("timestamp")).alias("broker_date"),
+        )
+        raw.write(landed, batch_id)
+
+    records = topic_stream(spark, tables_dir, source, max_files_per_trigger)
+    run(records.writeStream.foreachBatch(each_row_once(spark, paths, RECORD_KEY, "timestamp", land)), paths, trigger_seconds)
+    return raw.read().select(*RAW_SCHEMA.names)
 
 
 KEPT_SCHEMA = StructType(
@@ -74,12 +73,23 @@ KEPT_SCHEMA = StructType(
         StructField("offset", LongType()),
         StructField("timestamp", TimestampType()),
         StructField("value", BinaryType()),
-        StructField("value_hash", StringType()),
-        StructField("broker_date", DateType()),
+        StructField("section", LongType()),
     ]
 )
 
-RANGE_SCHEMA = StructType([StructField("lo", DateType()), StructField("hi", DateType())])
+CHECKED_SCHEMA = StructType(
+    [
+        StructField("partition", IntegerType()),
+        StructField("offset", LongType()),
+        StructField("broker_time", TimestampType()),
+        StructField("device", StringType()),
+        *[StructField(m, FloatType()) for m in MEASURES],
+        StructField("event_time", TimestampType()),
+        StructField("reason", StringType()),
+        StructField("value", StringType()),
+        StructField("outcome", StringType()),
+    ]
+)
 
 CLEAN_COLUMNS = ["partition", "offset", "broker_time", "device", "temp", "humd", "pres", "event_time"]
 
@@ -91,38 +101,46 @@ def stream_clean_readings(
     work_dir: str | None = None,
     trigger_seconds: float | None = None,
     max_files_per_trigger: int | None = None,
-    dedupe_delay: str = DEFAULT_DEDUPE_DELAY,
 ) -> DataFrame:
     """Parse the topic continuously into clean readings and a quarantine with reasons.
 
-    One file sink divided by ``outcome`` holds both tables (``outcome=clean`` and
-    ``outcome=quarantine``), so every record is parsed and written once. Returns the
-    clean table.
+    One table divided by ``outcome`` (clean or quarantine) holds both, so every record is
+    parsed and written once. Returns the clean readings.
     """
     paths = stream_paths(spark, "stream_clean_readings", work_dir)
-    out = paths.table("readings")
-    records = distinct_stream_records(topic_stream(spark, tables_dir, source, max_files_per_trigger), dedupe_delay)
-    checked = with_reject_reason(records, extra=("timestamp",)).select(
-        "partition",
-        "offset",
-        F.col("timestamp").alias("broker_time"),
-        *READING_COLUMNS[2:],
-        "reason",
-        F.col("text").alias("value"),
-        F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine")).alias("outcome"),
-    )
-    run(checked.writeStream.format("parquet").partitionBy("outcome").option("path", out), paths, trigger_seconds)
-    return clean_table(spark, out)
+    checked = checked_readings(spark, paths.root)
+
+    def check(records: DataFrame, batch_id: int) -> None:
+        rows = with_reject_reason(records, extra=("timestamp",)).select(
+            "partition",
+            "offset",
+            F.col("timestamp").alias("broker_time"),
+            *READING_COLUMNS[2:],
+            "reason",
+            F.col("text").alias("value"),
+            F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine")).alias("outcome"),
+        )
+        checked.write(rows, batch_id)
 
+    records = topic_stream(spark, tables_dir, source, max_files_per_trigger)
+    run(records.writeStream.foreachBatch(each_row_once(spark, paths, RECORD_KEY, "timestamp", check)), paths, trigger_seconds)
+    return clean_table(spark, paths.root)
+
+
+def checked_readings(spark: SparkSession, work_dir: str) -> BatchFolders:
+    """Where a run of ``stream_clean_readings`` keeps its readings."""
+    return BatchFolders(spark, f"{work_dir.rstrip('/')}/readings", CHECKED_SCHEMA, partition_cols=("outcome",))
 
-def clean_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).where(F.col("outcome") == "clean").select(*CLEAN_COLUMNS)
 
+def clean_table(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The clean readings so far, also while the stream runs."""
+    return checked_readings(spark, work_dir).read().where(F.col("outcome") == "clean").select(*CLEAN_COLUMNS)
 
-def quarantine_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).where(F.col("outcome") == "quarantine").select(
-        "partition", "offset", "reason", "value"
-    )
+
+def quarantine_table(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The rejected records so far, with their reasons."""
+    rows = checked_readings(spark, work_dir).read().where(F.col("outcome") == "quarantine")
+    return rows.select("partition", "offset", "reason", "value")
 
 
 def stream_dedupe_messages(
@@ -132,47 +150,29 @@ def stream_dedupe_messages(
     work_dir: str | None = None,
     trigger_seconds: float | None = None,
     max_files_per_trigger: int | None = None,
-    lookback_days: int = 1,
 ) -> DataFrame:
     """Keep the first record of each payload (by broker time, partition, offset).
 
-    Each micro-batch keeps, per payload, its earliest record, then drops payloads already
-    kept by an earlier batch within ``lookback_days`` broker days before the batch. Only
-    the earlier batches whose broker dates overlap that span are read, and within them
-    only those dates (the kept table is divided by broker date). Producer retries
-    land within seconds of the original, far inside the look-back.
+    An earlier copy that is read later takes the place of the one kept. The kept table is
+    divided by the payload's own event date, or by a hash of payloads without one. Equal
+    payloads share their section, so a batch reads and rewrites only the sections it holds.
     """
     paths = stream_paths(spark, "stream_dedupe_messages", work_dir)
-    kept = BatchFolders(spark, paths.table("kept"), KEPT_SCHEMA, partition_cols=("broker_date",))
-    # Broker-date range of each batch, so a look-back reads only the batches it can meet.
-    ranges = BatchFolders(spark, paths.table("_ranges"), RANGE_SCHEMA)
+    kept = KeyedSnapshot(spark, paths.table("kept"), KEPT_SCHEMA, lambda: F.col("section"))
+
+    def first_copies(rows: DataFrame) -> DataFrame:
+        first = rows.groupBy("value", "section").agg(F.min(F.struct("timestamp", "partition", "offset")).alias("k"))
+        return first.select("k.partition", "k.offset", "k.timestamp", "value", "section")
 
     def keep_first(batch: DataFrame, batch_id: int) -> None:
-        firsts = (
-            batch.where(F.col("value").isNotNull())
-            .dropDuplicates(["topic", "partition", "offset"])
-            .groupBy("value")
-            .agg(F.min(F.struct("timestamp", "partition", "offset")).alias("k"))
-            .select(
-                "k.partition",
-                "k.offset",
-                "k.timestamp",
-                "value",
-                F.sha2(F.col("value"), 256).alias("value_hash"),
-                utc_date(F.col("k.timestamp")).alias("broker_date"),
-            )
-        ).persist()
+        event_day = F.floor(F.unix_micros("event_time") / F.lit(86_400_000_000))
+        by_hash = -1 - F.pmod(F.xxhash64("value"), F.lit(64))
+        rows = with_reading_fields(batch.where(F.col("value").isNotNull())).withColumn(
+            "section", F.when(event_day.between(0, 100_000), event_day).otherwise(by_hash)
+        )
+        firsts = first_copies(rows).persist()
         try:
-            days = firsts.agg(F.min("broker_date").alias("lo"), F.max("broker_date").alias("hi")).first()
-            if days["lo"] is None:
-                return
-            start = F.date_sub(F.lit(days["lo"]), lookback_days)
-            near = ranges.read(upto=batch_id - 1).where((F.col("hi") >= start) & (F.col("lo") <= F.lit(days["hi"])))
-            batches = [r["batch_id"] for r in near.select("batch_id").distinct().collect()]
-            in_range = (F.col("broker_date") >= start) & (F.col("broker_date") <= F.lit(days["hi"]))
-            earlier = kept.read(batches=batches).where(in_range).select("value_hash")
-            kept.write(firsts.join(earlier, "value_hash", "left_anti"), batch_id)
-            ranges.write(spark.createDataFrame([(days["lo"], days["hi"])], RANGE_SCHEMA), batch_id)
+            kept.merge(firsts, batch_id, lambda old, new: first_copies(old.unionByName(new)))
         finally:
             firsts.unpersist()
 
@@ -188,17 +188,16 @@ def touch_stream_ingest(
     work_dir: str | None = None,
     trigger_seconds: float | None = None,
     max_files_per_trigger: int | None = None,
-    dedupe_delay: str = TOUCH_DEDUPE_DELAY,
 ) -> DataFrame:
     """Collect message events into a touch table, each touch_id once however late it is."""
     paths = stream_paths(spark, "touch_stream_ingest", work_dir)
-    out = paths.table("touches")
     src = source or f"{tables_dir.rstrip('/')}/crm_touches.parquet"
     schema = load_table(spark, tables_dir, "crm_touches").schema if source is None else None
     touches = read_touch_stream(spark, src, schema, max_files_per_trigger)
-    once = touches.withWatermark("received_at", dedupe_delay).dropDuplicates(["touch_id", "received_at"])
-    run(once.writeStream.format("parquet").option("path", out), paths, trigger_seconds)
-    return spark.read.parquet(out)
+    table = BatchFolders(spark, paths.table("touches"), touches.schema)
+    once = each_row_once(spark, paths, ["touch_id"], "received_at", table.write)
+    run(touches.writeStream.foreachBatch(once), paths, trigger_seconds)
+    return table.read().select(*touches.columns)
 
 
 TOUCH_SCHEMA = (
@@ -210,10 +209,7 @@ def read_touch_stream(
     spark: SparkSession, location: str, schema=None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Touch events as a stream from a Parquet folder (or a single Parquet file)."""
-    opts: dict[str, str] = {}
-    folder = location
-    if location.endswith(".parquet") and not os.path.isdir(location):
-        folder, opts["pathGlobFilter"] = os.path.dirname(location), os.path.basename(location)
+    folder, opts = stream_location(spark, location)
     if max_files_per_trigger:
         opts["maxFilesPerTrigger"] = str(max_files_per_trigger)
     return spark.readStream.schema(schema or TOUCH_SCHEMA).options(**opts).parquet(folder)

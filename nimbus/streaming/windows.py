@@ -14,7 +14,7 @@ import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from nimbus.functions.payload import MEASURES
 from nimbus.functions.timecols import floor_to, plus_seconds, seconds_between
@@ -22,7 +22,8 @@ from nimbus.operators.profiles import out_of_profile
 from nimbus.operators.readings import parse_messages
 from nimbus.session import load_table
 from nimbus.sources.snapshots import BatchFolders, KeyedSnapshot, day_of
-from nimbus.streaming.common import DEFAULT_DEDUPE_DELAY, distinct_stream_records, run, stream_paths, topic_stream
+from nimbus.sources.topics import RECORD_KEY, read_topic
+from nimbus.streaming.common import each_row_once, run, stream_paths, topic_source, topic_stream
 
 DEFAULT_LATE_SECONDS = 600.0
 
@@ -38,9 +39,24 @@ TUMBLING_SCHEMA = StructType(
 PROGRESS_SCHEMA = StructType([StructField("newest_us", LongType())])
 
 
-def _readings_stream(spark, tables_dir, source, max_files_per_trigger, dedupe_delay) -> DataFrame:
-    records = distinct_stream_records(topic_stream(spark, tables_dir, source, max_files_per_trigger), dedupe_delay)
-    return parse_messages(records, extra=("timestamp",))
+LATE_SCHEMA = StructType(
+    [
+        StructField("partition", IntegerType()),
+        StructField("offset", LongType()),
+        StructField("device", StringType()),
+        StructField("event_time", TimestampType()),
+        StructField("broker_time", TimestampType()),
+        StructField("late", BooleanType()),
+    ]
+)
+
+
+def _run_on_readings(spark, paths, tables_dir, source, trigger_seconds, max_files_per_trigger, handle) -> None:
+    """Parse each distinct record once and pass the readings of every micro-batch to ``handle``."""
+    parsed = lambda records, batch_id: handle(parse_messages(records, extra=("timestamp",)), batch_id)
+    once = each_row_once(spark, paths, RECORD_KEY, "timestamp", parsed)
+    records = topic_stream(spark, tables_dir, source, max_files_per_trigger)
+    run(records.writeStream.foreachBatch(once), paths, trigger_seconds)
 
 
 def is_late(late_seconds: float) -> Column:
@@ -56,24 +72,20 @@ def stream_late_data_split(
     trigger_seconds: float | None = None,
     max_files_per_trigger: int | None = None,
     late_seconds: float = DEFAULT_LATE_SECONDS,
-    dedupe_delay: str = DEFAULT_DEDUPE_DELAY,
 ) -> DataFrame:
     """Route late readings to a side table (``late=true``) and the rest to the main table."""
     paths = stream_paths(spark, "stream_late_data_split", work_dir)
-    out = paths.table("readings")
-    readings = _readings_stream(spark, tables_dir, source, max_files_per_trigger, dedupe_delay)
-    routed = readings.select(
-        "partition",
-        "offset",
-        "device",
-        "event_time",
-        F.col("timestamp").alias("broker_time"),
-        is_late(late_seconds).alias("late"),
-    )
-    run(routed.writeStream.format("parquet").partitionBy("late").option("path", out), paths, trigger_seconds)
-    return spark.read.parquet(out).select(
-        "partition", "offset", "device", "event_time", "broker_time", F.col("late").cast("boolean")
-    )
+    table = BatchFolders(spark, paths.table("readings"), LATE_SCHEMA, partition_cols=("late",))
+
+    def route(readings: DataFrame, batch_id: int) -> None:
+        broker_time = F.col("timestamp").alias("broker_time")
+        table.write(
+            readings.select("partition", "offset", "device", "event_time", broker_time, is_late(late_seconds).alias("late")),
+            batch_id,
+        )
+
+    _run_on_readings(spark, paths, tables_dir, source, trigger_seconds, max_files_per_trigger, route)
+    return table.read().select(*LATE_SCHEMA.names)
 
 
 def stream_profile_alerts(
@@ -84,16 +96,19 @@ def stream_profile_alerts(
     trigger_seconds: float | None = None,
     max_files_per_trigger: int | None = None,
     k: float = 3.0,
-    dedupe_delay: str = DEFAULT_DEDUPE_DELAY,
 ) -> DataFrame:
     """Append an alert per streamed measure beyond k profile stddevs (stream-static join)."""
     paths = stream_paths(spark, "stream_profile_alerts", work_dir)
-    out = paths.table("alerts")
-    readings = _readings_stream(spark, tables_dir, source, max_files_per_trigger, dedupe_delay)
     profiles = load_table(spark, tables_dir, "device_profiles")
-    alerts = out_of_profile(readings, profiles, k, keep=("timestamp",)).withColumnRenamed("timestamp", "broker_time")
-    run(alerts.writeStream.format("parquet").option("path", out), paths, trigger_seconds)
-    return spark.read.parquet(out)
+
+    def alerts(readings: DataFrame) -> DataFrame:
+        return out_of_profile(readings, profiles, k, keep=("timestamp",)).withColumnRenamed("timestamp", "broker_time")
+
+    schema = alerts(parse_messages(read_topic(spark, topic_source(tables_dir, source)), extra=("timestamp",))).schema
+    table = BatchFolders(spark, paths.table("alerts"), schema)
+    write = lambda readings, batch_id: table.write(alerts(readings), batch_id)
+    _run_on_readings(spark, paths, tables_dir, source, trigger_seconds, max_files_per_trigger, write)
+    return table.read().select(*schema.names)
 
 
 # ---------------------------------------------------------------- windowed partials
@@ -138,7 +153,6 @@ def _windowed_stream(
     work_dir: str | None,
     trigger_seconds: float | None,
     max_files_per_trigger: int | None,
-    dedupe_delay: str,
     prepare,
     key_fields: list[tuple[str, object]],
     time_key: str,
@@ -160,8 +174,7 @@ def _windowed_stream(
         finally:
             partial.unpersist()
 
-    readings = _readings_stream(spark, tables_dir, source, max_files_per_trigger, dedupe_delay)
-    run(readings.writeStream.foreachBatch(merge), paths, trigger_seconds)
+    _run_on_readings(spark, paths, tables_dir, source, trigger_seconds, max_files_per_trigger, merge)
     return table
 
 
@@ -181,16 +194,14 @@ def stream_tumbling_window_averages(
     max_files_per_trigger: int | None = None,
     window_seconds: float = 60.0,
     late_seconds: float = DEFAULT_LATE_SECONDS,
-    dedupe_delay: str = DEFAULT_DEDUPE_DELAY,
     part_seconds: int = 86_400,
 ) -> DataFrame:
     """Per-device averages over epoch-aligned event-time windows, late readings left out.
 
-    Two outputs: the keyed table of all windows (returned), and ``closed_windows``, to
-    which each window is appended exactly once when it can no longer change. A reading
-    counts only if its event time is at most ``late_seconds`` before its broker time, so
-    once the newest broker time seen passes a window's end by that much, no later
-    reading can fall into the window.
+    Two outputs: the keyed table of all windows (returned), and ``closed_windows``. A window
+    closes when the newest broker time read is at least ``late_seconds`` past its end. If
+    records are read out of order, a reading that counts can still arrive afterwards; the
+    window is then written there again, and readers see its newest version.
     """
     paths = stream_paths(spark, "stream_tumbling_window_averages", work_dir)
     keys = ["device", "window_start"]
@@ -216,33 +227,33 @@ def stream_tumbling_window_averages(
         )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        prepared = on_time(batch).withColumn("window_start", floor_to(F.col("event_time"), window_seconds))
+        partial = _partials(prepared, keys, MEASURES).persist()
         try:
-            prepared = on_time(batch).withColumn("window_start", floor_to(F.col("event_time"), window_seconds))
-            partial = _partials(prepared, keys, MEASURES)
             table.merge(partial, batch_id, combine)
             newest = batch.agg(F.unix_micros(F.max("timestamp")).alias("t")).first()["t"]
-            before = progress.read(upto=batch_id - 1).agg(F.max("newest_us").alias("t")).first()["t"]
-            high = max(v for v in (newest, before) if v is not None) if (newest or before) else None
-            progress.write(spark.createDataFrame([(high,)], "newest_us bigint"), batch_id)
+            before = progress.read(batches=[batch_id - 1]).agg(F.max("newest_us").alias("t")).first()["t"]
+            high = max((v for v in (newest, before) if v is not None), default=None)
+            progress.write(spark.createDataFrame([(high,)], "newest_us bigint").coalesce(1), batch_id)
             if high is None:
                 return
-            end_us = F.unix_micros(F.col("window_end"))
-            now_closed = end_us <= F.lit(high - late_us)
-            if before is not None:
-                now_closed = now_closed & (end_us > F.lit(before - late_us))
-            closed.write(finished(table.read(before=batch_id + 1)).where(now_closed), batch_id)
+            closes_us = F.unix_micros("window_end") + F.lit(late_us)
+            windows = finished(table.read(before=batch_id + 1)).where(closes_us <= F.lit(high))
+            just_closed = windows.where(closes_us > F.lit(before)) if before is not None else windows
+            changed = windows.join(partial.select(*keys), keys, "left_semi").select(*windows.columns)
+            closed.write(just_closed.union(changed).distinct(), batch_id)
         finally:
-            batch.unpersist()
+            partial.unpersist()
 
-    readings = _readings_stream(spark, tables_dir, source, max_files_per_trigger, dedupe_delay)
-    run(readings.writeStream.foreachBatch(merge), paths, trigger_seconds)
+    _run_on_readings(spark, paths, tables_dir, source, trigger_seconds, max_files_per_trigger, merge)
     return finished(table.read())
 
 
 def closed_windows(spark: SparkSession, work_dir: str) -> DataFrame:
-    """Windows that a tumbling-window run has emitted as final, each once."""
-    return BatchFolders(spark, f"{work_dir.rstrip('/')}/closed_windows", TUMBLING_SCHEMA).read().drop("batch_id")
+    """The closed windows of a tumbling-window run, each once in its newest version."""
+    rows = BatchFolders(spark, f"{work_dir.rstrip('/')}/closed_windows", TUMBLING_SCHEMA).read()
+    newest = rows.groupBy("device", "window_start").agg(F.max(F.struct("batch_id", *TUMBLING_SCHEMA.names[2:])).alias("w"))
+    return newest.select("device", "window_start", *[f"w.{c}" for c in TUMBLING_SCHEMA.names[2:]])
 
 
 def sliding_starts(ts: Column, length_seconds: float, slide_seconds: float) -> Column:
@@ -263,7 +274,6 @@ def stream_sliding_window_averages(
     length_seconds: float = 600.0,
     slide_seconds: float = 300.0,
     late_seconds: float = DEFAULT_LATE_SECONDS,
-    dedupe_delay: str = DEFAULT_DEDUPE_DELAY,
     part_seconds: int = 86_400,
 ) -> DataFrame:
     """Per-device average temperature over overlapping event-time windows."""
@@ -281,7 +291,6 @@ def stream_sliding_window_averages(
         work_dir,
         trigger_seconds,
         max_files_per_trigger,
-        dedupe_delay,
         prepare,
         [("device", StringType()), ("window_start", TimestampType())],
         "window_start",
@@ -305,7 +314,6 @@ def stream_hourly_rollup_upsert(
     work_dir: str | None = None,
     trigger_seconds: float | None = None,
     max_files_per_trigger: int | None = None,
-    dedupe_delay: str = DEFAULT_DEDUPE_DELAY,
     part_seconds: int = 86_400,
 ) -> DataFrame:
     """Hourly per-device rollup, late readings merged into their past hours."""
@@ -322,7 +330,6 @@ def stream_hourly_rollup_upsert(
         work_dir,
         trigger_seconds,
         max_files_per_trigger,
-        dedupe_delay,
         prepare,
         [("device", StringType()), ("hour", TimestampType())],
         "hour",
@@ -392,7 +399,6 @@ def stream_device_sessions(
     trigger_seconds: float | None = None,
     max_files_per_trigger: int | None = None,
     gap_seconds: float = 1800.0,
-    dedupe_delay: str = DEFAULT_DEDUPE_DELAY,
 ) -> DataFrame:
     """Sessions of activity per device: runs of readings with gaps of at most ``gap_seconds``."""
     paths = stream_paths(spark, "stream_device_sessions", work_dir)
@@ -409,6 +415,5 @@ def stream_device_sessions(
         finally:
             partial.unpersist()
 
-    readings = _readings_stream(spark, tables_dir, source, max_files_per_trigger, dedupe_delay)
-    run(readings.writeStream.foreachBatch(merge), paths, trigger_seconds)
+    _run_on_readings(spark, paths, tables_dir, source, trigger_seconds, max_files_per_trigger, merge)
     return sessions_from_slots(table.read(), gap_seconds)
