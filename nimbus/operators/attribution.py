@@ -291,6 +291,33 @@ def purchasers_within_window(
 # ---------------------------------------------------------------- reports
 
 
+def channel_combinations(
+    touches: DataFrame, purchases: DataFrame, messages: DataFrame, window_days: float = DEFAULT_WINDOW_DAYS
+) -> DataFrame:
+    """Lines, buyers and revenue per combination of channels that reached the buyer in the window.
+
+    A channel reached a buyer if its latest touch before the purchase is in the window, so
+    each line is looked up once per channel, however many touches there are.
+    """
+    w_us = window_micros(window_days)
+    bucket = max(w_us, 1_000_000)
+    by_channel = messages.where(F.col("channel").isNotNull()).select("message_id", "channel")
+    channels = sorted(r["channel"] for r in by_channel.select("channel").distinct().collect())  # a handful
+    reached = touches.join(by_channel, "message_id").withColumn("_t", _micros(F.col("touched_at")))
+    lines = current_purchases(purchases).where(F.col("user_id").isNotNull()).withColumn("_t", _micros(F.col("purchased_at")))
+    each = F.array(*[F.lit(c) for c in channels or [""]])
+    line = F.struct("purchase_id", "user_id", "amount", F.col("_t").alias("bought"), "channel")
+    probes = lines.withColumn("channel", F.explode(each)).select(
+        "user_id", "channel", "_t", F.floor(F.col("_t") / F.lit(bucket)).alias("_bucket"), line.alias("_p")
+    )
+    nearest = _bucketed_asof(reached, probes, ["user_id", "channel"], bucket, earliest=False, touch_fields=["_t"])
+    hit = F.when(F.col("_best._t") >= F.col("_p.bought") - F.lit(w_us), F.col("_p.channel"))
+    per_line = nearest.groupBy("_p.purchase_id", "_p.user_id", "_p.amount").agg(F.sort_array(F.collect_set(hit)).alias("channels"))
+    return per_line.groupBy("channels").agg(
+        F.count("*").alias("lines"), F.count_distinct("user_id").alias("buyers"), F.sum("amount").cast(REVENUE_TYPE).alias("revenue")
+    )
+
+
 def _zero(c: str, dtype: str = "bigint") -> Column:
     return F.coalesce(F.col(c), F.lit(0)).cast(dtype).alias(c)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from nimbus.functions import payload
 from nimbus.functions.uuids import key_uuid, v1_written_at
-from nimbus.functions.timecols import floor_to
+from nimbus.functions.timecols import floor_to, utc_date
 
 HISTORY_COLUMNS = ["uuid", "temp", "humd", "pres", "device", "batch_id"]
 MEASURES = payload.MEASURES
@@ -21,8 +21,7 @@ def with_write_time(history: DataFrame) -> DataFrame:
 def latest_per_device(history: DataFrame) -> DataFrame:
     """Each device's most recently written row; NULL write times rank last, ties to the larger uuid.
 
-    A max over a struct is a plain hash aggregate with a partial step, so a hot device
-    needs no sort or window over all of its rows.
+    The aggregate has a partial step, so a hot device's rows never meet in one task.
     """
     timed = with_write_time(history)
     rank_key = F.struct(
@@ -60,6 +59,21 @@ def dedupe_retries(history: DataFrame) -> DataFrame:
     return kept.unionByName(untouched).select(*HISTORY_COLUMNS)
 
 
+def thin(history: DataFrame, keep_days: float = 7) -> DataFrame:
+    """All rows of the last ``keep_days`` days, and of each earlier UTC date every device's last row.
+
+    The averages are cumulative, so a day's last row stands for all before it. Rows without
+    a write time are kept. Ties go to the larger uuid.
+    """
+    timed = with_write_time(history)
+    newest = timed.agg(F.unix_micros(F.max("written_at"))).first()[0]
+    recent = F.unix_micros("written_at") >= F.lit(newest) - F.lit(round(keep_days * 86_400_000_000))
+    split = timed.withColumn("recent", F.coalesce(recent, F.lit(True)))
+    last = F.max(F.struct("written_at", *HISTORY_COLUMNS)).alias("last")
+    older = split.where(~F.col("recent")).groupBy("device", utc_date(F.col("written_at")).alias("day")).agg(last)
+    return split.where("recent").select(*HISTORY_COLUMNS).unionByName(older.select("last.*").select(*HISTORY_COLUMNS))
+
+
 def assign_row_ids(history: DataFrame, run_name: str) -> DataFrame:
     """Name-based row ids from (run name, batch_id, device); NULL batch gives NULL."""
     row_id = key_uuid(F.lit(run_name), F.col("batch_id"), F.col("device"))

@@ -31,6 +31,11 @@ def purchasers_within_window(spark: SparkSession, tables_dir: str, window_days:
     return attr.purchasers_within_window(touches, purchases, window_days)
 
 
+def channel_combination_report(spark: SparkSession, tables_dir: str, window_days: float = 7) -> DataFrame:
+    """Which combinations of channels reach buyers before they buy, and what is bought without any."""
+    return attr.channel_combinations(*_tables(spark, tables_dir), window_days)
+
+
 def message_purchase_report(
     spark: SparkSession, tables_dir: str, model: str = "last", window_days: float = 7
 ) -> DataFrame:

@@ -38,6 +38,19 @@ def history_dedupe_retries(spark: SparkSession, tables_dir: str, out_path: str |
     return spark.read.parquet(path)
 
 
+def thin_average_history(
+    spark: SparkSession, tables_dir: str, keep_days: float = 7, out_path: str | None = None
+) -> DataFrame:
+    """Rewrite the history with recent rows whole and one row per device and day before that.
+
+    The thinned table is written to ``out_path`` (a fresh folder by default), so a failed run
+    leaves the old table whole.
+    """
+    path = out_path or f"{new_work_dir(spark, 'thin_average_history')}/weather_history"
+    hist.thin(history(spark, tables_dir), keep_days).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def history_topic_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Devices of the history and of the topic side by side, with latest vs recomputed temp."""
     left = (

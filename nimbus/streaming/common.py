@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,14 +48,22 @@ def running_query_name(job: str, work_dir: str) -> str:
     return StreamPaths(work_dir.rstrip("/"), job).query_name
 
 
-def topic_source(tables_dir: str, source: str | None) -> str:
-    return source or f"{tables_dir.rstrip('/')}/{TOPIC_TABLE}.parquet"
+@dataclass(frozen=True)
+class Topic:
+    """Where a job reads its topic: a folder of files, or with ``format="kafka"`` a broker's topic."""
+
+    location: str
+    format: str = "parquet"
+    options: dict[str, str] = field(default_factory=dict)
 
 
 def topic_stream(
-    spark: SparkSession, tables_dir: str, source: str | None, max_files_per_trigger: int | None
+    spark: SparkSession, tables_dir: str, source: str | Topic | None, max_files_per_trigger: int | None
 ) -> DataFrame:
-    return read_topic_stream(spark, topic_source(tables_dir, source), max_files_per_trigger=max_files_per_trigger)
+    """The topic as a stream; by default the topic table of ``tables_dir``."""
+    if not isinstance(source, Topic):
+        source = Topic(source or f"{tables_dir.rstrip('/')}/{TOPIC_TABLE}.parquet")
+    return read_topic_stream(spark, source.location, source.format, source.options, max_files_per_trigger)
 
 
 def each_row_once(

@@ -27,7 +27,7 @@ from nimbus.sources.snapshots import BatchFolders, KeyedSnapshot
 from nimbus.operators.readings import READING_COLUMNS, with_reject_reason
 from nimbus.session import load_table
 from nimbus.sources.topics import RECORD_KEY, stream_location
-from nimbus.streaming.common import each_row_once, run, stream_paths, topic_stream
+from nimbus.streaming.common import Topic, each_row_once, run, stream_paths, topic_stream
 
 RAW_SCHEMA = StructType(
     [
@@ -44,7 +44,7 @@ RAW_SCHEMA = StructType(
 def raw_topic_landing(
     spark: SparkSession,
     tables_dir: str,
-    source: str | None = None,
+    source: str | Topic | None = None,
     work_dir: str | None = None,
     trigger_seconds: float | None = None,
     max_files_per_trigger: int | None = None,
@@ -97,7 +97,7 @@ CLEAN_COLUMNS = ["partition", "offset", "broker_time", "device", "temp", "humd",
 def stream_clean_readings(
     spark: SparkSession,
     tables_dir: str,
-    source: str | None = None,
+    source: str | Topic | None = None,
     work_dir: str | None = None,
     trigger_seconds: float | None = None,
     max_files_per_trigger: int | None = None,
@@ -146,7 +146,7 @@ def quarantine_table(spark: SparkSession, work_dir: str) -> DataFrame:
 def stream_dedupe_messages(
     spark: SparkSession,
     tables_dir: str,
-    source: str | None = None,
+    source: str | Topic | None = None,
     work_dir: str | None = None,
     trigger_seconds: float | None = None,
     max_files_per_trigger: int | None = None,

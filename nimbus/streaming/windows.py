@@ -22,8 +22,8 @@ from nimbus.operators.profiles import out_of_profile
 from nimbus.operators.readings import parse_messages
 from nimbus.session import load_table
 from nimbus.sources.snapshots import BatchFolders, KeyedSnapshot, day_of
-from nimbus.sources.topics import RECORD_KEY, read_topic
-from nimbus.streaming.common import each_row_once, run, stream_paths, topic_source, topic_stream
+from nimbus.sources.topics import RECORD_KEY, TOPIC_SCHEMA
+from nimbus.streaming.common import Topic, each_row_once, run, stream_paths, topic_stream
 
 DEFAULT_LATE_SECONDS = 600.0
 
@@ -67,7 +67,7 @@ def is_late(late_seconds: float) -> Column:
 def stream_late_data_split(
     spark: SparkSession,
     tables_dir: str,
-    source: str | None = None,
+    source: str | Topic | None = None,
     work_dir: str | None = None,
     trigger_seconds: float | None = None,
     max_files_per_trigger: int | None = None,
@@ -91,7 +91,7 @@ def stream_late_data_split(
 def stream_profile_alerts(
     spark: SparkSession,
     tables_dir: str,
-    source: str | None = None,
+    source: str | Topic | None = None,
     work_dir: str | None = None,
     trigger_seconds: float | None = None,
     max_files_per_trigger: int | None = None,
@@ -104,7 +104,7 @@ def stream_profile_alerts(
     def alerts(readings: DataFrame) -> DataFrame:
         return out_of_profile(readings, profiles, k, keep=("timestamp",)).withColumnRenamed("timestamp", "broker_time")
 
-    schema = alerts(parse_messages(read_topic(spark, topic_source(tables_dir, source)), extra=("timestamp",))).schema
+    schema = alerts(parse_messages(spark.createDataFrame([], TOPIC_SCHEMA), extra=("timestamp",))).schema
     table = BatchFolders(spark, paths.table("alerts"), schema)
     write = lambda readings, batch_id: table.write(alerts(readings), batch_id)
     _run_on_readings(spark, paths, tables_dir, source, trigger_seconds, max_files_per_trigger, write)
@@ -188,7 +188,7 @@ def _on_time(late_seconds: float):
 def stream_tumbling_window_averages(
     spark: SparkSession,
     tables_dir: str,
-    source: str | None = None,
+    source: str | Topic | None = None,
     work_dir: str | None = None,
     trigger_seconds: float | None = None,
     max_files_per_trigger: int | None = None,
@@ -267,7 +267,7 @@ def sliding_starts(ts: Column, length_seconds: float, slide_seconds: float) -> C
 def stream_sliding_window_averages(
     spark: SparkSession,
     tables_dir: str,
-    source: str | None = None,
+    source: str | Topic | None = None,
     work_dir: str | None = None,
     trigger_seconds: float | None = None,
     max_files_per_trigger: int | None = None,
@@ -310,7 +310,7 @@ def stream_sliding_window_averages(
 def stream_hourly_rollup_upsert(
     spark: SparkSession,
     tables_dir: str,
-    source: str | None = None,
+    source: str | Topic | None = None,
     work_dir: str | None = None,
     trigger_seconds: float | None = None,
     max_files_per_trigger: int | None = None,
@@ -394,7 +394,7 @@ def _add_slots(old: DataFrame, batch: DataFrame) -> DataFrame:
 def stream_device_sessions(
     spark: SparkSession,
     tables_dir: str,
-    source: str | None = None,
+    source: str | Topic | None = None,
     work_dir: str | None = None,
     trigger_seconds: float | None = None,
     max_files_per_trigger: int | None = None,

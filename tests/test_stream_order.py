@@ -12,7 +12,7 @@ from nimbus.functions.payload import encode_line, epoch_seconds_timestamp, finit
 from nimbus.operators.profiles import generate
 from nimbus.streaming import averages, landing, windows
 from nimbus.streaming.attribution_refresh import incremental_attribution_refresh
-from nimbus.streaming.common import running_query_name
+from nimbus.streaming.common import Topic, running_query_name
 from tests.compare import assert_same_rows
 from tests.test_streams import STREAM_JOBS
 
@@ -64,6 +64,13 @@ def test_folder_given_as_uri(spark, sf0001, scratch):
     assert averages.stream_device_averages(spark, sf0001, source=f"file://{sf0001}/weather_messages.parquet").count() == 30
 
 
+def test_configured_source_and_sink(spark, sf0001, scratch):
+    topic = Topic(f"{scratch}/topic", "orc")
+    spark.read.parquet(f"{sf0001}/weather_messages.parquet").write.orc(topic.location)
+    state = averages.stream_device_averages(spark, "", source=topic, sink_format="json", sink_options={"path": f"{scratch}/out"})
+    assert spark.read.json(f"{scratch}/out").select("device").distinct().count() == state.count() == 30
+
+
 @pytest.mark.parametrize("name", ["raw_topic_landing", "stream_clean_readings", "stream_profile_alerts"])
 def test_timed_run_starts_before_there_is_a_result(spark, sf0001, scratch, name):
     assert STREAM_JOBS[name](spark, sf0001, work_dir=scratch, trigger_seconds=1).columns
