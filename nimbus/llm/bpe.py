@@ -107,9 +107,13 @@ class ByteBPE:
 
         @F.arrow_udf("array<int>")
         def encode(texts: pa.Array) -> pa.Array:
-            ids = self.encode(texts.to_pylist())
-            ends = np.cumsum([0, *map(len, ids)], dtype=np.int64).astype(np.int32)
-            return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
+            # One growing buffer holds the ids of the whole batch, without copies of them.
+            ids, ends = bytearray(), [0]
+            for words in _worker(self.definition).word_ids(texts.to_pylist()):
+                ids += b"".join(words)
+                ends.append(len(ids) // 4)
+            values = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(ids)])
+            return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
 
         return encode(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")))
 
