@@ -199,6 +199,26 @@ def credit(
     )
 
 
+def nearest_purchase(probes: DataFrame, lines: DataFrame, width_micros: int) -> DataFrame:
+    """The user's first purchase of the product at or after each probe's time.
+
+    ``probes`` has ``user_id``, ``product_id``, the time ``from`` in microseconds and any other
+    columns; all are returned, with the purchase's time as ``bought``. Probes without a purchase
+    are left out. Every purchase up to ``width_micros`` later is found; later ones may be.
+    """
+    bucket = max(width_micros, 1_000_000)
+    bought = lines.select("user_id", "product_id", F.col("purchase_id").alias("touch_id"), _micros(F.col("purchased_at")).alias("_t"))
+    timed = probes.select(
+        "user_id",
+        "product_id",
+        F.col("from").alias("_t"),
+        F.floor(F.col("from") / F.lit(bucket)).alias("_bucket"),
+        F.struct(*probes.columns).alias("_p"),
+    )
+    found = _bucketed_asof(bought, timed, ["user_id", "product_id"], bucket, earliest=True, touch_fields=["_t"])
+    return found.where(F.col("_best").isNotNull()).select("_p.*", F.col("_best._t").alias("bought"))
+
+
 def latest_touch_before(touches: DataFrame, purchases: DataFrame, messages: DataFrame, horizon_days: float) -> DataFrame:
     """For every purchase line, the latest candidate touch at or before it, if within the horizon.
 
@@ -410,35 +430,19 @@ def funnel(
     """Per message: distinct users sent, opened, clicked, and buyers of a promoted product.
 
     A buyer bought a product the message promotes within W after some touch of that
-    message. Purchases are paired with each message promoting their product (a fixed,
-    small fan-out), then an as-of join on (user, message) finds the latest touch at or
-    before the purchase.
+    message. Each touch is paired with the few products of its message, and the buyer's next
+    purchase of each is looked up; how many messages promote a product doesn't matter.
     """
     w_us = window_micros(window_days)
-    bucket = max(w_us, 1_000_000)
-    once = touches_once(touches)
-    kinds = once.groupBy("message_id").agg(
+    kinds = touches.groupBy("message_id").agg(
         *[F.count_distinct(F.when(F.col("kind") == k, F.col("user_id"))).alias(k) for k in ("sent", "opened", "clicked")]
     )
     lines = current_purchases(purchases).where(F.col("user_id").isNotNull())
-    per_message = lines.join(promoted_products(messages), "product_id")
-    p_us = _micros(F.col("purchased_at"))
-    probes = per_message.select(
-        "user_id",
-        "message_id",
-        p_us.alias("_t"),
-        F.floor(p_us / F.lit(bucket)).alias("_bucket"),
-        F.struct("user_id", "message_id", "purchased_at").alias("_p"),
-    )
-    t = once.select("user_id", "message_id", "touch_id", "touched_at", _micros(F.col("touched_at")).alias("_t"))
-    matched = _bucketed_asof(t, probes, ["user_id", "message_id"], bucket, False, ["touched_at", "touch_id"])
-    ok = _micros(F.col("_best.touched_at")) >= _micros(F.col("_p.purchased_at")) - F.lit(w_us)
-    buyers = (
-        matched.where(F.col("_best").isNotNull() & ok)
-        .select(F.col("_p.message_id").alias("message_id"), F.col("_p.user_id").alias("user_id"))
-        .groupBy("message_id")
-        .agg(F.count_distinct("user_id").alias("buyers"))
+    probes = touches.select("message_id", "user_id", _micros(F.col("touched_at")).alias("from")).join(
+        promoted_products(messages), "message_id"
     )
+    bought = nearest_purchase(probes, lines, w_us).where(F.col("bought") <= F.col("from") + F.lit(w_us))
+    buyers = bought.groupBy("message_id").agg(F.count_distinct("user_id").alias("buyers"))
     return (
         messages.select("message_id")
         .join(kinds, "message_id", "left")

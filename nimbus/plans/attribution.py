@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from nimbus.operators import attribution as attr
+from nimbus.operators import message_effects as effects
 from nimbus.session import load_table
 
 
@@ -100,3 +101,20 @@ def touch_ingest_lag(spark: SparkSession, tables_dir: str, late_seconds: float =
 
 def approx_reach_per_message(spark: SparkSession, tables_dir: str) -> DataFrame:
     return attr.approx_reach(load_table(spark, tables_dir, "crm_touches"))
+
+
+def attribution_lag_distribution(spark: SparkSession, tables_dir: str, window_days: float = 30) -> DataFrame:
+    """How long after the crediting touch purchases happen, to choose the attribution window by."""
+    return effects.lag_distribution(*_tables(spark, tables_dir), window_days)
+
+
+def message_purchase_lift(spark: SparkSession, tables_dir: str, window_days: float = 7) -> DataFrame:
+    """Buyers of promoted products before and after each message, to tell caused purchases from others."""
+    return effects.purchase_lift(*_tables(spark, tables_dir), window_days)
+
+
+def suggest_message_products(
+    spark: SparkSession, tables_dir: str, window_days: float = 7, least_buyers: int = 3, least_lift: float = 2.0
+) -> DataFrame:
+    """Products that a message seems to promote, to build or correct the message-to-product mapping."""
+    return effects.suggested_products(*_tables(spark, tables_dir), window_days, least_buyers, least_lift)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from nimbus.functions import payload
 from nimbus.operators import device_reports as reports
 from nimbus.operators import profiles as prof
+from nimbus.operators import sensor_faults as faults
 from nimbus.operators.readings import (
     clamp,
     distinct_readings,
@@ -118,6 +119,16 @@ def late_reading_report(spark: SparkSession, tables_dir: str, threshold_seconds:
     return reports.late_readings(topic(spark, tables_dir), threshold_seconds)
 
 
+def stuck_sensor_runs(spark: SparkSession, tables_dir: str, least_readings: int = 3) -> DataFrame:
+    """Runs of readings in which a sensor keeps reporting the same value."""
+    return faults.stuck_runs(topic(spark, tables_dir), least_readings)
+
+
+def device_gap_alerts(spark: SparkSession, tables_dir: str, times_usual: float = 10) -> DataFrame:
+    """Gaps in a device's readings that are much longer than its usual interval."""
+    return faults.gap_alerts(topic(spark, tables_dir), times_usual)
+
+
 def unknown_device_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.unknown_devices(topic(spark, tables_dir), profiles(spark, tables_dir))
 
