@@ -45,9 +45,10 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of each document; ``exact`` says that decoding them gives the text again."""
     coder = bpe.ByteBPE(bpe.read_ranks(spark, jobs.default_vocabulary()))
-    encoded = docs.withColumn("token_ids", coder.encode_column("text"))
-    whole = coder.decode_column("token_ids") == F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.select("doc_id", "source", "lang", F.size("token_ids").alias("n_tokens"), whole.alias("exact"), "token_ids")
+    coded = docs.withColumn("_coded", coder.round_trip_column("text"))
+    whole = F.col("_coded.decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    ids = F.col("_coded.ids")
+    return coded.select("doc_id", "source", "lang", F.size(ids).alias("n_tokens"), whole.alias("exact"), ids.alias("token_ids"))
 
 
 STAGES = [

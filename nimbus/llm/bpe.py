@@ -76,10 +76,15 @@ def build_tokenizer(ranks: dict[bytes, int]) -> Tokenizer:
 
 
 class ByteBPE:
-    """Encoder and decoder for one vocabulary. Small to send to tasks; each worker builds it once."""
+    """Encoder and decoder for one vocabulary. Small to send to tasks; each worker that encodes builds it once."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.definition = build_tokenizer(ranks).to_str()
+        tokenizer = build_tokenizer(ranks)
+        self.definition = tokenizer.to_str()
+        # Each token's bytes, by id, from the characters that stand for them.
+        byte_of = {c: b for b, c in enumerate(byte_characters())}
+        token_of = {i: bytes(byte_of[c] for c in written) for written, i in tokenizer.get_vocab().items()}
+        self.tokens = pa.array([token_of.get(i, b"") for i in range(max(token_of, default=-1) + 1)], pa.binary())
 
     def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
         """Token ids of each whole text."""
@@ -88,7 +93,7 @@ class ByteBPE:
 
     def offsets(self, text: str, ids: Sequence[int]) -> list[tuple[int, int]]:
         """Start and end of each token in the text's characters; a token covers each character it has a byte of."""
-        lengths = _worker(self.definition).lengths[np.asarray(ids, np.int64)]
+        lengths = [len(t.as_py()) for t in self.tokens.take(pa.array(ids, pa.int32()))]
         data = np.frombuffer(text.encode("utf-8"), np.uint8)
         character = np.cumsum((data & 0xC0) != 0x80) - 1
         ends = np.cumsum(lengths)
@@ -96,7 +101,7 @@ class ByteBPE:
 
     def decode(self, ids: Iterable[int]) -> bytes:
         """The bytes that the ids stand for."""
-        return b"".join(map(_worker(self.definition).tokens.__getitem__, ids))
+        return b"".join(self.tokens.take(pa.array(ids, pa.int32())).to_pylist())
 
     def decode_text(self, ids: Iterable[int]) -> str:
         """Decoded text; characters of which only some bytes are present become U+FFFD."""
@@ -104,30 +109,48 @@ class ByteBPE:
 
     def encode_column(self, text: Column | str) -> Column:
         """A column with the token ids of each whole text."""
-
-        @F.arrow_udf("array<int>")
-        def encode(texts: pa.Array) -> pa.Array:
-            # One growing buffer holds the ids of the whole batch, without copies of them.
-            ids, ends = bytearray(), [0]
-            for words in _worker(self.definition).word_ids(texts.to_pylist()):
-                ids += b"".join(words)
-                ends.append(len(ids) // 4)
-            values = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(ids)])
-            return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
-
-        return encode(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")))
+        definition = self.definition
+        encode = F.arrow_udf(lambda texts: _encoded(definition, texts), "array<int>")
+        return encode(_whole(text))
 
     def decode_column(self, ids: Column | str) -> Column:
         """A column with the decoded bytes; null ids give no bytes."""
+        tokens = self.tokens
+        decode = F.arrow_udf(lambda ids: _decoded(tokens, ids), "binary")
+        return decode(F.col(ids) if isinstance(ids, str) else ids)
 
-        @F.arrow_udf("binary")
-        def decode(batch: pa.Array) -> pa.Array:
-            token = _worker(self.definition).tokens.__getitem__
-            values = batch.flatten().to_numpy(zero_copy_only=False)
-            ends = np.cumsum([0, *batch.value_lengths().fill_null(0).to_pylist()]).tolist()
-            return pa.array([b"".join(map(token, values[a:b].tolist())) for a, b in zip(ends[:-1], ends[1:])], pa.binary())
+    def round_trip_column(self, text: Column | str) -> Column:
+        """A struct column with the token ids and the bytes ``decoded`` from them, in one pass over the texts."""
+        definition, tokens = self.definition, self.tokens
+
+        @F.arrow_udf("struct<ids:array<int>,decoded:binary>")
+        def both(texts: pa.Array) -> pa.Array:
+            ids = _encoded(definition, texts)
+            return pa.StructArray.from_arrays([ids, _decoded(tokens, ids)], ["ids", "decoded"])
+
+        return both(_whole(text))
 
-        return decode(F.col(ids) if isinstance(ids, str) else ids)
+
+def _whole(text: Column | str) -> Column:
+    return F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
+
+
+def _encoded(definition: str, texts: pa.Array) -> pa.Array:
+    # One growing buffer holds the ids of the whole batch, without copies of them.
+    ids, ends = bytearray(), [0]
+    for words in _worker(definition).word_ids(texts.to_pylist()):
+        ids += b"".join(words)
+        ends.append(len(ids) // 4)
+    values = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(ids)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
+
+
+def _decoded(vocabulary: pa.Array, ids: pa.Array) -> pa.Array:
+    # The tokens' bytes, one after another, are the texts' bytes: only the bounds differ.
+    tokens = vocabulary.take(ids.flatten())
+    starts = np.frombuffer(tokens.buffers()[1], np.int32) if len(tokens) else np.zeros(1, np.int32)
+    ends = np.cumsum([0, *ids.value_lengths().fill_null(0).to_pylist()])
+    return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(starts[ends]), tokens.buffers()[2]])
 
 
 class _Worker:
@@ -137,12 +160,6 @@ class _Worker:
         # Spark already runs a task on each core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
-        byte_of = {c: b for b, c in enumerate(byte_characters())}
-        vocabulary = self.tokenizer.get_vocab()
-        self.tokens = [b""] * (max(vocabulary.values(), default=-1) + 1)
-        for written, i in vocabulary.items():
-            self.tokens[i] = bytes(byte_of[c] for c in written)
-        self.lengths = np.array([len(t) for t in self.tokens], np.int64)
         self.known: dict[str, bytes] = {}
 
     def word_ids(self, texts: Iterable[str | None]) -> Iterator[Iterable[bytes]]:
@@ -150,14 +167,16 @@ class _Worker:
         texts = iter(texts)
         while group := list(islice(texts, 256)):
             words = [WORDS.findall(text or "") for text in group]
-            distinct = set().union(*words)
             if len(self.known) > REMEMBERED_WORDS:
-                self.known = {word: self.known[word] for word in distinct.intersection(self.known)}
-            new = list(distinct.difference(self.known))
+                self.known = {word: self.known[word] for word in set().union(*words).intersection(self.known)}
+            found = [list(map(self.known.get, w)) for w in words]
+            incomplete = [i for i, ids in enumerate(found) if None in ids]
+            new = list({word for i in incomplete for word, ids in zip(words[i], found[i]) if ids is None})
             encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
             self.known.update((word, array("i", e.ids).tobytes()) for word, e in zip(new, encoded))
-            for found in words:
-                yield map(self.known.__getitem__, found)
+            for i in incomplete:
+                found[i] = map(self.known.__getitem__, words[i])
+            yield from found
 
 
 @lru_cache(maxsize=2)

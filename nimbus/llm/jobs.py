@@ -70,12 +70,12 @@ def mix_documents(spark: SparkSession, tables_dir: str, flatness: float = 0.7) -
 def encode_documents(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Encode every document as token ids, and decode the ids again."""
     coder = bpe.ByteBPE(bpe.read_ranks(spark, vocabulary or default_vocabulary()))
-    encoded = load(spark, tables_dir, "documents").select("doc_id", coder.encode_column("text").alias("ids"))
+    encoded = load(spark, tables_dir, "documents").select("doc_id", coder.round_trip_column("text").alias("coded"))
     return encoded.select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(coder.decode_column("ids"), 256).alias("decoded_sha256"),
+        F.size("coded.ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -86,6 +86,8 @@ def test_bpe_offsets_and_split_characters(coders, spark):
     assert own.decode_text(ids) == text and "�" in own.decode_text(own.encode(["\U0001f600"])[0].tolist()[:1])
     rows = spark.createDataFrame([(None,), ("",), ("ab c",)], "text string").select(own.encode_column("text").alias("ids"))
     assert [bytes(r[0]) for r in rows.select(own.decode_column("ids")).collect()] == [b"", b"", b"ab c"]
+    texts = spark.createDataFrame([(None,), ("",), (text,)], "text string").select(own.round_trip_column("text").alias("c"))
+    assert [(r["ids"], bytes(r["decoded"])) for r in texts.select("c.*").collect()] == [([], b""), ([], b""), (ids, text.encode())]
 
 
 def test_piecewise_likeness():
