@@ -14,7 +14,8 @@ from there, and paragraphs, headings, lists and tables inside it are never templ
 A page's text is its blocks in page order, joined by an empty line. Character references
 are decoded and white space within a block becomes one space. Nulls and pages without text
 give an empty text. Broken markup is read as browsers do in the common cases: unclosed
-elements end with their parent, and stray end tags are ignored.
+elements end with their parent, a head ends where the body's content begins, and stray end
+tags are ignored.
 """
 
 from __future__ import annotations
@@ -52,6 +53,8 @@ FURNITURE = re.compile(
     re.I,
 )
 OUTSIDE = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "object", "head"}
+#: Elements that can stand in a head and that ``parse`` sees as tags. Any other start tag, and text, ends an open head.
+IN_HEAD = {"base", "link", "meta"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 MAIN = {"article", "main"}
 PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "ul", "ol", "dl", "dt", "dd", "blockquote", "pre", "table", "thead", "tbody", "tr", "td", "th", "figure", "figcaption"}
@@ -105,10 +108,15 @@ def parse(html: str | None) -> Element:
                 return 0
         return 0
 
+    def add_text(text: str) -> None:
+        if open_elements[-1].tag == "head" and not text.isspace():
+            end(len(open_elements) - 1)
+        open_elements[-1].parts.append(text)
+
     html = html or ""
     for token in TOKEN.finditer(html):
         if token.start() > at:
-            open_elements[-1].parts.append(html[at : token.start()])
+            add_text(html[at : token.start()])
         at = token.end()
         closing, tag, attributes = token.group(2, 3, 4)
         if tag is None:
@@ -118,6 +126,8 @@ def parse(html: str | None) -> Element:
             if position := last({tag}, set()):
                 end(position)
             continue
+        if open_elements[-1].tag == "head" and tag not in IN_HEAD:
+            end(len(open_elements) - 1)
         if tag in ENDS and (position := last(*ENDS[tag])):
             end(position)
         if tag in ("html", "body"):
@@ -131,7 +141,7 @@ def parse(html: str | None) -> Element:
             open_elements.append(element)
             opened[tag] += 1
     if at < len(html):
-        open_elements[-1].parts.append(html[at:])
+        add_text(html[at:])
     end(0)
     return root
 

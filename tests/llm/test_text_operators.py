@@ -111,6 +111,12 @@ def test_page_text_without_furniture():
         html.main_text(html.parse(broken))
 
 
+def test_head_without_end_tag_ends_where_the_content_begins():
+    head = '<html><head><meta charset="utf-8"><title>t</title><link rel="icon" href="i"><script>var a;</script>\n'
+    for content in ("<body><article><p>story</article>", "<body>story", "<article><p>story</article>", "<p>story", "story"):
+        assert html.main_text(html.parse(head + content)) == "story"
+
+
 def test_site_template_is_removed_but_repeated_articles_stay(spark):
     made = lambda i, story: f"<div><span>Example Site</span> since 1999</div><div><p>{story}</p></div>"
     rows = [(i, "http://a.example/x", made(i, f"A story of its own, number {i}, told at some length.")) for i in range(6)]
