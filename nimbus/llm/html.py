@@ -8,8 +8,9 @@ page of that host. Copies of one article count once, so they don't make it templ
 
 Some parts never belong to the article, recurring or not: scripts, styles, forms, and
 elements whose tag, role, class or id says that they are a menu, footer, sidebar, advert,
-notice or comment. If a page marks its article (``article`` or ``main``), the text comes
-from there, and paragraphs, headings, lists and tables inside it are never template.
+notice or comment, unless they hold the article themselves. If a page marks its article
+(``article`` or ``main``), the text comes from there, and paragraphs, headings, lists and
+tables inside it are never template.
 
 A page's text is its blocks in page order, joined by an empty line. Character references
 are decoded and white space within a block becomes one space. Nulls and pages without text
@@ -44,14 +45,21 @@ TOKEN = re.compile(
     r"|<[!?/][^>]*+(?:>|\Z)",
     re.I | re.S,
 )
-LABEL = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-#: Words in a class, id or role that name a part outside the article.
-FURNITURE = re.compile(
-    r"(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer"
-    r"|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo\w*|related|respond|search|share|sidebar|social"
-    r"|sponsor\w*|subscribe|widget)(?![a-z])",
-    re.I,
+#: An attribute with a value. Names start only where one can start, so that long attributes aren't searched repeatedly.
+ATTRIBUTE = re.compile(r"""(?<![^\s=/>"'])([^\s=/>"']++)\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'>]++))""", re.I)
+#: Classes, ids and roles that name a part with readers' comments. An ``article`` in there is a comment.
+REPLIES = set("comment comments comment-list comments-area comments-section commentlist disqus disqus_thread respond".split())
+#: Classes, ids and roles that name a part outside the article. They count as whole names only.
+FURNITURE = REPLIES | set(
+    """ad ads adsense advert advertisement advertising adverts ad-banner ad-container ad-slot ad-unit ad-wrapper banner banner-ad
+    breadcrumb breadcrumbs complementary consent contentinfo cookie cookies cookie-banner cookie-bar cookie-consent cookie-notice
+    footer footer-nav main-menu main-nav main-navigation menu mobile-menu modal nav nav-menu navbar navigation newsletter
+    newsletter-signup notice notices page-footer pagination popup post-navigation primary-menu promo promos promotion related
+    related-articles related-posts search search-form searchform share share-buttons sharing sidebar sidebar-left sidebar-right
+    site-footer site-nav site-navigation social social-icons social-links social-media social-share sponsor sponsored sponsors
+    subscribe widget widget-area widgets""".split()
 )
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 OUTSIDE = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "object", "head"}
 #: Elements that can stand in a head and that ``parse`` sees as tags. Any other start tag, and text, ends an open head.
 IN_HEAD = {"base", "link", "meta"}
@@ -77,6 +85,7 @@ class Element:
 
     tag: str
     outside: bool = False
+    replies: bool = False
     parts: list[str | Element] = field(default_factory=list)
     hash: int = 0
 
@@ -86,15 +95,55 @@ class Element:
         self.hash = xxhash.xxh64_intdigest(self.tag.encode("utf-8", "replace") + b"\0" + b"\1".join(said)) >> 1
 
 
+def _names(tag: str, attributes: str, in_article: bool) -> set[str]:
+    """The element's classes, roles and ids. Ids of headings, and of sections in an article, are anchors that repeat its words."""
+    anchor = tag in HEADINGS or in_article and tag == "section"
+    judged = ("class", "role") if anchor else ("class", "role", "id")
+    return {name for kind, *value in ATTRIBUTE.findall(attributes) if kind.lower() in judged for name in "".join(value).lower().split()}
+
+
+def _keep_wrappers(root: Element) -> None:
+    """An element that holds the article isn't outside it, whatever its tag or names say.
+
+    That is an element with the page's ``main``. Otherwise it is the form, or the element with
+    an ``article`` or main heading, that has more text than all that is left without it.
+    Text in links and in further outside parts doesn't count.
+    """
+    # Of the page and each outside part: the element, the number of the part around it, its marks and its text length.
+    regions: list[tuple[Element, int, set[str], list[int]]] = [(root, -1, set(), [0])]
+    stack = [(root, 0, False)]
+    while stack:
+        element, region, replies = stack.pop()
+        replies = replies or element.replies
+        if element.outside:
+            regions.append((element, region, set(), [0]))
+            region = len(regions) - 1
+        _, _, marks, length = regions[region]
+        if element.tag == "main" or element.tag in ("article", "h1", "form") and not replies:
+            marks.add(element.tag)
+        if element.tag != "a":
+            length[0] += sum(len(part.strip()) for part in element.parts if isinstance(part, str))
+        stack.extend((part, region, replies) for part in element.parts if isinstance(part, Element))
+    held = [("main" in marks, length[0], i) for i, (_, _, marks, length) in enumerate(regions) if i and marks]
+    has_main, length, i = max(held, default=(False, 0, 0))
+    if has_main and "main" not in regions[0][2] or length > regions[0][3][0]:
+        while i > 0:
+            regions[i][0].outside = False
+            i = regions[i][1]
+
+
 def parse(html: str | None) -> Element:
     """The page as a tree. Scripts, styles and comments are left out."""
     root = Element("html")
     open_elements, at = [root], 0
     opened: Counter[str] = Counter()
+    outside, wrapped = 0, False
 
     def end(position: int) -> None:
+        nonlocal outside
         for element in reversed(open_elements[position:]):
             element.close()
+            outside -= element.outside
             opened[element.tag] -= 1
         del open_elements[position:]
 
@@ -132,17 +181,22 @@ def parse(html: str | None) -> Element:
             end(position)
         if tag in ("html", "body"):
             continue
-        label = " ".join("".join(x) for x in LABEL.findall(attributes)) if "=" in attributes else ""
-        element = Element(tag, tag in OUTSIDE or bool(label and tag != "main" and FURNITURE.search(label)))
+        in_article = opened["article"] + opened["main"] > 0
+        names = _names(tag, attributes, in_article) if "=" in attributes and tag not in ("main", "body") else set()
+        element = Element(tag, tag in OUTSIDE or not names.isdisjoint(FURNITURE), not names.isdisjoint(REPLIES))
+        wrapped = wrapped or tag == "form" or tag in ("main", "article", "h1") and (element.outside or outside > 0)
         open_elements[-1].parts.append(element)
         if tag in VOID or attributes.endswith("/") and tag not in BLOCK:
             element.close()
         else:
             open_elements.append(element)
             opened[tag] += 1
+            outside += element.outside
     if at < len(html):
         add_text(html[at:])
     end(0)
+    if wrapped:
+        _keep_wrappers(root)
     return root
 
 

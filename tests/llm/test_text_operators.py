@@ -117,6 +117,26 @@ def test_head_without_end_tag_ends_where_the_content_begins():
         assert html.main_text(html.parse(head + content)) == "story"
 
 
+def test_names_and_forms_do_not_remove_the_article():
+    text = lambda page: html.main_text(html.parse(page))
+    story = "<p>A story that is told at some length.</p>"
+    said = "A story that is told at some length."
+    for start, end in (
+        ('<div class="content has-sidebar">', "</div>"),
+        ('<article class="post comments-open">', "</article>"),
+        ('<form id="page"><div class="menu">Home</div><div>', "</div></form>"),
+        ('<form><div class="widget"><article>', "</article></div></form>"),
+        ('<div class="social"><main>', "</main></div>"),
+        ('<div data-id="ad" title="class=ad">', "</div>"),
+    ):
+        assert text(f"<body><nav>menu</nav>{start}{story}{end}<footer>foot</footer>") == said
+    parts = '<h2 id="related-work">Related</h2><h2 id="search">Search</h2><section id="social">Social</section>'
+    assert text(f"<article>{story}{parts}</article>") == f"{said}\n\nRelated\n\nSearch\n\nSocial"
+    # A made-up comment, longer than the story.
+    comments = f'<div id="comments"><article>{"I think so too. " * 9}</article><form>Reply</form></div>'
+    assert text(f"<div>{story}</div>{comments}<form>Search</form>") == said
+
+
 def test_site_template_is_removed_but_repeated_articles_stay(spark):
     made = lambda i, story: f"<div><span>Example Site</span> since 1999</div><div><p>{story}</p></div>"
     rows = [(i, "http://a.example/x", made(i, f"A story of its own, number {i}, told at some length.")) for i in range(6)]
