@@ -216,12 +216,29 @@ def template_candidates(root: Element) -> list[int]:
 
 
 def main_content(root: Element) -> int:
-    """A hash that pages with the same article share: of the marked article, or else of the longest paragraph."""
-    marked = [e.hash for e, inside in _walk(root) if e.tag in MAIN and not inside and not e.outside]
-    if marked:
-        return marked[0]
-    length = lambda e: sum(len(p) for p in e.parts if isinstance(p, str))
-    return max((e for e, _ in _walk(root)), key=lambda e: (length(e), e.hash)).hash
+    """A hash that copies of an article share, also when a date, advert or comment beside its text changes.
+
+    It is that of the longest paragraph in the element that directly holds the most text,
+    within the marked article if there is one. Parts outside the article don't count.
+    """
+    # By whether it is marked, and by the element that holds them: the text of each paragraph.
+    held: dict[bool, dict[int, dict[int, list[str]]]] = {True: {}, False: {}}
+    stack = [(root, 0, 0, False)]
+    while stack:
+        element, holder, paragraph, inside = stack.pop()
+        if element.outside:
+            continue
+        inside = inside or element.tag in MAIN
+        if element.tag in BLOCK or element is root:
+            paragraph = id(element)
+            if element.tag not in PROSE:
+                holder = paragraph
+        if text := " ".join(" ".join(part for part in element.parts if isinstance(part, str)).split()):
+            held[inside].setdefault(holder, {}).setdefault(paragraph, []).append(text)
+        stack.extend((part, holder, paragraph, inside) for part in reversed(element.parts) if isinstance(part, Element))
+    holders = [[" ".join(texts) for texts in paragraphs.values()] for paragraphs in (held[True] or held[False]).values()]
+    most = max(holders, key=lambda texts: sum(map(len, texts)), default=[""])
+    return xxhash.xxh64_intdigest(max(most, key=len).encode("utf-8", "replace")) >> 1
 
 
 def main_text(root: Element, template: frozenset[int] | set[int] = frozenset()) -> str:

@@ -149,6 +149,16 @@ def test_site_template_is_removed_but_repeated_articles_stay(spark):
     assert joined == text and html.extract_main_text(pages.limit(0), "url", "html").count() == 0
 
 
+def test_copies_of_an_article_with_changing_parts_are_one_article():
+    page = lambda i, story: html.parse(
+        f"""<div>Example Site</div><article><p>Day {i}</p><div class="ad">{"Buy this. " * i}</div><div class="body">{story}</div>
+        <div id="comments"><p>{"I think so too. " * i}</p></div></article>"""
+    )  # made-up adverts and comments
+    for story in ("<p>One story for every page.</p>", "One story<br>for every page.", "<p>One</p><p>story</p><p>for every</p><p>page</p>"):
+        assert len({html.main_content(page(i, story)) for i in range(9)}) == 1
+    assert len({html.main_content(page(1, f"<p>Story {i}, told at some length.</p>")) for i in range(9)}) == 9
+
+
 def test_archives_return_every_payload(spark, scratch):
     texts = ["", None, "x", "é" * 9000, "WARC/1.1\r\n\r\nnot a record\r\n\r\n", "x", "0\r\n\r\n" * 3000, "é" * 9000]
     pages = spark.createDataFrame(list(enumerate(texts)), "id long, html string")
