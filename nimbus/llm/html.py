@@ -9,8 +9,8 @@ page of that host. Copies of one article count once, so they don't make it templ
 Some parts never belong to the article, recurring or not: scripts, styles, forms, and
 elements whose tag, role, class or id says that they are a menu, footer, sidebar, advert,
 notice or comment, unless they hold the article themselves. If a page marks its article
-(``article`` or ``main``), the text comes from there, and paragraphs, headings, lists and
-tables inside it are never template.
+(``article`` or ``main``) and most of the remaining prose is in there, the text comes from
+there alone. Paragraphs, headings, lists and tables inside it are never template.
 
 A page's text is its blocks in page order, joined by an empty line. Character references
 are decoded and white space within a block becomes one space. Nulls and pages without text
@@ -219,7 +219,8 @@ def main_content(root: Element) -> int:
     """A hash that copies of an article share, also when a date, advert or comment beside its text changes.
 
     It is that of the longest paragraph in the element that directly holds the most text,
-    within the marked article if there is one. Parts outside the article don't count.
+    within the marked article if that has most of the page's text. Parts outside the article
+    don't count.
     """
     # By whether it is marked, and by the element that holds them: the text of each paragraph.
     held: dict[bool, dict[int, dict[int, list[str]]]] = {True: {}, False: {}}
@@ -236,21 +237,26 @@ def main_content(root: Element) -> int:
         if text := " ".join(" ".join(part for part in element.parts if isinstance(part, str)).split()):
             held[inside].setdefault(holder, {}).setdefault(paragraph, []).append(text)
         stack.extend((part, holder, paragraph, inside) for part in reversed(element.parts) if isinstance(part, Element))
-    holders = [[" ".join(texts) for texts in paragraphs.values()] for paragraphs in (held[True] or held[False]).values()]
+    size = {inside: sum(len(t) for paragraphs in held[inside].values() for texts in paragraphs.values() for t in texts) for inside in held}
+    chosen = held[True] if size[True] > size[False] else held[True] | held[False]
+    holders = [[" ".join(texts) for texts in paragraphs.values()] for paragraphs in chosen.values()]
     most = max(holders, key=lambda texts: sum(map(len, texts)), default=[""])
     return xxhash.xxh64_intdigest(max(most, key=len).encode("utf-8", "replace")) >> 1
 
 
 def main_text(root: Element, template: frozenset[int] | set[int] = frozenset()) -> str:
     """The text that is left when template subtrees and parts outside the article are deleted."""
-    blocks: dict[bool, list[str]] = {True: [], False: []}
+    blocks: list[tuple[bool, str]] = []
+    # Characters of prose, which link texts aren't, by whether they are in the marked article.
+    prose = {True: 0, False: 0}
     current: list[str] = []
 
     def finish(inside: bool) -> None:
         text = " ".join(unescape("".join(current)).split())
         current.clear()
         if text:
-            blocks[inside].append(text)
+            blocks.append((inside, text))
+            prose[inside] += len(text)
 
     stack: list[tuple[Element | str | None, bool]] = [(root, False)]
     while stack:
@@ -263,12 +269,16 @@ def main_text(root: Element, template: frozenset[int] | set[int] = frozenset())
             current.append(" ")
         elif not (part.outside or part.hash in template and part.tag not in MAIN and not (inside and part.tag in PROSE)):
             within = inside or part.tag in MAIN
+            if part.tag == "a":
+                prose[within] -= sum(len(" ".join(p.split())) for p in part.parts if isinstance(p, str))
             if part.tag in BLOCK:
                 finish(inside)
                 stack.append((None, within))
             stack.extend((p, within) for p in reversed(part.parts))
     finish(False)
-    return "\n\n".join(blocks[True] or blocks[False])
+    marked = [text for inside, text in blocks if inside]
+    alone = marked and (prose[True] > prose[False] or prose[False] <= 0)
+    return "\n\n".join(marked if alone else [text for _, text in blocks])
 
 
 def host_of(url: Column | str) -> Column:

@@ -149,6 +149,14 @@ def test_site_template_is_removed_but_repeated_articles_stay(spark):
     assert joined == text and html.extract_main_text(pages.limit(0), "url", "html").count() == 0
 
 
+def test_marked_teasers_do_not_replace_the_story():
+    teasers = "<article><h2>Next</h2></article><article><h2>More</h2></article>"
+    story = "A story that is told at some length in a plain element."
+    assert html.main_text(html.parse(f"<div>{story}</div>{teasers}<div>The end.</div>")) == f"{story}\n\nNext\n\nMore\n\nThe end."
+    links = "<div>" + "<a href='/'>Another page</a> " * 9 + "</div>"
+    assert html.main_text(html.parse(f"{links}<article>{story}</article><div>The end.</div>")) == story
+
+
 def test_copies_of_an_article_with_changing_parts_are_one_article():
     page = lambda i, story: html.parse(
         f"""<div>Example Site</div><article><p>Day {i}</p><div class="ad">{"Buy this. " * i}</div><div class="body">{story}</div>
