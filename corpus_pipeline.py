@@ -6,6 +6,9 @@ encoded as token ids.
 
 Each stage takes (spark, docs, tables_dir) and returns a DataFrame. ``run`` writes each
 result to the shared work folder and gives it to the next stage.
+
+A document without a ``doc_id`` gets a negative one, made from its content. Of rows with the
+same ``doc_id`` the one with the longest text stays.
 """
 
 from __future__ import annotations
@@ -17,8 +20,21 @@ from nimbus.llm import bpe, exact, jobs, mixing, quality, simhash
 from nimbus.session import new_work_dir
 
 
+def with_own_ids(docs: DataFrame) -> DataFrame:
+    """One row per ``doc_id``, and none without one, so that later joins on it neither lose nor multiply rows."""
+    content = F.xxhash64("text", "lang", "source")
+    docs = docs.withColumn("doc_id", F.coalesce("doc_id", -1 - F.shiftrightunsigned(content, 1)))
+    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.isEmpty():
+        return docs
+    longest = F.max_by(F.struct(*docs.columns), F.struct(F.coalesce(F.char_length("text"), F.lit(-1)), content))
+    single = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(longest.alias("row")).select("row.*")
+    return docs.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(single)
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality network, trained on the labelled ones, rejects."""
+    docs = with_own_ids(docs)
     labels = jobs.load(spark, tables_dir, "labels")
     network = quality.fit(docs, labels, "text", "quality", "doc_id")
     return docs.where(quality.quality_score(network, "text") >= jobs.LEAST_QUALITY)
@@ -26,11 +42,13 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
+    docs = with_own_ids(docs)
     return exact.keep_first_copies(docs, "text", "doc_id").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the first document of each group whose SimHashes are linked by at most 3 differing bits."""
+    docs = with_own_ids(docs)
     groups = simhash.near_duplicate_groups(docs, "text", "doc_id", shingle=3, radius=3)
     first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
     return docs.join(first, "doc_id", "left_semi").select(docs.columns)
@@ -38,6 +56,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Put the documents in the order of the mix: read file by file, they come at the target weights."""
+    docs = with_own_ids(docs)
     mix = mixing.mix_sources(docs, "source", "doc_id").select("doc_id", F.col("position").alias("_position"))
     return docs.join(mix, "doc_id").repartitionByRange("_position").sortWithinPartitions("_position").select(docs.columns)
 
