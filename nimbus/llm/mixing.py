@@ -6,8 +6,10 @@ released at slot floor(j / w) and due by slot ceil((j + 1) / w). Each slot takes
 released blocks, the one due first. With weights that add up to 1 every block meets its
 deadline, so at any point each source is less than one block away from its share.
 
-Weights are rounded to multiples of 1 / ``cycle``. The schedule then repeats every ``cycle``
-slots, and one cycle is computed, however large the table is.
+Weights are rounded to whole slots of a cycle, by largest remainder, and every source gets at
+least one slot. The schedule then repeats, and one cycle is computed, however large the table
+is. A cycle has at least ``SOURCE_SLOTS`` slots per source, so that sources with hardly any
+weight take at most a hundredth of it from the others.
 
 No row is dropped or repeated. Once the first source has run out, its slots stay empty and
 the other sources go on at their weights relative to each other; ``on_target`` marks the
@@ -27,20 +29,21 @@ from pyspark.sql import functions as F
 
 BLOCK_ROWS = 64
 CYCLE = 1000
+SOURCE_SLOTS = 100
 #: Rows that are numbered together, on average.
 RANGE_ROWS = 5_000
 
 #: One cycle of slots. State: the slot's number, how many blocks each source has had, and the chosen sources.
 SCHEDULE = """
 aggregate(
-  sequence(0, {cycle} - 1),
-  named_struct('had', transform(quotas, q -> 0), 'chosen', cast(array() as array<int>)),
+  sequence(0L, cycle - 1),
+  named_struct('had', transform(quotas, q -> 0L), 'chosen', cast(array() as array<int>)),
   (state, slot) -> transform(
     array(array_min(filter(
       transform(quotas, (q, i) -> named_struct(
-        'due', (({cycle} * (state.had[i] + 1)) + q - 1) div q,
+        'due', ((cycle * (state.had[i] + 1)) + q - 1) div q,
         'source', i,
-        'released', ({cycle} * state.had[i]) div q <= slot and state.had[i] < q)),
+        'released', (cycle * state.had[i]) div q <= slot and state.had[i] < q)),
       block -> block.released))),
     next -> named_struct(
       'had', transform(state.had, (n, i) -> if(i = next.source, n + 1, n)),
@@ -50,7 +53,7 @@ aggregate(
 
 
 def source_weights(df: DataFrame, source: str, weights: Mapping[str | None, float] | None, flatness: float, cycle: int) -> DataFrame:
-    """One row per source: ``source``, ``rows``, its number ``place`` and its blocks per cycle, ``quota``.
+    """One row per source: ``source``, ``rows``, its number ``place``, its blocks per cycle, ``quota``, and the ``cycle``'s slots.
 
     Without ``weights``, a source weighs its row count to the power ``flatness``: 1 keeps the
     table's own shares, 0 makes all sources equal. Every source has at least one block.
@@ -60,19 +63,20 @@ def source_weights(df: DataFrame, source: str, weights: Mapping[str | None, floa
     if weights is not None:
         given = F.coalesce(*[F.when(F.col("source").eqNullSafe(F.lit(name)), F.lit(float(w))) for name, w in weights.items()], F.lit(0.0))
         weight = F.greatest(given, F.lit(0.0))
-    # There are few sources, at most one per slot of the cycle, so these windows are small.
+    # There are few sources, so these windows are small.
     everything = Window.partitionBy(F.lit(0))
     share = F.col("weight") / F.greatest(F.sum("weight").over(everything), F.lit(1e-300))
-    spare = F.lit(cycle) - F.count("*").over(everything)
+    slots = F.greatest(F.lit(cycle), SOURCE_SLOTS * F.count("*").over(everything))
     by_rest = everything.orderBy(F.col("exact") - F.floor("exact"), "source")
     return (
         sizes.withColumn("weight", weight)
-        .withColumn("exact", share * spare)
-        .withColumn("left_over", spare - F.sum(F.floor("exact")).over(everything))
+        .withColumn("exact", share * slots)
+        .withColumn("left_over", slots - F.sum(F.floor("exact")).over(everything))
         .withColumn("rank", F.count("*").over(everything) - F.row_number().over(by_rest))
-        .withColumn("quota", (1 + F.floor("exact") + (F.col("rank") < F.col("left_over")).cast("int")).cast("int"))
+        .withColumn("quota", F.greatest(F.lit(1), F.floor("exact") + (F.col("rank") < F.col("left_over")).cast("int")).cast("bigint"))
+        .withColumn("cycle", F.sum("quota").over(everything))
         .withColumn("place", (F.row_number().over(everything.orderBy("source")) - 1).cast("int"))
-        .select("source", "rows", "place", "quota")
+        .select("source", "rows", "place", "quota", "cycle")
     )
 
 
@@ -88,27 +92,27 @@ def mix_sources(
 ) -> DataFrame:
     """One row per row of ``df``: ``key``, ``source``, its ``position`` in the mix, its source's ``target_weight``, and ``on_target``.
 
-    Positions are distinct, but skip the slots of sources that have run out. ``df`` may have
-    at most ``cycle`` sources.
+    Positions are distinct, but skip the slots of sources that have run out. ``cycle`` is the
+    least number of slots after which the schedule repeats.
     """
     sources = source_weights(df, source, weights, flatness, cycle)
     order = F.sort_array(F.collect_list(F.struct("place", "quota")))
     slots = (
-        sources.agg(order.alias("all"), F.assert_true(F.count("*") <= cycle, F.lit("more sources than slots in a cycle")))
+        sources.agg(order.alias("all"), F.max("cycle").alias("cycle"))
         .where(F.size("all") > 0)
-        .select(F.col("all.quota").alias("quotas"))
-        .select(F.posexplode(F.expr(SCHEDULE.format(cycle=cycle))).alias("slot", "place"))
+        .select(F.col("all.quota").alias("quotas"), "cycle")
+        .select(F.posexplode(F.expr(SCHEDULE)).alias("slot", "place"))
         .groupBy("place")
         .agg(F.sort_array(F.collect_list("slot")).alias("slots"))
     )
     # The slot that a source would need next when it has run out; the earliest ends the target mix.
     blocks = F.ceil(F.col("rows") / block_rows)
     short = F.when(F.col("rows") % block_rows == 0, blocks).otherwise(blocks - 1)
-    place_of = lambda block: F.floor(block / F.col("quota")) * cycle + F.element_at("slots", (block % F.col("quota") + 1).cast("int"))
+    place_of = lambda block: F.floor(block / F.col("quota")) * F.col("cycle") + F.element_at("slots", (block % F.col("quota") + 1).cast("int"))
     plan = (
         sources.join(slots, "place")
         .withColumn("until", F.min(place_of(short)).over(Window.partitionBy(F.lit(0))))
-        .select(F.col("source").alias("_source"), "quota", "slots", "until")
+        .select(F.col("source").alias("_source"), "quota", "cycle", "slots", "until")
     )
     ranges = max(1, df.count() // range_rows)
     bits = min(32, ranges.bit_length())
@@ -128,13 +132,13 @@ def mix_sources(
         .select(key, "source", (F.col("_number") + F.col("_before")).alias("_number"))
     )
     return (
-        numbered.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("_source")))  # a row per source, at most cycle
+        numbered.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("_source")))  # a row per source
         .withColumn("_slot", place_of(F.floor(F.col("_number") / block_rows)))
         .select(
             key,
             "source",
             (F.col("_slot") * block_rows + F.col("_number") % block_rows).alias("position"),
-            (F.col("quota") / cycle).alias("target_weight"),
+            (F.col("quota") / F.col("cycle")).alias("target_weight"),
             (F.col("_slot") < F.col("until")).alias("on_target"),
         )
     )

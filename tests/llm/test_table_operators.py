@@ -141,6 +141,19 @@ def test_mix_stays_within_a_block_of_the_targets(spark, sf001):
     assert mixing.mix_sources(table.limit(0), "source", "doc_id").count() == 0
 
 
+@pytest.mark.parametrize("n", [20, 150])
+def test_many_sources_keep_the_given_weights(spark, n):
+    table = spark.range(n * 20).selectExpr("id", f"concat('s', id % {n}) as source")
+    weights = {"s0": 0.5} | {f"s{i}": 0.5 / (n - 1) for i in range(1, n)}
+    rows = mixing.mix_sources(table, "source", "id", weights, block_rows=1).collect()
+    assert len({r["position"] for r in rows}) == n * 20
+    given = {r["source"]: r["target_weight"] for r in rows}
+    assert len(given) == n and all(abs(given[s] - w) <= 0.001 for s, w in weights.items())
+    few = mixing.source_weights(spark.range(1200).selectExpr("id as source"), "source", {0: 0.5, 1: 0.5}, 1, 1000).collect()
+    assert len(few) == 1200 and min(r["quota"] for r in few) == 1
+    assert max(r["quota"] / r["cycle"] for r in few) == pytest.approx(0.5, abs=0.006)
+
+
 def test_jobs_keep_every_row(spark, sf0001):
     n = spark.read.parquet(f"{sf0001}/documents.parquet").count()
     for job in (jobs.drop_repeated_lines, jobs.encode_documents, jobs.group_near_duplicates, jobs.group_exact_duplicates, jobs.mix_documents):
