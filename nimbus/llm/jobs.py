@@ -1,7 +1,7 @@
 """The operators applied to whole tables: ``job(spark, tables_dir, **params) -> DataFrame``.
 
-The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality) and
-``pages`` (page_id, url, html). Results have one row per document or page, with digests in
+The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality),
+``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding). Results have one row per document or page, with digests in
 place of long texts, so that two runs can be compared cheaply.
 """
 
@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nimbus.llm import bpe, exact, html, language, lines, mixing, quality, simhash, warc
+from nimbus.llm import bpe, centroids, divergence, exact, html, language, lines, mixing, quality, simhash, starter_urls, urls, warc
 from nimbus.session import load_table, new_work_dir
 
 #: Documents that score lower are taken to be of low quality.
@@ -117,3 +117,27 @@ def group_near_duplicates(spark: SparkSession, tables_dir: str, shingle: int = 3
 def group_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's group of equal texts, and which of them stays."""
     return exact.duplicate_groups(load(spark, tables_dir, "documents"), "text", "doc_id")
+
+
+def audit_sources(spark: SparkSession, tables_dir: str, least_documents: int = 10, top: int = 10) -> DataFrame:
+    """How much the sources of each language differ in their words, and which words set a source apart."""
+    return divergence.source_divergence(load(spark, tables_dir, "documents"), "text", "lang", "source", least_documents, top)
+
+
+def cluster_embeddings(spark: SparkSession, tables_dir: str, size: int = 64, k: int = 8, rounds: int = 10) -> DataFrame:
+    """The k-means cluster of every vector, and how far it is from the centroid."""
+    return centroids.cluster_vectors(load(spark, tables_dir, "embeddings"), "embedding", "vec_id", size, k, rounds)
+
+
+def judge_pages(
+    spark: SparkSession,
+    tables_dir: str,
+    block: tuple[str, ...] = ("net/", "example.com/de/"),
+    allow: tuple[str, ...] = ("example.net/en/", "org/fr/"),
+    labelled: DataFrame | None = None,
+) -> DataFrame:
+    """Whether each page's URL is to be blocked, by rules and by a classifier that learns from labelled URLs."""
+    if labelled is None:
+        labelled = spark.createDataFrame(starter_urls.labelled_urls(), "url string, label int")
+    pages = load(spark, tables_dir, "pages").select("page_id", "url")
+    return urls.judge_urls(pages, "url", urls.fit(labelled), block, allow).select("page_id", "host", "path", "rule", "verdict", "score")
