@@ -9,7 +9,7 @@ broker through Spark's Kafka connector, whose ``timestampType`` column is rename
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BinaryType,
@@ -21,6 +21,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from nimbus.sources.snapshots import versions, write_entry
+
 TOPIC_SCHEMA = StructType(
     [
         StructField("key", BinaryType()),
@@ -38,6 +40,8 @@ RECORD_KEY = ["topic", "partition", "offset"]
 # Offsets within a partition of a topic folder are this task's sequence number plus a
 # base; the low bits of monotonically_increasing_id hold the in-task sequence.
 _SEQUENCE_BITS = (1 << 33) - 1
+#: Subfolder of a topic folder with an entry per publish; readers skip names that begin with an underscore.
+PUBLISHED = "_published"
 
 
 def _kafka_records(df: DataFrame) -> DataFrame:
@@ -131,8 +135,8 @@ def publish(
     """Append unkeyed messages (column ``value``, text or binary) to a topic.
 
     Kafka assigns partitions and offsets itself. In a topic folder each writing task is
-    one partition and offsets continue after the largest one already stored there, so
-    publishing twice stores every message twice.
+    one partition and offsets go on after those of the last publish, which are kept beside
+    the records. So publishing twice stores every message twice.
     """
     value = F.col("value").cast("binary")
     if format == "kafka":
@@ -140,10 +144,11 @@ def publish(
         opts.setdefault("topic", topic)
         values.select(value.alias("value")).write.format("kafka").options(**opts).save()
         return
-    base = 0
-    if _topic_exists(spark, location):
-        top = read_topic(spark, location).agg(F.max("offset").alias("m")).first()["m"]
-        base = 0 if top is None else top + 1
+    number = next(versions(spark, f"{location}/{PUBLISHED}"), -1)
+    base = _next_offset(spark, location, number)
+    # The entry says where offsets go on only once the messages are written, so that an interrupted publish is noticed.
+    entry = f"{location}/{PUBLISHED}/v={number + 1}"
+    write_entry(spark, [{"next_offset": None}], entry)
     sequence = F.monotonically_increasing_id().bitwiseAND(F.lit(_SEQUENCE_BITS))
     records = values.select(
         F.lit(None).cast("binary").alias("key"),
@@ -154,12 +159,20 @@ def publish(
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestamp_type"),
     )
-    records.write.mode("append").format(format).options(**(options or {})).save(location)
-
-
-def _topic_exists(spark: SparkSession, location: str) -> bool:
+    written = Observation()
+    records.observe(written, F.max("offset").alias("last")).write.mode("append").format(format).options(**(options or {})).save(location)
+    last = written.get["last"]
+    write_entry(spark, [{"next_offset": base if last is None else last + 1}], entry)
+
+
+def _next_offset(spark: SparkSession, location: str, number: int) -> int:
+    """Where the last publish (the ``number``-th) ended. If it was interrupted, or the topic comes from elsewhere, its records tell."""
+    if number >= 0:
+        known = spark.read.schema("next_offset bigint").json(f"{location}/{PUBLISHED}/v={number}").agg(F.max("next_offset")).first()[0]
+        if known is not None:
+            return known
     try:
-        read_topic(spark, location).limit(1).collect()
+        last = read_topic(spark, location).agg(F.max("offset")).first()[0]
     except AnalysisException:
-        return False
-    return True
+        return 0
+    return 0 if last is None else last + 1

@@ -7,15 +7,13 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from nimbus.functions.timecols import utc_date
 from nimbus.session import new_work_dir
-from nimbus.sources.snapshots import BatchFolders
 from nimbus.sources.topics import read_topic_stream
 
 TOPIC_TABLE = "weather_messages"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
 @dataclass(frozen=True)
@@ -66,35 +64,26 @@ def topic_stream(
     return read_topic_stream(spark, source.location, source.format, source.options, max_files_per_trigger)
 
 
-def each_row_once(
-    spark: SparkSession, paths: StreamPaths, keys: list[str], arrived: str, handle: Callable[[DataFrame, int], None]
-) -> Callable[[DataFrame, int], None]:
-    """A micro-batch function that passes each distinct ``keys`` on to ``handle`` once, however late it is.
+def each_row_once(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """The stream with each distinct ``keys`` once, in whatever order and however late copies come.
 
-    Copies of a row share their arrival time (column ``arrived``). So the keys already
-    passed on are kept by arrival date, and a batch looks only at the dates that it holds.
-    Nothing depends on the order in which rows are read. A replayed batch passes on the
-    same rows again.
+    The state store keeps one entry per key for good, so no earlier output is read. It goes
+    back with the checkpoint, so that a replayed batch brings the same rows again.
     """
-    schema = None
-    day = utc_date(F.col(arrived)).alias("arrival_date")
+    return stream.dropDuplicates(keys)
 
-    def once(batch: DataFrame, batch_id: int) -> None:
-        nonlocal schema
-        schema = schema or batch.select(*keys, day).schema
-        seen = BatchFolders(spark, paths.table("_seen"), schema, partition_cols=("arrival_date",))
+
+def held(handle: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """A micro-batch function that reads its batch once, however often ``handle`` uses it."""
+
+    def run_held(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        dates = [r[0] for r in batch.select(day).distinct().collect()]  # a few dates per batch
-        earlier = seen.read(upto=batch_id - 1).where(F.col("arrival_date").isin(dates)).select(*keys)
-        new = batch.dropDuplicates(keys).join(earlier, keys, "left_anti").select(*batch.columns).persist()
         try:
-            handle(new, batch_id)
-            seen.write(new.select(*keys, day), batch_id)
+            handle(batch, batch_id)
         finally:
-            new.unpersist()
             batch.unpersist()
 
-    return once
+    return run_held
 
 
 def run(writer: DataStreamWriter, paths: StreamPaths, trigger_seconds: float | None) -> StreamingQuery:
@@ -105,9 +94,25 @@ def run(writer: DataStreamWriter, paths: StreamPaths, trigger_seconds: float | N
     """
     writer = writer.option("checkpointLocation", paths.checkpoint).queryName(paths.query_name)
     if trigger_seconds is None:
-        query = writer.trigger(availableNow=True).start()
+        query = _start(writer.trigger(availableNow=True))
         query.awaitTermination()
         if query.exception() is not None:
             raise RuntimeError(f"streaming query failed: {query.exception()}")
         return query
-    return writer.trigger(processingTime=f"{trigger_seconds} seconds").start()
+    return _start(writer.trigger(processingTime=f"{trigger_seconds} seconds"))
+
+
+def _start(writer: DataStreamWriter) -> StreamingQuery:
+    """Start the query with its state on disk, unless the session names a state store of its own.
+
+    The default store holds all keys in the executors' memory, which runs out in a long run.
+    """
+    conf = SparkSession.active().conf
+    chosen = conf.get(STATE_STORE)
+    if not chosen.endswith(".HDFSBackedStateStoreProvider"):
+        return writer.start()
+    conf.set(STATE_STORE, chosen.rpartition(".")[0] + ".RocksDBStateStoreProvider")
+    try:
+        return writer.start()
+    finally:
+        conf.set(STATE_STORE, chosen)

@@ -1,8 +1,8 @@
 """Landing streams: raw topic records, clean readings, deduplicated payloads and touches.
 
 Each micro-batch is written as one committed folder (``BatchFolders``), so a restart
-neither loses nor repeats rows. Repeated records are dropped by looking their keys up
-among those landed for the same arrival dates, in whatever order records are read.
+neither loses nor repeats rows. Repeated records are dropped by the keys in the stream's
+state, in whatever order records are read.
 """
 
 from __future__ import annotations
@@ -63,7 +63,7 @@ def raw_topic_landing(
         raw.write(landed, batch_id)
 
     records = topic_stream(spark, tables_dir, source, max_files_per_trigger)
-    run(records.writeStream.foreachBatch(each_row_once(spark, paths, RECORD_KEY, "timestamp", land)), paths, trigger_seconds)
+    run(each_row_once(records, RECORD_KEY).writeStream.foreachBatch(land), paths, trigger_seconds)
     return raw.read().select(*RAW_SCHEMA.names)
 
 
@@ -123,7 +123,7 @@ def stream_clean_readings(
         checked.write(rows, batch_id)
 
     records = topic_stream(spark, tables_dir, source, max_files_per_trigger)
-    run(records.writeStream.foreachBatch(each_row_once(spark, paths, RECORD_KEY, "timestamp", check)), paths, trigger_seconds)
+    run(each_row_once(records, RECORD_KEY).writeStream.foreachBatch(check), paths, trigger_seconds)
     return clean_table(spark, paths.root)
 
 
@@ -195,8 +195,7 @@ def touch_stream_ingest(
     schema = load_table(spark, tables_dir, "crm_touches").schema if source is None else None
     touches = read_touch_stream(spark, src, schema, max_files_per_trigger)
     table = BatchFolders(spark, paths.table("touches"), touches.schema)
-    once = each_row_once(spark, paths, ["touch_id"], "received_at", table.write)
-    run(touches.writeStream.foreachBatch(once), paths, trigger_seconds)
+    run(each_row_once(touches, ["touch_id"]).writeStream.foreachBatch(table.write), paths, trigger_seconds)
     return table.read().select(*touches.columns)
 
 

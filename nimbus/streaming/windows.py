@@ -23,7 +23,7 @@ from nimbus.operators.readings import parse_messages
 from nimbus.session import load_table
 from nimbus.sources.snapshots import BatchFolders, KeyedSnapshot, day_of
 from nimbus.sources.topics import RECORD_KEY, TOPIC_SCHEMA
-from nimbus.streaming.common import Topic, each_row_once, run, stream_paths, topic_stream
+from nimbus.streaming.common import Topic, each_row_once, held, run, stream_paths, topic_stream
 
 DEFAULT_LATE_SECONDS = 600.0
 
@@ -53,10 +53,9 @@ LATE_SCHEMA = StructType(
 
 def _run_on_readings(spark, paths, tables_dir, source, trigger_seconds, max_files_per_trigger, handle) -> None:
     """Parse each distinct record once and pass the readings of every micro-batch to ``handle``."""
-    parsed = lambda records, batch_id: handle(parse_messages(records, extra=("timestamp",)), batch_id)
-    once = each_row_once(spark, paths, RECORD_KEY, "timestamp", parsed)
     records = topic_stream(spark, tables_dir, source, max_files_per_trigger)
-    run(records.writeStream.foreachBatch(once), paths, trigger_seconds)
+    readings = parse_messages(each_row_once(records, RECORD_KEY), extra=("timestamp",))
+    run(readings.writeStream.foreachBatch(held(handle)), paths, trigger_seconds)
 
 
 def is_late(late_seconds: float) -> Column:
@@ -238,7 +237,11 @@ def stream_tumbling_window_averages(
             if high is None:
                 return
             closes_us = F.unix_micros("window_end") + F.lit(late_us)
-            windows = finished(table.read(before=batch_id + 1)).where(closes_us <= F.lit(high))
+            # Only windows of this batch, and those whose end plus lateness lies between the old and the new time, can be due.
+            day_us, reach_us = int(part_seconds) * 1_000_000, late_us + int(round(window_seconds * 1_000_000))
+            due = None if before is None else {str(day) for day in range((before - reach_us) // day_us, (high - late_us) // day_us + 1)}
+            touched = {str(r[0]) for r in partial.select(day_of("window_start", part_seconds)()).distinct().collect()}
+            windows = finished(table.read(before=batch_id + 1, parts=None if due is None else sorted(due | touched))).where(closes_us <= F.lit(high))
             just_closed = windows.where(closes_us > F.lit(before)) if before is not None else windows
             changed = windows.join(partial.select(*keys), keys, "left_semi").select(*windows.columns)
             closed.write(just_closed.union(changed).distinct(), batch_id)

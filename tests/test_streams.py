@@ -180,7 +180,7 @@ def test_replayed_batch_leaves_history_unchanged(spark, scratch):
     averages.stream_device_averages(spark, "", source=f"{src}/*", work_dir=work, max_files_per_trigger=1)
     after = sorted(tuple(r) for r in averages.read_history(spark, history).collect())
     assert after == before
-    attempts = spark.read.parquet(f"{history}/_log").where(f"batch_id = {last}").count()
+    attempts = spark.read.json(f"{history}/_log").where(f"batch_id = {last}").count()
     assert attempts == 2, "the replay wrote a second attempt, which readers ignore"
 
 
