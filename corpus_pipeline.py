@@ -5,7 +5,8 @@ from its sources to target weights, in the order in which it is to be trained on
 encoded as token ids.
 
 Each stage takes (spark, docs, tables_dir) and returns a DataFrame. ``run`` writes each
-result to the shared work folder and gives it to the next stage.
+result to the shared work folder and gives it to the next stage. The mix is the order of its files
+and rows, and the encoded documents carry it as ``position``.
 
 A document without a ``doc_id`` gets a negative one, made from its content. Of rows with the
 same ``doc_id`` the one with the longest text stays.
@@ -13,6 +14,7 @@ same ``doc_id`` the one with the longest text stays.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,13 +63,29 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     return docs.join(mix, "doc_id").repartitionByRange("_position").sortWithinPartitions("_position").select(docs.columns)
 
 
+def with_position(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``position``, by which they sort in the order in which they were written.
+
+    Spark reads files in another order, so the number of the file and of the row in it are taken.
+    Documents that don't come from files keep the order that they have.
+    """
+    try:
+        row = docs.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    except AnalysisException:
+        return docs.withColumn("position", F.monotonically_increasing_id())
+    # A task numbers its files as part-<task>-...-c<file>; the names of single files have no number.
+    number = lambda pattern: F.coalesce(F.regexp_extract("_file", pattern, 1).try_cast("bigint"), F.lit(0))
+    file = number(r"^part-(\d+)") * 1000 + number(r"-c(\d+)\.")
+    return row.withColumn("position", F.shiftleft(file, 33) + F.col("_row")).drop("_file", "_row")
+
+
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of each document; ``exact`` says that decoding them gives the text again."""
+    """Token ids of each document; ``exact`` says that decoding them gives the text again. ``position`` sorts them as mixed."""
     coder = bpe.ByteBPE(bpe.read_ranks(spark, jobs.default_vocabulary()))
-    coded = docs.withColumn("_coded", coder.round_trip_column("text"))
+    coded = with_position(docs).withColumn("_coded", coder.round_trip_column("text"))
     whole = F.col("_coded.decoded") == F.coalesce("text", F.lit("")).cast("binary")
     ids = F.col("_coded.ids")
-    return coded.select("doc_id", "source", "lang", F.size(ids).alias("n_tokens"), whole.alias("exact"), ids.alias("token_ids"))
+    return coded.select("position", "doc_id", "source", "lang", F.size(ids).alias("n_tokens"), whole.alias("exact"), ids.alias("token_ids"))
 
 
 STAGES = [
