@@ -199,24 +199,28 @@ def credit(
     )
 
 
-def nearest_purchase(probes: DataFrame, lines: DataFrame, width_micros: int) -> DataFrame:
-    """The user's first purchase of the product at or after each probe's time.
+def next_event(probes: DataFrame, events: DataFrame, keys: list[str], width_micros: int) -> DataFrame:
+    """The first event with the same ``keys`` at or after each probe's time.
 
-    ``probes`` has ``user_id``, ``product_id``, the time ``from`` in microseconds and any other
-    columns; all are returned, with the purchase's time as ``bought``. Probes without a purchase
-    are left out. Every purchase up to ``width_micros`` later is found; later ones may be.
+    ``events`` has ``keys``, ``id`` and the time ``t`` in microseconds; ``probes`` has ``keys``, the time
+    ``from`` and any other columns. All of these are returned, with the event's time as ``at``. Probes
+    without an event are left out. Every event up to ``width_micros`` later is found; later ones may be.
     """
     bucket = max(width_micros, 1_000_000)
-    bought = lines.select("user_id", "product_id", F.col("purchase_id").alias("touch_id"), _micros(F.col("purchased_at")).alias("_t"))
     timed = probes.select(
-        "user_id",
-        "product_id",
+        *keys,
         F.col("from").alias("_t"),
         F.floor(F.col("from") / F.lit(bucket)).alias("_bucket"),
         F.struct(*probes.columns).alias("_p"),
     )
-    found = _bucketed_asof(bought, timed, ["user_id", "product_id"], bucket, earliest=True, touch_fields=["_t"])
-    return found.where(F.col("_best").isNotNull()).select("_p.*", F.col("_best._t").alias("bought"))
+    found = _bucketed_asof(events.select(*keys, F.col("id").alias("touch_id"), F.col("t").alias("_t")), timed, keys, bucket, earliest=True, touch_fields=["_t"])
+    return found.where(F.col("_best").isNotNull()).select("_p.*", F.col("_best._t").alias("at"))
+
+
+def nearest_purchase(probes: DataFrame, lines: DataFrame, width_micros: int) -> DataFrame:
+    """The user's first purchase of the product at or after each probe's time, as ``bought`` (see ``next_event``)."""
+    events = lines.select("user_id", "product_id", F.col("purchase_id").alias("id"), _micros(F.col("purchased_at")).alias("t"))
+    return next_event(probes, events, ["user_id", "product_id"], width_micros).withColumnRenamed("at", "bought")
 
 
 def latest_touch_before(touches: DataFrame, purchases: DataFrame, messages: DataFrame, horizon_days: float) -> DataFrame:

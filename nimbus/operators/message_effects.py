@@ -5,7 +5,7 @@ A message reaches a user at the time of its first touch of that user, whatever i
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nimbus.operators.attribution import (
@@ -13,7 +13,9 @@ from nimbus.operators.attribution import (
     current_purchases,
     latest_touch_before,
     nearest_purchase,
+    next_event,
     promoted_products,
+    touches_once,
     window_micros,
 )
 from nimbus.operators.quantiles import exact_quantiles
@@ -120,3 +122,61 @@ def suggested_products(
         .join(mapped, ["message_id", "product_id"], "left")
         .select("message_id", "product_id", "active", "buyers", "lift", F.coalesce("mapped", F.lit(False)).alias("mapped"))
     )
+
+
+def _events_before(probes: DataFrame, events: DataFrame, chunk_micros: int = HOUR_MICROS) -> DataFrame:
+    """``probes`` (``user_id``, time ``t`` and other columns) with ``before``: the user's events before that time.
+
+    Events are put in order within chunks of time, and whole chunks are counted once, so a user
+    with much of the data is spread over many tasks.
+    """
+    probe = F.struct(*probes.columns)
+    rows = (
+        probes.select("user_id", "t", F.lit(0).alias("event"), probe.alias("probe"))
+        .unionByName(events.select("user_id", "t", F.lit(1).alias("event")), allowMissingColumns=True)
+        .withColumn("chunk", F.floor(F.col("t") / chunk_micros))
+    )
+    earlier_chunks = Window.partitionBy("user_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = rows.groupBy("user_id", "chunk").agg(F.sum("event").alias("n")).withColumn("in_earlier", F.coalesce(F.sum("n").over(earlier_chunks), F.lit(0)))
+    in_chunk = Window.partitionBy("user_id", "chunk").orderBy("t").rangeBetween(Window.unboundedPreceding, -1)
+    counted = rows.withColumn("in_own", F.coalesce(F.sum("event").over(in_chunk), F.lit(0))).where("event = 0")
+    return counted.join(chunks, ["user_id", "chunk"]).select("probe.*", (F.col("in_earlier") + F.col("in_own")).alias("before"))
+
+
+def message_fatigue(touches: DataFrame, purchases: DataFrame, messages: DataFrame, window_days: float = DEFAULT_WINDOW_DAYS) -> DataFrame:
+    """Sends by the number that the user got in the window before, and how many were opened, clicked and followed by a purchase.
+
+    Only sends with a whole window of data on both sides count. Each is looked up once per kind of
+    answer and promoted product, for the next one after it.
+    """
+    width = window_micros(window_days)
+    events = touches_once(touches).select("touch_id", "user_id", "message_id", "kind", F.unix_micros("touched_at").alias("t"))
+    sends = events.where("kind = 'sent'")
+    lines = current_purchases(purchases).where(F.col("user_id").isNotNull())
+    # Two numbers come back to the driver.
+    first, last = sends.agg(F.min("t")).first()[0], lines.agg(F.max(F.unix_micros("purchased_at"))).first()[0]
+    covered = (F.col("t") - width >= F.lit(first).cast("bigint")) & (F.col("t") + width <= F.lit(last).cast("bigint"))
+    reported = sends.where(covered).select("touch_id", "user_id", "message_id", "t")
+
+    edges = F.array(F.struct(F.lit(1).alias("sign"), F.col("t")), F.struct(F.lit(-1).alias("sign"), (F.col("t") - width).alias("t")))
+    probes = reported.select("touch_id", "user_id", F.inline(edges))
+    recent = _events_before(probes, sends).select("touch_id", F.lit("recent").alias("what"), (F.col("sign") * F.col("before")).alias("n"))
+
+    after = F.col("t").alias("from")
+    kinds = F.explode(F.array(F.lit("opened"), F.lit("clicked")))
+    asked = reported.select("touch_id", "user_id", "message_id", after, kinds.alias("what"))
+    answers = events.where("kind in ('opened', 'clicked')").select("user_id", "message_id", F.col("kind").alias("what"), F.col("touch_id").alias("id"), "t")
+    answered = next_event(asked, answers, ["user_id", "message_id", "what"], width)
+    offered = reported.select("touch_id", "user_id", "message_id", after).join(promoted_products(messages), "message_id")
+    bought = nearest_purchase(offered, lines, width).withColumn("what", F.lit("bought")).withColumnRenamed("bought", "at")
+    followed = [found.where(F.col("at") <= F.col("from") + width).select("touch_id", "what", F.lit(1).alias("n")) for found in (answered, bought)]
+
+    total = lambda what: F.when(F.col("what") == what, F.col("n"))
+    columns = ("opened", "clicked", "bought")
+    per_send = (
+        recent.unionByName(followed[0])
+        .unionByName(followed[1])
+        .groupBy("touch_id")
+        .agg(F.sum(total("recent")).alias("recent_sends"), *[F.coalesce(F.max(total(c)), F.lit(0)).alias(c) for c in columns])
+    )
+    return per_send.groupBy("recent_sends").agg(F.count("*").alias("sends"), *[F.sum(c).cast("bigint").alias(c) for c in columns])

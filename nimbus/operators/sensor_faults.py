@@ -1,4 +1,4 @@
-"""Sensor faults that show in the order of a device's readings: stuck values and sudden gaps.
+"""Sensor faults that show in the order of a device's readings: stuck values, sudden gaps and changed levels.
 
 A device's readings are put in order within chunks of event time, so that a device with a
 large share of all records is spread over many tasks. What crosses the border between two
@@ -106,3 +106,67 @@ def gap_alerts(records: DataFrame, times: float = 10, chunk_seconds: int = CHUNK
             (F.col("usual") / 1e6).alias("usual_seconds"),
         )
     )
+
+
+def level_shifts(records: DataFrame, least: int = 10, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+    """The moment at which each measure of a device changed its level most.
+
+    That is where splitting the values in time takes most off their squared deviations from the
+    mean (``explained``, a share), with at least ``least`` values on both sides; of nearly equal
+    splits the earliest. Readings with equal time and value count once.
+    """
+    readings = parse_messages(records).where(F.col("device").isNotNull() & F.col("event_time").isNotNull())
+    each = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in payload.MEASURES])
+    series = ["device", "measure"]
+    values = readings.select("device", F.unix_micros("event_time").alias("t"), F.inline(each)).where(F.col("value").isNotNull()).distinct()
+    # Values are counted from the mean, which keeps sums small and exact enough.
+    means = (
+        values.groupBy(*series)
+        .agg(F.avg("value").alias("mean"), F.count("*").alias("n"), F.min("value").alias("low"), F.max("value").alias("high"))
+        .where((F.col("n") >= 2 * least) & (F.col("low") < F.col("high")))
+        .select(*series, "mean")
+    )
+    off = F.col("value") - F.col("mean")
+    moments = (
+        values.join(means, series)
+        .groupBy(*series, _chunk("t", chunk_seconds).alias("chunk"), "t")
+        .agg(F.count("*").alias("n"), F.sum(off).alias("off"), F.sum(off * off).alias("squares"))
+    )
+    # Sums before a moment: those of whole earlier chunks, and those before it in its own.
+    earlier = Window.partitionBy(*series).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*series)
+    chunks = (
+        moments.groupBy(*series, "chunk")
+        .agg(F.sum("n").alias("n"), F.sum("off").alias("off"), F.sum("squares").alias("squares"))
+        .select(
+            *series,
+            "chunk",
+            F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("n_earlier"),
+            F.coalesce(F.sum("off").over(earlier), F.lit(0.0)).alias("off_earlier"),
+            F.sum("n").over(whole).alias("n_all"),
+            F.sum("squares").over(whole).alias("squares_all"),
+        )
+    )
+    in_chunk = Window.partitionBy(*series, "chunk").orderBy("t").rowsBetween(Window.unboundedPreceding, -1)
+    before = lambda c: F.col(f"{c}_earlier") + F.coalesce(F.col(f"{c}_own"), F.lit(0))
+    splits = (
+        moments.select(*series, "chunk", "t", F.sum("n").over(in_chunk).alias("n_own"), F.sum("off").over(in_chunk).alias("off_own"))
+        .join(chunks, [*series, "chunk"])
+        .select(*series, "t", before("n").alias("n"), before("off").alias("off"), "n_all", "squares_all")
+        .where((F.col("n") >= least) & (F.col("n_all") - F.col("n") >= least))
+        .withColumn("explained", F.try_divide(F.col("off") * F.col("off") * F.col("n_all"), F.col("n") * (F.col("n_all") - F.col("n")) * F.col("squares_all")))
+    )
+    best = splits.groupBy(*series).agg(F.max("explained").alias("most"))
+    first = (
+        splits.join(best, series)
+        .where(F.col("explained") >= F.col("most") - 1e-9)
+        .groupBy(*series)
+        .agg(F.min(F.struct("t", "n", "off", "n_all", "explained")).alias("s"))
+    )
+    return first.join(means, series).select(
+        *series,
+        F.timestamp_micros("s.t").alias("shifted_at"),
+        (F.col("mean") + F.col("s.off") / F.col("s.n")).alias("mean_before"),
+        (F.col("mean") - F.col("s.off") / (F.col("s.n_all") - F.col("s.n"))).alias("mean_after"),
+        F.col("s.explained").alias("explained"),
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nimbus.operators import attribution as attr
 from nimbus.operators import message_effects as effects
+from nimbus.operators import settling
 from nimbus.session import load_table
 
 
@@ -118,3 +119,15 @@ def suggest_message_products(
 ) -> DataFrame:
     """Products that a message seems to promote, to build or correct the message-to-product mapping."""
     return effects.suggested_products(*_tables(spark, tables_dir), window_days, least_buyers, least_lift)
+
+
+def message_fatigue_report(spark: SparkSession, tables_dir: str, window_days: float = 7) -> DataFrame:
+    """Whether people who got many messages lately still open, click and buy, to limit how many one person is sent."""
+    return effects.message_fatigue(*_tables(spark, tables_dir), window_days)
+
+
+def attribution_settling_report(
+    spark: SparkSession, tables_dir: str, days_waited: tuple[int, ...] = settling.DAYS_WAITED, window_days: float = 7
+) -> DataFrame:
+    """How much a day's credited revenue still changes after the day is over, to decide how long to refresh results."""
+    return settling.settling_report(*_tables(spark, tables_dir), days_waited, window_days)

@@ -124,6 +124,11 @@ def stuck_sensor_runs(spark: SparkSession, tables_dir: str, least_readings: int
     return faults.stuck_runs(topic(spark, tables_dir), least_readings)
 
 
+def device_level_shifts(spark: SparkSession, tables_dir: str, least: int = 10) -> DataFrame:
+    """When each sensor's level changed most, to spot devices that were moved, replaced or lost their calibration."""
+    return faults.level_shifts(topic(spark, tables_dir), least)
+
+
 def device_gap_alerts(spark: SparkSession, tables_dir: str, times_usual: float = 10) -> DataFrame:
     """Gaps in a device's readings that are much longer than its usual interval."""
     return faults.gap_alerts(topic(spark, tables_dir), times_usual)
