@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nimbus.operators import attribution as attr
+from nimbus.operators import erasure
 from nimbus.session import load_table, new_work_dir
 from nimbus.sources import tables as catalog
 from nimbus.sources.snapshots import KeyedSnapshot, hash_bucket
@@ -134,3 +135,18 @@ def purchase_snapshot_upsert(
     for i in range(merges):
         table.merge(export, start + i, latest)
     return table.read()
+
+
+def erase_shopper_data(spark: SparkSession, tables_dir: str, users: DataFrame | None = None, path: str | None = None) -> DataFrame:
+    """Erase shoppers from stored copies of the tables and from attribution results; sales figures stay.
+
+    ``users`` (``user_id``) are by default all whose account is gone. The copies stay in ``path``.
+    """
+    stored = erasure.TableSet(spark, path or new_work_dir(spark, "erase_shopper_data"))
+    stored.replace({name: load_table(spark, tables_dir, name) for name in ("shoppers", "crm_touches", "purchases")})
+    shoppers, touches, purchases = (stored.read(name) for name in ("shoppers", "crm_touches", "purchases"))
+    stored.replace({"attribution": attr.credit(touches, purchases, load_table(spark, tables_dir, "crm_messages"))})
+    if users is None:
+        users = erasure.users_without_account(shoppers, touches, purchases)
+    report = erasure.erase_users(stored, users, personal=("shoppers", "crm_touches", "attribution"), sales=("purchases",))
+    return report.where("table_name != 'attribution'")

@@ -30,14 +30,14 @@ BATCH_LOG_SCHEMA = "batch_id bigint, attempt string"
 _PART_IN_PATH = re.compile(r"/_part=([^/]+)/")
 
 
-def _folder(spark: SparkSession, path: str) -> tuple:
+def folder_of(spark: SparkSession, path: str) -> tuple:
     """The file system that holds ``path``, and the path as it knows it."""
     path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    files, path = _folder(spark, path)
+    files, path = folder_of(spark, path)
     return files.exists(path)
 
 
@@ -50,7 +50,7 @@ def versions(spark: SparkSession, folder: str, before: int | None = None) -> Ite
         yield before - 1
         before -= 1
     if exists(spark, folder):
-        files, path = _folder(spark, folder)
+        files, path = folder_of(spark, folder)
         found = (int(name[2:]) for name in (status.getPath().getName() for status in files.listStatus(path)) if name.startswith("v="))
         yield from sorted((v for v in found if before is None or v < before), reverse=True)
 
@@ -58,11 +58,11 @@ def versions(spark: SparkSession, folder: str, before: int | None = None) -> Ite
 def write_entry(spark: SparkSession, rows: list[dict], folder: str) -> None:
     """Add a small JSON file to ``folder``, whole or not at all, without starting a Spark job."""
     name = uuid.uuid4().hex
-    files, unfinished = _folder(spark, f"{folder}/_{name}")
+    files, unfinished = folder_of(spark, f"{folder}/_{name}")
     stream = files.create(unfinished)
     stream.write("\n".join(map(json.dumps, rows)).encode())
     stream.close()
-    files.rename(unfinished, _folder(spark, f"{folder}/{name}.json")[1])
+    files.rename(unfinished, folder_of(spark, f"{folder}/{name}.json")[1])
 
 
 class KeyedSnapshot:
