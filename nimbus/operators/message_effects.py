@@ -124,7 +124,7 @@ def suggested_products(
     )
 
 
-def _events_before(probes: DataFrame, events: DataFrame, chunk_micros: int = HOUR_MICROS) -> DataFrame:
+def events_before(probes: DataFrame, events: DataFrame, chunk_micros: int = HOUR_MICROS) -> DataFrame:
     """``probes`` (``user_id``, time ``t`` and other columns) with ``before``: the user's events before that time.
 
     Events are put in order within chunks of time, and whole chunks are counted once, so a user
@@ -160,7 +160,7 @@ def message_fatigue(touches: DataFrame, purchases: DataFrame, messages: DataFram
 
     edges = F.array(F.struct(F.lit(1).alias("sign"), F.col("t")), F.struct(F.lit(-1).alias("sign"), (F.col("t") - width).alias("t")))
     probes = reported.select("touch_id", "user_id", F.inline(edges))
-    recent = _events_before(probes, sends).select("touch_id", F.lit("recent").alias("what"), (F.col("sign") * F.col("before")).alias("n"))
+    recent = events_before(probes, sends).select("touch_id", F.lit("recent").alias("what"), (F.col("sign") * F.col("before")).alias("n"))
 
     after = F.col("t").alias("from")
     kinds = F.explode(F.array(F.lit("opened"), F.lit("clicked")))

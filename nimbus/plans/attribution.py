@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from nimbus.operators import attribution as attr
+from nimbus.operators import journeys
 from nimbus.operators import message_effects as effects
 from nimbus.operators import settling
 from nimbus.session import load_table
@@ -131,3 +132,8 @@ def attribution_settling_report(
 ) -> DataFrame:
     """How much a day's credited revenue still changes after the day is over, to decide how long to refresh results."""
     return settling.settling_report(*_tables(spark, tables_dir), days_waited, window_days)
+
+
+def channel_removal_effect(spark: SparkSession, tables_dir: str, window_days: float = 7) -> DataFrame:
+    """Purchases shared among all channels on the way to them, by how many would be lost without each."""
+    return journeys.removal_effects(*_tables(spark, tables_dir), window_days)
