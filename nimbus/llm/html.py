@@ -6,15 +6,20 @@ hash of its tags and text, and Spark counts the hashes per host. A subtree found
 least ``pages`` pages with different main content is template, and is deleted from every
 page of that host. Copies of one article count once, so they don't make it template.
 
+The entries of a menu differ from page to page, and so do page numbers and years. So subtrees
+that are mostly links are hashed by their tags alone, and all digits count as alike. Neither
+holds in the page's story: the marked article, or the element that holds the most prose.
+
 Some parts never belong to the article, recurring or not: scripts, styles, forms, and
 elements whose tag, role, class or id says that they are a menu, footer, sidebar, advert,
-notice or comment, unless they hold the article themselves. If a page marks its article
+notice or comment, unless they hold the article themselves. A ``header`` is the site's unless
+it stands in an article or section. If a page marks its article
 (``article`` or ``main``) and most of the remaining prose is in there, the text comes from
 there alone. Paragraphs, headings, lists and tables inside it are never template.
 
 A page's text is its blocks in page order, joined by an empty line. Character references
 are decoded and white space within a block becomes one space. Nulls and pages without text
-give an empty text. Broken markup is read as browsers do in the common cases: unclosed
+give an empty text. Rows without a host share the empty one. Broken markup is read as browsers do in the common cases: unclosed
 elements end with their parent, a head ends where the body's content begins, and stray end
 tags are ignored.
 """
@@ -47,6 +52,8 @@ TOKEN = re.compile(
 )
 #: An attribute with a value. Names start only where one can start, so that long attributes aren't searched repeatedly.
 ATTRIBUTE = re.compile(r"""(?<![^\s=/>"'])([^\s=/>"']++)\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'>]++))""", re.I)
+PART_OF = re.compile("__|--")
+DIGITS = re.compile(r"\d+")
 #: Classes, ids and roles that name a part with readers' comments. An ``article`` in there is a comment.
 REPLIES = set("comment comments comment-list comments-area comments-section commentlist disqus disqus_thread respond".split())
 #: Classes, ids and roles that name a part outside the article. They count as whole names only.
@@ -59,6 +66,8 @@ FURNITURE = REPLIES | set(
     site-footer site-nav site-navigation social social-icons social-links social-media social-share sponsor sponsored sponsors
     subscribe widget widget-area widgets""".split()
 )
+#: Names of a site's header or alerts. Within an article or section they are its own.
+SITE_HEADER = set("alert alerts header header-top masthead page-header page-top site-branding site-header top-bar topbar".split())
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 OUTSIDE = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "object", "head"}
 #: Elements that can stand in a head and that ``parse`` sees as tags. Any other start tag, and text, ends an open head.
@@ -66,6 +75,8 @@ IN_HEAD = {"base", "link", "meta"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 MAIN = {"article", "main"}
 PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "ul", "ol", "dl", "dt", "dd", "blockquote", "pre", "table", "thead", "tbody", "tr", "td", "th", "figure", "figcaption"}
+#: A subtree with as many links, which have most of its text, is a menu.
+MENU_LINKS = 3
 BLOCK = PROSE | OUTSIDE | MAIN | {"html", "body", "div", "section", "header", "address", "fieldset", "details", "summary", "hr"}
 #: Start tags that end an open element: the element's tag, and where the search for it stops.
 ENDS = {
@@ -89,17 +100,14 @@ class Element:
     parts: list[str | Element] = field(default_factory=list)
     hash: int = 0
 
-    def close(self) -> None:
-        """Hash the finished subtree: its tag, its words, and its children's hashes."""
-        said = (part.hash.to_bytes(8, "big") if isinstance(part, Element) else " ".join(part.split()).encode("utf-8", "replace") for part in self.parts)
-        self.hash = xxhash.xxh64_intdigest(self.tag.encode("utf-8", "replace") + b"\0" + b"\1".join(said)) >> 1
-
 
 def _names(tag: str, attributes: str, in_article: bool) -> set[str]:
     """The element's classes, roles and ids. Ids of headings, and of sections in an article, are anchors that repeat its words."""
     anchor = tag in HEADINGS or in_article and tag == "section"
     judged = ("class", "role") if anchor else ("class", "role", "id")
-    return {name for kind, *value in ATTRIBUTE.findall(attributes) if kind.lower() in judged for name in "".join(value).lower().split()}
+    names = {name for kind, *value in ATTRIBUTE.findall(attributes) if kind.lower() in judged for name in "".join(value).lower().split()}
+    # "site-footer__inner" is a part of "site-footer", and "alert--red" a kind of "alert".
+    return names | {PART_OF.split(name, maxsplit=1)[0] for name in names if "__" in name or "--" in name}
 
 
 def _keep_wrappers(root: Element) -> None:
@@ -132,6 +140,71 @@ def _keep_wrappers(root: Element) -> None:
             i = regions[i][1]
 
 
+def _story(elements: list[Element], parents: list[int]) -> list[bool]:
+    """Of a page's elements in page order, which belong to its story or hold it."""
+    prose, hidden, inside = [0] * len(elements), [False] * len(elements), [False] * len(elements)
+    for i, element in enumerate(elements):
+        hidden[i] = element.outside or i > 0 and hidden[parents[i]]
+        inside[i] = not hidden[i] and (element.tag in MAIN or i > 0 and inside[parents[i]])
+    for i in range(len(elements) - 1, -1, -1):
+        tag = elements[i].tag
+        if hidden[i] or tag == "a":
+            prose[i] = 0
+            continue
+        prose[i] += sum(len(part.strip()) for part in elements[i].parts if isinstance(part, str))
+        if i and (tag in PROSE or tag not in BLOCK):
+            prose[parents[i]] += prose[i]
+            prose[i] = 0
+    holder = prose.index(max(prose))
+    # Where the page itself holds the story, the containers beside its paragraphs aren't part of it.
+    for i in range(holder + 1, len(elements)):
+        inside[i] = inside[i] or (parents[i] == holder or inside[parents[i]]) and (holder > 0 or elements[i].tag in PROSE or elements[i].tag not in BLOCK)
+    while holder:
+        inside[holder] = True
+        holder = parents[holder]
+    inside[0] = True
+    return inside
+
+
+def _hash_subtrees(root: Element) -> None:
+    """Hash each subtree: its tag, its words, and its children's hashes; menus by the kinds of elements they have."""
+    elements, parents, stack = [], [], [(root, 0)]
+    while stack:
+        element, parent = stack.pop()
+        stack.extend((part, len(elements)) for part in reversed(element.parts) if isinstance(part, Element))
+        elements.append(element)
+        parents.append(parent)
+    story = _story(elements, parents)
+    # Of each subtree: its links, the length of their text and of all text, and the tags of its blocks.
+    links, linked, length = ([0] * len(elements) for _ in range(3))
+    kinds: list[set[str]] = [set() for _ in elements]
+    for i in range(len(elements) - 1, -1, -1):
+        element = elements[i]
+        said = []
+        for part in element.parts:
+            if isinstance(part, Element):
+                said.append(part.hash.to_bytes(8, "big"))
+            else:
+                words = " ".join(part.split())
+                length[i] += len(words)
+                said.append((words if story[i] else DIGITS.sub("0", words)).encode("utf-8", "replace"))
+        if element.tag == "a":
+            links[i], linked[i] = 1, length[i]
+        elif element.tag == "h1":  # a title isn't part of a menu, even if it is a link
+            links[i] = linked[i] = 0
+        if links[i] >= MENU_LINKS and 2 * linked[i] > length[i] and not story[i]:
+            said = [b"menu", *(kind.encode() for kind in sorted(kinds[i]))]
+        element.hash = xxhash.xxh64_intdigest(element.tag.encode("utf-8", "replace") + b"\0" + b"\1".join(said)) >> 1
+        if i:
+            parent = parents[i]
+            links[parent] += links[i]
+            linked[parent] += linked[i]
+            length[parent] += length[i]
+            kinds[parent] |= kinds[i]
+            if element.tag in BLOCK:
+                kinds[parent].add(element.tag)
+
+
 def parse(html: str | None) -> Element:
     """The page as a tree. Scripts, styles and comments are left out."""
     root = Element("html")
@@ -142,7 +215,6 @@ def parse(html: str | None) -> Element:
     def end(position: int) -> None:
         nonlocal outside
         for element in reversed(open_elements[position:]):
-            element.close()
             outside -= element.outside
             opened[element.tag] -= 1
         del open_elements[position:]
@@ -183,20 +255,19 @@ def parse(html: str | None) -> Element:
             continue
         in_article = opened["article"] + opened["main"] > 0
         names = _names(tag, attributes, in_article) if "=" in attributes and tag not in ("main", "body") else set()
-        element = Element(tag, tag in OUTSIDE or not names.isdisjoint(FURNITURE), not names.isdisjoint(REPLIES))
+        of_site = not in_article and not opened["section"] and (tag == "header" or tag not in HEADINGS and not names.isdisjoint(SITE_HEADER))
+        element = Element(tag, of_site or tag in OUTSIDE or not names.isdisjoint(FURNITURE), not names.isdisjoint(REPLIES))
         wrapped = wrapped or tag == "form" or tag in ("main", "article", "h1") and (element.outside or outside > 0)
         open_elements[-1].parts.append(element)
-        if tag in VOID or attributes.endswith("/") and tag not in BLOCK:
-            element.close()
-        else:
+        if tag not in VOID and (tag in BLOCK or not attributes.endswith("/")):
             open_elements.append(element)
             opened[tag] += 1
             outside += element.outside
     if at < len(html):
         add_text(html[at:])
-    end(0)
     if wrapped:
         _keep_wrappers(root)
+    _hash_subtrees(root)
     return root
 
 

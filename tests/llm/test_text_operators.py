@@ -149,6 +149,35 @@ def test_site_template_is_removed_but_repeated_articles_stay(spark):
     assert joined == text and html.extract_main_text(pages.limit(0), "url", "html").count() == 0
 
 
+def test_site_parts_in_plain_elements_with_varying_entries_go(spark):
+    """A site that names none of its parts: menus with other entries, sources and dates on each page."""
+    links = lambda words: "".join(f"<li><a href='/{w}'>{w}</a></li>" for w in words)
+
+    def page(i):
+        entries = [f"entry{i * j % 17}" for j in range(1, 5 + i % 3)]
+        sub_menu = f"<li><a href='/s'>More</a><ul>{links(entries[:2])}</ul></li>" if i % 2 else ""
+        sources = links([f"source{i}{c}" for c in "abcd"])
+        return f"""<div class="q1"><span>Example Site</span> page {i}</div><div class="q2"><ul>{links(entries)}{sub_menu}</ul></div>
+        <div class="q3"><h1><a href="/{i}">Title {i}</a></h1><p>A story of its own, number {i}, told at some length.</p><p>It ends here, after {i} days.</p><ul>{sources}</ul></div>
+        <div class="q4">See also {"".join(f"<a href='/{e}'>the page on {e}</a> " for e in entries)}</div><div class="q5">&copy; {1990 + i} Example Site</div>"""
+
+    pages = spark.createDataFrame([(i, "http://a.example/x", page(i)) for i in range(12)], "text_id long, url string, html string")
+    for r in html.extract_main_text(pages, "url", "html").collect():
+        i = r["text_id"]
+        story = [f"Title {i}", f"A story of its own, number {i}, told at some length.", f"It ends here, after {i} days."]
+        assert r["text"].split("\n\n") == story + [f"source{i}{c}" for c in "abcd"]
+
+
+def test_headers_of_the_site_go_and_those_of_the_article_stay():
+    text = lambda page: html.main_text(html.parse(page))
+    story = "<p>A story that is told at some length.</p>"
+    said = "A story that is told at some length."
+    for part in ("<header>Site</header>", '<div class="site-header">Site</div>', '<div id="header">Site</div>', '<div class="alert">Site</div>', '<p class="site-footer__inner">Site</p>'):
+        assert text(f"{part}<div>{story}</div>") == said
+    for around in ("article", "section"):
+        assert text(f'<{around}><header><h1>Title</h1></header><div class="header">By me</div>{story}</{around}>') == f"Title\n\nBy me\n\n{said}"
+
+
 def test_marked_teasers_do_not_replace_the_story():
     teasers = "<article><h2>Next</h2></article><article><h2>More</h2></article>"
     story = "A story that is told at some length in a plain element."
