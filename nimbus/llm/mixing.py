@@ -16,13 +16,15 @@ the other sources go on at their weights relative to each other; ``on_target`` m
 rows before that point. A null source is a source of its own. Sources without a given
 weight get the smallest weight. An empty table gives an empty result.
 
-Everything here is DataFrame operations. Row numbers come from counts of hash ranges, so
+All rows are handled by DataFrame operations. Only the schedule, which needs one number per
+source, is computed beforehand. Keys should be unique; rows that share one may trade places. Row numbers come from counts of hash ranges, so
 that a source with much of the table isn't sorted in one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from heapq import heappop, heappush
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,23 +35,23 @@ SOURCE_SLOTS = 100
 #: Rows that are numbered together, on average.
 RANGE_ROWS = 5_000
 
-#: One cycle of slots. State: the slot's number, how many blocks each source has had, and the chosen sources.
-SCHEDULE = """
-aggregate(
-  sequence(0L, cycle - 1),
-  named_struct('had', transform(quotas, q -> 0L), 'chosen', cast(array() as array<int>)),
-  (state, slot) -> transform(
-    array(array_min(filter(
-      transform(quotas, (q, i) -> named_struct(
-        'due', ((cycle * (state.had[i] + 1)) + q - 1) div q,
-        'source', i,
-        'released', (cycle * state.had[i]) div q <= slot and state.had[i] < q)),
-      block -> block.released))),
-    next -> named_struct(
-      'had', transform(state.had, (n, i) -> if(i = next.source, n + 1, n)),
-      'chosen', concat(state.chosen, array(next.source))))[0],
-  state -> state.chosen)
-"""
+
+def schedule(quotas: Sequence[int]) -> list[int]:
+    """The source of each slot of a cycle, where source i has ``quotas[i]`` blocks and the quotas add up to the cycle."""
+    cycle = sum(quotas)
+    # The next block of each source: by release while it isn't released, then by the slot it is due.
+    waiting = [(0, source, 0) for source in range(len(quotas))]
+    due: list[tuple[int, int, int]] = []
+    chosen = []
+    for slot in range(cycle):
+        while waiting and waiting[0][0] <= slot:
+            _, source, block = heappop(waiting)
+            heappush(due, (-(-cycle * (block + 1) // quotas[source]), source, block))
+        _, source, block = heappop(due)
+        chosen.append(source)
+        if block + 1 < quotas[source]:
+            heappush(waiting, (cycle * (block + 1) // quotas[source], source, block + 1))
+    return chosen
 
 
 def source_weights(df: DataFrame, source: str, weights: Mapping[str | None, float] | None, flatness: float, cycle: int) -> DataFrame:
@@ -96,15 +98,9 @@ def mix_sources(
     least number of slots after which the schedule repeats.
     """
     sources = source_weights(df, source, weights, flatness, cycle)
-    order = F.sort_array(F.collect_list(F.struct("place", "quota")))
-    slots = (
-        sources.agg(order.alias("all"), F.max("cycle").alias("cycle"))
-        .where(F.size("all") > 0)
-        .select(F.col("all.quota").alias("quotas"), "cycle")
-        .select(F.posexplode(F.expr(SCHEDULE)).alias("slot", "place"))
-        .groupBy("place")
-        .agg(F.sort_array(F.collect_list("slot")).alias("slots"))
-    )
+    quotas = [r["quota"] for r in sources.orderBy("place").select("quota").collect()]  # a row per source
+    chosen = df.sparkSession.range(1 if quotas else 0).select(F.posexplode(F.split(F.lit(",".join(map(str, schedule(quotas)))), ",")).alias("slot", "place"))
+    slots = chosen.groupBy(F.col("place").cast("int").alias("place")).agg(F.sort_array(F.collect_list(F.col("slot").cast("bigint"))).alias("slots"))
     # The slot that a source would need next when it has run out; the earliest ends the target mix.
     blocks = F.ceil(F.col("rows") / block_rows)
     short = F.when(F.col("rows") % block_rows == 0, blocks).otherwise(blocks - 1)
