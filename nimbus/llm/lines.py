@@ -34,7 +34,7 @@ from nimbus.session import new_work_dir
 SPACE = b" \t\n\x0b\x0c\r"
 SHARD_KEYS = 500_000
 BROADCAST_BYTES = 64 << 20
-#: Line hashes that one task looks up in a shard.
+#: Most line hashes that are looked up in a shard together. Parts are filled by half on average.
 PROBES = 2_000_000
 RESULT = "struct<text:string,n_lines:bigint,n_dropped:bigint>"
 
@@ -180,6 +180,7 @@ def drop_recurring_lines(
     documents: int = 2,
     shard_keys: int = SHARD_KEYS,
     broadcast_bytes: int = BROADCAST_BYTES,
+    probes_per_part: int = PROBES,
 ) -> DataFrame:
     """The columns of ``df`` and a struct ``lines``: the remaining ``text``, ``n_lines`` and ``n_dropped``.
 
@@ -189,7 +190,7 @@ def drop_recurring_lines(
     size = index.agg(F.coalesce(F.sum("bytes"), F.lit(0))).first()[0]
     whole = F.coalesce(F.col(text), F.lit(""))
     if size > broadcast_bytes:
-        return _by_shard(df, whole, key, index, shortest, documents)
+        return _by_shard(df, whole, key, index, shortest, documents, probes_per_part)
     shared = df.sparkSession.sparkContext.broadcast({r["shard"]: r["index"] for r in index.select("shard", "index").collect()})
     shards = index.select("shards").first()
     count = shards[0] if shards else 1
@@ -218,19 +219,31 @@ def _loaded(packed: bytes) -> LineShard:
     return pickle.loads(packed)
 
 
-def _by_shard(df: DataFrame, whole, key: str, index: DataFrame, shortest: int, documents: int) -> DataFrame:
+def _in_parts(probes: DataFrame, probes_per_part: int) -> tuple[DataFrame, DataFrame]:
+    """The lookups with their ``part`` of the shard, and how many ``parts`` each shard has.
+
+    A line that most documents have sends most lookups to its shard, which then has more parts than others.
+    """
+    parts = probes.groupBy("shard").agg(F.ceil(2 * F.count("*") / probes_per_part).alias("parts"))
+    # There is a row per shard.
+    return probes.join(F.broadcast(parts), "shard").withColumn("part", F.pmod(F.xxhash64("id"), "parts")), parts
+
+
+def _by_shard(df: DataFrame, whole, key: str, index: DataFrame, shortest: int, documents: int, probes_per_part: int) -> DataFrame:
     """The same, with the line hashes brought to the shards."""
     shards = index.select("shards").first()[0]
-    probes = df.select(F.col(key).cast("bigint").alias("id"), F.explode(_line_hashes(shortest)(whole)).alias("h")).select("id", "h.a", "h.b")
-    parts = max(1, -(-probes.count() // (shards * PROBES)) * 4)
-    probes = probes.select("id", "a", "b", F.pmod("a", F.lit(shards)).alias("shard"), F.pmod(F.xxhash64("id"), F.lit(parts)).alias("part"))
-    spread = index.select("shard", "index", F.explode(F.expr(f"sequence(0L, {parts - 1}L)")).alias("part"))
+    hashes = df.select(F.col(key).cast("bigint").alias("id"), F.explode(_line_hashes(shortest)(whole)).alias("h"))
+    folder = new_work_dir(df.sparkSession, "probes")
+    hashes.select("id", "h.a", "h.b", F.pmod("h.a", F.lit(shards)).alias("shard")).write.parquet(folder)
+    probes = df.sparkSession.read.schema("id bigint, a bigint, b bigint, shard bigint").parquet(folder)
+    probes, parts = _in_parts(probes, probes_per_part)
+    spread = index.join(F.broadcast(parts), "shard").select("shard", "index", F.explode(F.expr("sequence(0L, parts - 1)")).alias("part"))
 
     def probe(rows: pd.DataFrame, shard: pd.DataFrame) -> pd.DataFrame:
         if rows.empty or shard.empty:
             return rows[["id", "a", "b"]].iloc[:0]
         a, b = (rows[c].to_numpy().view(np.uint64) for c in "ab")
-        return rows.loc[_loaded(shard["index"].iloc[0]).recurring(a, b, rows["id"].to_numpy(), documents), ["id", "a", "b"]]
+        return rows.loc[pickle.loads(shard["index"].iloc[0]).recurring(a, b, rows["id"].to_numpy(), documents), ["id", "a", "b"]]
 
     dropped = (
         probes.groupBy("shard", "part")
