@@ -74,8 +74,8 @@ class Words:
 def words_of(texts: Sequence[str]) -> Words:
     """Find the words. A trigram also covers the gap before and after a word."""
     letter, script = _characters()
-    # Lower-casing can lengthen a text, so positions would be off: only do it where it doesn't.
-    lowered = [low if len(low := t.lower()) == len(t) else t for t in texts]
+    # Lower-casing must not move positions, so the characters that would become longer stay as they are.
+    lowered = [low if len(low := t.lower()) == len(t) else "".join(c if len(c.lower()) > 1 else c.lower() for c in t) for t in texts]
     points = np.frombuffer("\0".join(["", *lowered, ""]).encode("utf-32-le", "surrogatepass"), np.uint32)
     inside = letter[points]
     change = np.flatnonzero(inside[1:] != inside[:-1]) + 1
