@@ -5,20 +5,24 @@ repeat. Records longer than a segment are cut: the first part is the ``response`
 further part a ``continuation`` with the first part's id and its own segment number. Bodies
 are sent in chunked transfer framing.
 
-The reader splits each file into records by their stated lengths, brings the segments of a
-record together, puts them in order, checks the total length, and removes the framing.
+The reader takes one record after another from each file by its stated length, so that no
+archive is unpacked as a whole. It brings the segments of a record together, puts them in
+order, checks the total length, and removes the framing.
 
 Nulls are archived as empty payloads. Any text is allowed in a payload, also one that looks
-like a record. An empty table gives archives without records.
+like a record. An empty table gives archives without records. Rows with a null key are never
+revisits, and record ids must be unique. Other columns are left out of the archives.
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
+import io
 import re
-import zlib
 from collections.abc import Iterator
+from typing import BinaryIO, NoReturn
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +33,8 @@ CHUNK = 4096
 #: Records in one file, and bytes of a record in one segment.
 FILE_RECORDS = 5_000
 SEGMENT_BYTES = 32_768
+#: Bytes of records that a reader hands on together.
+BATCH_BYTES = 16 << 20
 RECORD = "record_id string, type string, url string, refers_to string, digest string, segment int, origin string, total bigint, block binary"
 
 
@@ -95,11 +101,12 @@ def records(record_id: str, url: str | None, payload: bytes, refers_to: str | No
         )
 
 
-def write_archives(df: DataFrame, path: str, date: str = "2026-01-01T00:00:00Z", segment_bytes: int = SEGMENT_BYTES, file_records: int = FILE_RECORDS) -> None:
-    """Write columns ``record_id``, ``url``, ``payload`` (text) and ``refers_to`` (a record id or null) as gzipped archives.
+def write_archives(df: DataFrame, path: str, date: str = "2026-01-01T00:00:00Z", segment_bytes: int = SEGMENT_BYTES, file_records: int = FILE_RECORDS, compression: str = "gzip") -> None:
+    """Write columns ``record_id``, ``url``, ``payload`` (text) and ``refers_to`` (a record id or null) as archives.
 
     Spark's text writer puts the blank lines that end a WARC record after each row, so the
-    files can go to any file system that Spark writes to.
+    files can go to any file system that Spark writes to. It compresses each file as a whole.
+    For readers that want every record compressed on its own, write with ``compression="none"``.
     """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,26 +120,29 @@ def write_archives(df: DataFrame, path: str, date: str = "2026-01-01T00:00:00Z",
         .mapInArrow(rows, "value binary")
         .select(F.col("value").cast("string").alias("value"))
         .write.option("lineSep", END)
-        .option("compression", "gzip")
+        .option("compression", compression)
         .option("maxRecordsPerFile", file_records)
         .text(path)
     )
 
 
-def parse(data: bytes) -> Iterator[dict]:
-    """The records of one uncompressed archive."""
-    at = 0
-    while at < len(data):
-        end = data.index(b"\r\n\r\n", at)
-        version, *lines = data[at:end].decode("utf-8", "replace").split("\r\n")
-        if not version.startswith("WARC/"):
-            raise ValueError(f"no record at byte {at}")
+def _cut_off() -> NoReturn:
+    raise ValueError("the last record is cut off")
+
+
+def parse(archive: BinaryIO) -> Iterator[dict]:
+    """The records of an uncompressed archive, each read when it is asked for."""
+    while line := archive.readline():
+        if line == b"\r\n":  # between records
+            continue
+        if not line.startswith(b"WARC/"):
+            raise ValueError(f"no record begins with {line[:40]!r}")
+        lines = [text.decode("utf-8", "replace") for text in iter(archive.readline, b"\r\n") if text or _cut_off()]
         head = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
         size = int(head["content-length"])
-        block = data[end + 4 : end + 4 + size]
+        block = archive.read(size)
         if len(block) < size:
-            raise ValueError("the last record is cut off")
-        at = end + 8 + size
+            _cut_off()
         bare = lambda name: head[name].strip("<>") if name in head else None
         yield {
             "record_id": bare("warc-record-id"),
@@ -155,19 +165,20 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([(n, t) for n, t in zip("record_id type url refers_to digest segment origin total block".split(), [pa.string()] * 5 + [pa.int32(), pa.string(), pa.int64(), pa.binary()])])
+        held, size = [], 0
         for batch in batches:
             for content in batch["content"]:
-                yield pa.RecordBatch.from_pylist(list(parse(_gunzipped(content.as_py()))), schema)
-
-    def _gunzipped(data: bytes) -> bytes:
-        parts = []
-        while data[:2] == b"\x1f\x8b":  # an archive may have one gzip member per record
-            member = zlib.decompressobj(31)
-            parts.append(member.decompress(data))
-            data = member.unused_data
-        return b"".join(parts) or data
-
-    found = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("content").mapInArrow(split, RECORD)
+                packed = io.BytesIO(content.as_py())
+                archive = gzip.GzipFile(fileobj=packed) if packed.getbuffer()[:2] == b"\x1f\x8b" else packed
+                for record in parse(archive):
+                    held.append(record)
+                    size += len(record["block"])
+                    if size >= BATCH_BYTES:
+                        yield pa.RecordBatch.from_pylist(held, schema)
+                        held, size = [], 0
+        yield pa.RecordBatch.from_pylist(held, schema)
+
+    found = spark.read.format("binaryFile").option("pathGlobFilter", "*.{gz,txt,warc}").load(path).select("content").mapInArrow(split, RECORD)
     part = F.col("segment") > 0
     fields = ["record_id", "type", "url", "refers_to", "digest"]
     joined = (
@@ -178,16 +189,16 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
             F.sort_array(F.collect_list(F.struct("segment", "block"))).alias("segments"),
             F.max("total").alias("total"),
         )
-        .withColumn("block", F.expr("aggregate(segments, cast('' as binary), (all, s) -> concat(all, s.block))"))
-        .withColumn("complete", (F.octet_length("block") == F.col("total")) & (F.element_at("segments", -1)["segment"] == F.size("segments")))
-        .select(*fields, F.when(F.coalesce("complete", F.lit(False)), F.col("block")).otherwise(F.raise_error(F.concat(F.lit("segments missing of "), "record_id"))).alias("block"))
+        .withColumn("bytes", F.expr("aggregate(segments, 0L, (sum, s) -> sum + octet_length(s.block))"))
+        .withColumn("complete", (F.col("bytes") == F.col("total")) & (F.element_at("segments", -1)["segment"] == F.size("segments")))
+        .select(*fields, F.when(F.coalesce("complete", F.lit(False)), F.col("segments.block")).otherwise(F.raise_error(F.concat(F.lit("segments missing of "), "record_id"))).alias("blocks"))
     )
 
     @F.arrow_udf("struct<payload:binary,payload_bytes:bigint>")
     def body(blocks: pa.Array, digests: pa.Array, kinds: pa.Array) -> pa.Array:
         result = []
-        for block, digest, kind in zip(blocks.to_pylist(), digests.to_pylist(), kinds.to_pylist()):
-            head, _, rest = block.partition(b"\r\n\r\n")
+        for segments, digest, kind in zip(blocks, digests.to_pylist(), kinds.to_pylist()):
+            head, _, rest = b"".join(segments.as_py()).partition(b"\r\n\r\n")
             stated = re.search(rb"(?i)\r\ncontent-length:\s*(\d+)", head)
             if re.search(rb"(?i)\r\ntransfer-encoding:\s*chunked", head):
                 rest = unchunked(rest)
@@ -196,5 +207,5 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
             result.append({"payload": rest, "payload_bytes": int(stated[1]) if stated and not rest else len(rest)})
         return pa.array(result, pa.struct([("payload", pa.binary()), ("payload_bytes", pa.int64())]))
 
-    whole = found.where(~part).select(*fields, "block").union(joined).withColumn("body", body("block", "digest", "type"))
+    whole = found.where(~part).select(*fields, F.array("block").alias("blocks")).union(joined).withColumn("body", body("blocks", "digest", "type"))
     return whole.select(*fields, "body.payload_bytes", F.when(F.col("type") != "revisit", F.col("body.payload")).alias("payload"))

@@ -63,6 +63,17 @@ def test_recurring_lines(spark, documents, sf001, broadcast_bytes):
     assert lines.drop_recurring_lines(documents.limit(0), "text", "doc_id").count() == 0
 
 
+def test_a_line_in_every_document_is_looked_up_in_many_parts(spark):
+    probes = spark.range(20_000).selectExpr("id", "if(id % 10 = 0, id % 7, 3) as shard")
+    dealt, parts = lines._in_parts(probes, 500)
+    sizes = dealt.groupBy("shard", "part").count().collect()
+    assert sum(r["count"] for r in sizes) == 20_000 and max(r["count"] for r in sizes) <= 500
+    assert {r["shard"]: r["parts"] for r in parts.collect()}[3] > 70
+    table = spark.range(3000).selectExpr("id", "concat('The line of all documents\n', 'and the line of number ', id div 2) as text")
+    result = lines.drop_recurring_lines(table, "text", "id", shard_keys=100, broadcast_bytes=0, probes_per_part=200)
+    assert {r["id"]: r["lines"]["n_dropped"] for r in result.collect()} == {i: (i > 0) + i % 2 for i in range(3000)}
+
+
 def test_perfect_hash_has_one_slot_per_key():
     a, b = np.random.default_rng(0).integers(0, 2**63, (2, 20_000)).astype(np.uint64)
     a[:50] = a[0]  # keys may share a half
@@ -141,7 +152,17 @@ def test_mix_stays_within_a_block_of_the_targets(spark, sf001):
     assert mixing.mix_sources(table.limit(0), "source", "doc_id").count() == 0
 
 
-@pytest.mark.parametrize("n", [20, 150])
+@pytest.mark.parametrize("quotas", [[1], [3, 3, 3], [1, 97, 2], [50, 1, 1, 1, 7], list(range(1, 30))])
+def test_schedule_takes_the_released_block_that_is_due_first(quotas):
+    cycle, had, chosen = sum(quotas), [0] * len(quotas), []
+    for slot in range(cycle):
+        released = [i for i, q in enumerate(quotas) if had[i] < q and cycle * had[i] // q <= slot]
+        chosen.append(min(released, key=lambda i: (-(-cycle * (had[i] + 1) // quotas[i]), i)))
+        had[chosen[-1]] += 1
+    assert mixing.schedule(quotas) == chosen
+
+
+@pytest.mark.parametrize("n", [20, 1000])
 def test_many_sources_keep_the_given_weights(spark, n):
     table = spark.range(n * 20).selectExpr("id", f"concat('s', id % {n}) as source")
     weights = {"s0": 0.5} | {f"s{i}": 0.5 / (n - 1) for i in range(1, n)}

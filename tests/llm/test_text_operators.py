@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import io
 import itertools
 import random
 
@@ -49,6 +51,11 @@ def test_languages_of_held_out_documents(spark, sf001):
     assert np.mean([r["lang"] == r["lang_pred"] for r in rows]) > 0.97
 
 
+def test_a_letter_that_grows_in_lower_case_leaves_the_others_lowered():
+    capitals, small = (language.words_of([t]) for t in ("HELLO WORLD İ ÀB", "hello world İ àb"))
+    assert capitals.trigrams.tolist() == small.trigrams.tolist() and capitals.first.tolist() == small.first.tolist()
+
+
 def test_language_spans_and_texts_without_letters(spark):
     rows = [(i, t, lang) for i, (t, lang) in enumerate([("the cat sat on the mat with that hat", "en"), ("кот сидел на окне и смотрел", "ru"), ("le chat est sur la table avec une", "fr")] * 5)]
     model = language.fit(spark.createDataFrame(rows, "id long, text string, lang string"), "text", "lang", "id")
@@ -207,6 +214,26 @@ def test_archives_return_every_payload(spark, scratch):
     assert all(bytes(r["payload"]).decode() == texts[i] for i, r in back.items() if r["type"] == "response")
 
 
+def test_a_very_long_payload_and_plain_archives(spark, scratch):
+    rows = spark.range(3).selectExpr("cast(id as string) as record_id", "'http://a.example/' as url", "repeat('0123456789', if(id = 1, 3000000, 1)) as payload", "cast(null as string) as refers_to")
+    warc.write_archives(rows, f"{scratch}/plain", compression="none")
+    found = warc.read_archives(spark, f"{scratch}/plain").selectExpr("record_id", "payload_bytes", "sha2(payload, 256) as sha").collect()
+    assert {(r["record_id"], r["payload_bytes"], r["sha"]) for r in found} == {(str(i), 10 * n, hashlib.sha256(b"0123456789" * n).hexdigest()) for i, n in ((0, 1), (1, 3_000_000), (2, 1))}
+
+
+def test_archives_are_read_record_by_record():
+    whole = b"".join(r + warc.END.encode() for i in range(3) for r in warc.records(str(i), None, b"x" * 100, None, "2026-01-01T00:00:00Z"))
+    archive = io.BytesIO(whole)
+    records = warc.parse(archive)
+    assert next(records)["record_id"] == "0" and archive.tell() < len(whole) / 2
+    assert [r["record_id"] for r in records] == ["1", "2"]
+    for cut in (len(whole) - 20, len(whole) - 200):
+        with pytest.raises(ValueError, match="cut off"):
+            list(warc.parse(io.BytesIO(whole[:cut])))
+    with pytest.raises(ValueError, match="no record"):
+        list(warc.parse(io.BytesIO(b"text")))
+
+
 def test_chunked_framing_with_extensions_and_cut_offs():
     assert warc.unchunked(b"3;note=x\r\nabc\r\n0\r\nTrailer: 1\r\n\r\n") == b"abc"
     with pytest.raises(ValueError):
