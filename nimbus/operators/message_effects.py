@@ -86,8 +86,10 @@ def suggested_products(
     """Products that a message's recipients bought unusually often in the window after it.
 
     ``lift`` compares the product's share of the message's active recipients with its share
-    of all buyers. A purchase meets only the messages that reached its buyer in the window
-    before it, by user and time bucket.
+    of all buyers. Time is cut into buckets of the window's width. Of a user's purchases of one
+    product in a bucket, the last tells whether one follows a message in the same bucket, and the
+    first whether one is soon enough after a message in the bucket before. So messages meet one
+    row per product, however often their user buys it.
     """
     width = window_micros(window_days)
     lines = (
@@ -95,18 +97,14 @@ def suggested_products(
         .where(F.col("user_id").isNotNull())
         .select("user_id", "product_id", F.unix_micros("purchased_at").alias("bought"))
     )
-    bucket = F.floor(F.col("t") / width)
-    reached = (
-        _reached(touches.join(messages.select("message_id"), "message_id", "left_semi"))
-        .withColumn("bucket", F.explode(F.array(bucket, bucket + 1)))
-    )
-    following = (
-        lines.withColumn("bucket", F.floor(F.col("bought") / width))
-        .join(reached, ["user_id", "bucket"])
-        .where(F.col("bought").between(F.col("t"), F.col("t") + width))
-        .select("message_id", "user_id", "product_id")
-        .distinct()
+    reached = _reached(touches.join(messages.select("message_id"), "message_id", "left_semi")).withColumn("bucket", F.floor(F.col("t") / width))
+    by_bucket = (
+        lines.groupBy("user_id", "product_id", F.floor(F.col("bought") / width).alias("bought_in"))
+        .agg(F.min("bought").alias("first"), F.max("bought").alias("last"))
+        .withColumn("bucket", F.explode(F.array("bought_in", F.col("bought_in") - 1)))
     )
+    in_time = F.when(F.col("bucket") == F.col("bought_in"), F.col("last") >= F.col("t")).otherwise(F.col("first") <= F.col("t") + width)
+    following = by_bucket.join(reached, ["user_id", "bucket"]).where(in_time).select("message_id", "user_id", "product_id").distinct()
     active = following.groupBy("message_id").agg(F.count_distinct("user_id").alias("active"))
     buyers = following.groupBy("message_id", "product_id").agg(F.count("*").alias("buyers")).where(F.col("buyers") >= least_buyers)
     usual = lines.groupBy("product_id").agg(F.count_distinct("user_id").alias("usual"))
