@@ -4,6 +4,9 @@ A device's readings are put in order within chunks of event time, so that a devi
 large share of all records is spread over many tasks. What crosses the border between two
 chunks is settled afterwards from a few rows per chunk.
 
+The number of tasks follows the number of records, so that a task puts a bounded number of
+values in order however long the topic is.
+
 Repeated records and producer retries give readings with equal times. In order they follow
 each other, so they are passed over there and need no deduplication of their own.
 """
@@ -18,12 +21,24 @@ from nimbus.operators.quantiles import exact_quantiles
 from nimbus.operators.readings import parse_messages
 
 CHUNK_SECONDS = 3600
+#: Values that a task puts in order, on average.
+TASK_VALUES = 250_000
 
 
 def _chunk(micros: str, seconds: int) -> Column:
     return F.floor(F.col(micros) / F.lit(seconds * 1_000_000))
 
 
+def _tasks(records: DataFrame) -> int:
+    """Into how many tasks the values of ``records`` are dealt: a record has one for each measure.
+
+    Shuffled values are small and compress well. Partitions that Spark sizes by their bytes would
+    hold millions of them, which take many times that memory once they are sorted.
+    """
+    values = records.count() * len(payload.MEASURES)
+    return max(records.sparkSession.sparkContext.defaultParallelism, -(-values // TASK_VALUES))
+
+
 def stuck_runs(records: DataFrame, least: int = 3, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
     """Runs of at least ``least`` successive readings of a device in which a measure has the same value.
 
@@ -115,58 +130,69 @@ def level_shifts(records: DataFrame, least: int = 10, chunk_seconds: int = CHUNK
     mean (``explained``, a share), with at least ``least`` values on both sides; of nearly equal
     splits the earliest. Readings with equal time and value count once.
     """
+    tasks = _tasks(records)
     readings = parse_messages(records).where(F.col("device").isNotNull() & F.col("event_time").isNotNull())
     each = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in payload.MEASURES])
     series = ["device", "measure"]
-    values = readings.select("device", F.unix_micros("event_time").alias("t"), F.inline(each)).where(F.col("value").isNotNull()).distinct()
-    # Values are counted from the mean, which keeps sums small and exact enough.
-    means = (
-        values.groupBy(*series)
-        .agg(F.avg("value").alias("mean"), F.count("*").alias("n"), F.min("value").alias("low"), F.max("value").alias("high"))
-        .where((F.col("n") >= 2 * least) & (F.col("low") < F.col("high")))
-        .select(*series, "mean")
-    )
-    off = F.col("value") - F.col("mean")
-    moments = (
-        values.join(means, series)
-        .groupBy(*series, _chunk("t", chunk_seconds).alias("chunk"), "t")
-        .agg(F.count("*").alias("n"), F.sum(off).alias("off"), F.sum(off * off).alias("squares"))
+    chunk = [*series, "chunk"]
+    values = (
+        readings.select("device", F.unix_micros("event_time").alias("t"), F.inline(each))
+        .withColumn("chunk", _chunk("t", chunk_seconds))
+        # A chunk is never null. Saying so lets both uses of the values share one parse and shuffle.
+        .where(F.col("value").isNotNull() & F.col("chunk").isNotNull())
+        .repartition(tasks, *chunk)
+        .distinct()
     )
-    # Sums before a moment: those of whole earlier chunks, and those before it in its own.
-    earlier = Window.partitionBy(*series).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    # Values are counted from the mean of their series, which keeps sums small and exact enough.
     whole = Window.partitionBy(*series)
+    earlier = whole.orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    off = F.col("n_own") * (F.col("mean_own") - F.col("mean"))
     chunks = (
-        moments.groupBy(*series, "chunk")
-        .agg(F.sum("n").alias("n"), F.sum("off").alias("off"), F.sum("squares").alias("squares"))
+        values.groupBy(*chunk)
+        .agg(F.count("*").alias("n_own"), F.avg("value").alias("mean_own"), F.var_pop("value").alias("variance"), F.min("value").alias("low"), F.max("value").alias("high"))
+        .repartition(tasks, *series)
+        .withColumn("n_all", F.sum("n_own").over(whole))
+        .withColumn("mean", F.sum(F.col("n_own") * F.col("mean_own")).over(whole) / F.col("n_all"))
         .select(
-            *series,
-            "chunk",
-            F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("n_earlier"),
-            F.coalesce(F.sum("off").over(earlier), F.lit(0.0)).alias("off_earlier"),
-            F.sum("n").over(whole).alias("n_all"),
-            F.sum("squares").over(whole).alias("squares_all"),
+            *chunk,
+            "n_all",
+            "mean",
+            F.sum(F.col("n_own") * F.col("variance") + off * (F.col("mean_own") - F.col("mean"))).over(whole).alias("squares_all"),
+            F.coalesce(F.sum("n_own").over(earlier), F.lit(0)).alias("n_earlier"),
+            F.coalesce(F.sum(off).over(earlier), F.lit(0.0)).alias("off_earlier"),
+            (F.min("low").over(whole) < F.max("high").over(whole)).alias("varies"),
         )
+        .where(F.col("varies") & (F.col("n_all") >= 2 * least))
+        .drop("varies")
     )
-    in_chunk = Window.partitionBy(*series, "chunk").orderBy("t").rowsBetween(Window.unboundedPreceding, -1)
-    before = lambda c: F.col(f"{c}_earlier") + F.coalesce(F.col(f"{c}_own"), F.lit(0))
+    # Sums before a moment: those of whole earlier chunks, and those before it in its own.
+    in_chunk = Window.partitionBy(*chunk).orderBy("t")
+    before = in_chunk.rangeBetween(Window.unboundedPreceding, -1)
     splits = (
-        moments.select(*series, "chunk", "t", F.sum("n").over(in_chunk).alias("n_own"), F.sum("off").over(in_chunk).alias("off_own"))
-        .join(chunks, [*series, "chunk"])
-        .select(*series, "t", before("n").alias("n"), before("off").alias("off"), "n_all", "squares_all")
+        values.join(chunks, chunk)
+        .withColumn("n", F.col("n_earlier") + F.count("*").over(before))
+        .withColumn("off", F.col("off_earlier") + F.coalesce(F.sum(F.col("value") - F.col("mean")).over(before), F.lit(0.0)))
         .where((F.col("n") >= least) & (F.col("n_all") - F.col("n") >= least))
         .withColumn("explained", F.try_divide(F.col("off") * F.col("off") * F.col("n_all"), F.col("n") * (F.col("n_all") - F.col("n")) * F.col("squares_all")))
     )
-    best = splits.groupBy(*series).agg(F.max("explained").alias("most"))
+    # The earliest of the nearly best splits explains more than any before it, in its chunk as well.
+    nearly = lambda window: F.col("explained") >= F.max("explained").over(window) - 1e-9
+    so_far = F.max("explained").over(in_chunk.rowsBetween(Window.unboundedPreceding, -1))
+    leading = (
+        splits.select(*series, "t", "n", "off", "n_all", "mean", "explained", nearly(Window.partitionBy(*chunk)).alias("near"), so_far.alias("so_far"))
+        .where(F.col("near") & (F.col("so_far").isNull() | (F.col("explained") > F.col("so_far"))))
+        .repartition(tasks, *series)
+    )
     first = (
-        splits.join(best, series)
-        .where(F.col("explained") >= F.col("most") - 1e-9)
+        leading.withColumn("near", nearly(whole))
+        .where("near")
         .groupBy(*series)
-        .agg(F.min(F.struct("t", "n", "off", "n_all", "explained")).alias("s"))
+        .agg(F.min(F.struct("t", "n", "off", "n_all", "mean", "explained")).alias("s"))
     )
-    return first.join(means, series).select(
+    return first.select(
         *series,
         F.timestamp_micros("s.t").alias("shifted_at"),
-        (F.col("mean") + F.col("s.off") / F.col("s.n")).alias("mean_before"),
-        (F.col("mean") - F.col("s.off") / (F.col("s.n_all") - F.col("s.n"))).alias("mean_after"),
+        (F.col("s.mean") + F.col("s.off") / F.col("s.n")).alias("mean_before"),
+        (F.col("s.mean") - F.col("s.off") / (F.col("s.n_all") - F.col("s.n"))).alias("mean_after"),
         F.col("s.explained").alias("explained"),
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from nimbus.operators import sensor_faults as faults
@@ -77,3 +78,40 @@ def test_exact_quantiles(spark):
         assert found[k]["n"] == len(values)
         for name, q in percents.items():
             assert found[k][name] == sorted(values)[-(-q * len(values) // 100) - 1]
+
+
+def brute_shifts(lines, least):
+    found = {}
+    for i, measure in enumerate(("temp", "humd", "pres"), 2):
+        fields = [x.split(",") for x in lines]
+        for device in {f[1] for f in fields}:
+            values = sorted({(int(f[0]), float(f[i]) + 0.0) for f in fields if f[1] == device and f[i]})
+            mean = sum(v for _, v in values) / len(values)
+            squares = sum((v - mean) ** 2 for _, v in values)
+            splits = []
+            for t in sorted({t for t, _ in values}) if squares else []:
+                a, b = [v for s, v in values if s < t], [v for s, v in values if s >= t]
+                if min(len(a), len(b)) >= least:
+                    a_mean, b_mean = sum(a) / len(a), sum(b) / len(b)
+                    splits.append((t, a_mean, b_mean, (len(a) * (a_mean - mean) ** 2 + len(b) * (b_mean - mean) ** 2) / squares))
+            if splits:
+                most = max(s[3] for s in splits)
+                found[device, measure] = next(s for s in splits if s[3] >= most - 1e-9)
+    return found
+
+
+def test_level_shifts_across_chunks(spark):
+    records, lines = make_records(spark)
+    expected = brute_shifts(lines, 10)
+    for seconds in (7, 1_000_000):
+        rows = faults.level_shifts(records, 10, seconds).collect()
+        found = {(r["device"], r["measure"]): (int(r["shifted_at"].timestamp()), r["mean_before"], r["mean_after"], r["explained"]) for r in rows}
+        assert len(rows) == len(found) and found.keys() == expected.keys()
+        for key, shift in expected.items():
+            assert found[key][0] == shift[0] and found[key][1:] == pytest.approx(shift[1:], rel=1e-9)
+
+
+def test_level_shifts_use_more_tasks_for_more_records(spark, monkeypatch):
+    records, lines = make_records(spark)
+    monkeypatch.setattr(faults, "TASK_VALUES", 100, raising=False)
+    assert faults.level_shifts(records).rdd.getNumPartitions() >= 3 * len(lines) / 100
