@@ -45,15 +45,17 @@ def stuck_runs(records: DataFrame, least: int = 3, chunk_seconds: int = CHUNK_SE
     Each measure is judged on its own non-NULL values. Readings with equal time and value
     count once; different values at one time are ordered by value.
     """
+    tasks = _tasks(records)
     readings = parse_messages(records).where(F.col("device").isNotNull() & F.col("event_time").isNotNull())
     # Adding 0 turns -0 into 0.
     each = F.array(*[F.struct(F.lit(m).alias("measure"), (F.col(m) + F.lit(0).cast("float")).alias("value")) for m in payload.MEASURES])
+    chunk = ["device", "measure", "chunk"]
     values = (
         readings.select("device", F.unix_micros("event_time").alias("t"), F.explode(each).alias("m"))
         .select("device", "m.measure", "t", "m.value", _chunk("t", chunk_seconds).alias("chunk"))
         .where(F.col("value").isNotNull())
+        .repartition(tasks, *chunk)
     )
-    chunk = ["device", "measure", "chunk"]
     in_order = Window.partitionBy(*chunk).orderBy("t", "value")
     same = F.col("value") == F.lag("value").over(in_order)
     marked = values.select(
@@ -72,8 +74,10 @@ def stuck_runs(records: DataFrame, least: int = 3, chunk_seconds: int = CHUNK_SE
     # A chunk's first and last run may go on in the chunk before or after it.
     across = Window.partitionBy("device", "measure").orderBy("chunk", "run")
     goes_on = (F.col("run") == 1) & (F.col("value") == F.lag("value").over(across)) & F.lag("last").over(across)
-    joined = runs.where((F.col("run") == 1) | F.col("last") | (F.col("readings") >= least)).withColumn(
-        "starts", F.when(goes_on, 0).otherwise(1)
+    joined = (
+        runs.where((F.col("run") == 1) | F.col("last") | (F.col("readings") >= least))
+        .repartition(tasks, "device", "measure")
+        .withColumn("starts", F.when(goes_on, 0).otherwise(1))
     )
     return (
         joined.withColumn("run", F.sum("starts").over(across))
@@ -97,6 +101,7 @@ def gap_alerts(records: DataFrame, times: float = 10, chunk_seconds: int = CHUNK
         .where(F.col("device").isNotNull() & F.col("event_time").isNotNull())
         .select("device", F.unix_micros("event_time").alias("t"))
         .withColumn("chunk", _chunk("t", chunk_seconds))
+        .repartition(_tasks(records), "device", "chunk")
     )
     before = F.lag("t").over(Window.partitionBy("device", "chunk").orderBy("t"))
     inside = moments.select("device", before.alias("start"), F.col("t").alias("end"))

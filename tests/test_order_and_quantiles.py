@@ -115,3 +115,9 @@ def test_level_shifts_use_more_tasks_for_more_records(spark, monkeypatch):
     records, lines = make_records(spark)
     monkeypatch.setattr(faults, "TASK_VALUES", 100, raising=False)
     assert faults.level_shifts(records).rdd.getNumPartitions() >= 3 * len(lines) / 100
+
+
+def test_runs_use_more_tasks_for_more_records(spark, monkeypatch):
+    records, lines = make_records(spark)
+    monkeypatch.setattr(faults, "TASK_VALUES", 100, raising=False)
+    assert faults.stuck_runs(records).rdd.getNumPartitions() >= 3 * len(lines) / 100
