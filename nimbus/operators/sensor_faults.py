device_level_shifts: shuffle the values of small devices once

Symptom: device_level_shifts shuffled several times as many bytes as it read, and more with every device in the topic.
Evidence: values were cut into hours of event time. A device that seldom reports has about one reading an hour, so the three shuffles that sum up and compare hours each carried nearly as many rows as there are values: over 1.5 million records (0.07 GB), 378 MB written and 491 MB read.
Fix: only devices with many readings are cut by time; the others stay in one piece. To find the large ones, devices are counted in a fixed number of groups, so the table that is broadcast has a bounded size. The sums of a task's pieces are looked up by a hash join, which saves a sort of the values.
Effect: at 1 GB of input CPU 1147 -> 1069 s, shuffle 4.57 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 1.20 GB, longest task 30 -> 26 s, peak JVM execution memory of a task 206 -> 152 MB; at 6 GB of input CPU 5725 -> 4288 s, shuffle 31.17 -> 5.62 GB, spill 0.00 -> 0.00 GB, read 3.60 -> 7.21 GB, longest task 44 -> 35 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1272 -> 971 s, shuffle 4.57 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 1.20 GB, longest task 33 -> 24 s, peak JVM execution memory of a task 206 -> 152 MB.

@@ -2,7 +2,8 @@
 
 A device's readings are put in order within chunks of event time, so that a device with a
 large share of all records is spread over many tasks. What crosses the border between two
-chunks is settled afterwards from a few rows per chunk.
+chunks is settled afterwards from a few rows per chunk. ``level_shifts`` needs more of these
+rows, so there devices with few readings have a single chunk.
 
 The number of tasks follows the number of records, so that a task puts a bounded number of
 values in order however long the topic is.
@@ -23,6 +24,8 @@ from nimbus.operators.readings import parse_messages
 CHUNK_SECONDS = 3600
 #: Values that a task puts in order, on average.
 TASK_VALUES = 250_000
+#: Groups in which devices are counted to find those with many values.
+DEVICE_GROUPS = 250_000
 
 
 def _chunk(micros: str, seconds: int) -> Column:
@@ -39,6 +42,19 @@ def _tasks(records: DataFrame) -> int:
     return max(records.sparkSession.sparkContext.defaultParallelism, -(-values // TASK_VALUES))
 
 
+def _device_group() -> Column:
+    return F.pmod(F.xxhash64("device"), F.lit(DEVICE_GROUPS)).alias("device_group")
+
+
+def _large_groups(records: DataFrame) -> DataFrame:
+    """Groups of devices that have over a tenth of the values that one task puts in order.
+
+    The number of groups is fixed, so this table stays small however many devices there are.
+    """
+    counts = parse_messages(records).groupBy(_device_group()).count()
+    return counts.where(F.col("count") * len(payload.MEASURES) > TASK_VALUES // 10).select("device_group", F.lit(True).alias("large"))
+
+
 def stuck_runs(records: DataFrame, least: int = 3, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
     """Runs of at least ``least`` successive readings of a device in which a measure has the same value.
 
@@ -141,8 +157,11 @@ def level_shifts(records: DataFrame, least: int = 10, chunk_seconds: int = CHUNK
     series = ["device", "measure"]
     chunk = [*series, "chunk"]
     values = (
-        readings.select("device", F.unix_micros("event_time").alias("t"), F.inline(each))
-        .withColumn("chunk", _chunk("t", chunk_seconds))
+        readings.select("device", _device_group(), F.unix_micros("event_time").alias("t"), *payload.MEASURES)
+        .join(F.broadcast(_large_groups(records)), "device_group", "left")
+        # Few values stay in one chunk. Cut by time, those of a device that seldom reports would have a chunk each.
+        .withColumn("chunk", F.when(F.col("large"), _chunk("t", chunk_seconds)).otherwise(0))
+        .select("device", "chunk", "t", F.inline(each))
         # A chunk is never null. Saying so lets both uses of the values share one parse and shuffle.
         .where(F.col("value").isNotNull() & F.col("chunk").isNotNull())
         .repartition(tasks, *chunk)
@@ -174,7 +193,8 @@ def level_shifts(records: DataFrame, least: int = 10, chunk_seconds: int = CHUNK
     in_chunk = Window.partitionBy(*chunk).orderBy("t")
     before = in_chunk.rangeBetween(Window.unboundedPreceding, -1)
     splits = (
-        values.join(chunks, chunk)
+        # A task has few chunks, so they are looked up. A merge join would put the values in order twice.
+        values.join(chunks.hint("shuffle_hash"), chunk)
         .withColumn("n", F.col("n_earlier") + F.count("*").over(before))
         .withColumn("off", F.col("off_earlier") + F.coalesce(F.sum(F.col("value") - F.col("mean")).over(before), F.lit(0.0)))
         .where((F.col("n") >= least) & (F.col("n_all") - F.col("n") >= least))

@@ -100,7 +100,9 @@ def brute_shifts(lines, least):
     return found
 
 
-def test_level_shifts_across_chunks(spark):
+@pytest.mark.parametrize("task_values", [3_000, 250_000], ids=["cut_by_time", "in_one_piece"])
+def test_level_shifts_across_chunks(spark, monkeypatch, task_values):
+    monkeypatch.setattr(faults, "TASK_VALUES", task_values)
     records, lines = make_records(spark)
     expected = brute_shifts(lines, 10)
     for seconds in (7, 1_000_000):
@@ -111,6 +113,34 @@ def test_level_shifts_across_chunks(spark):
             assert found[key][0] == shift[0] and found[key][1:] == pytest.approx(shift[1:], rel=1e-9)
 
 
+def shuffled_rows(plan) -> int:
+    """Rows that the shuffles of a finished query wrote; reused ones count once."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return shuffled_rows(plan.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return shuffled_rows(plan.plan())
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+    return own + sum(shuffled_rows(plan.children().apply(i)) for i in range(plan.children().size()))
+
+
+def test_level_shifts_shuffle_values_of_small_devices_once(spark):
+    records, lines = make_records(spark)
+    shifts = faults.level_shifts(records, 10, 1)
+    assert shifts.collect()
+    assert shuffled_rows(shifts._jdf.queryExecution().executedPlan()) < 1.1 * 3 * len(lines)
+
+
+def test_level_shifts_pass_over_odd_records(spark):
+    records, lines = make_records(spark)
+    # Made up for the test: no payload, no fields, no device, no time, no values.
+    odd = spark.createDataFrame([(None,), ("",), ("1775000000",), ("soon,a,1,2,3",), (",a,1,2,3",), ("1775000000,a,,x,NaN",)], "line string")
+    odd = odd.select(F.lit("t").alias("topic"), F.lit(1).alias("partition"), F.lit(1).cast("long").alias("offset"), F.timestamp_seconds(F.lit(0)).alias("timestamp"), F.encode("line", "UTF-8").alias("value"))
+    found = {(r["device"], r["measure"]): int(r["shifted_at"].timestamp()) for r in faults.level_shifts(records.union(odd)).collect()}
+    assert found == {key: shift[0] for key, shift in brute_shifts(lines, 10).items()}
+    assert faults.level_shifts(odd).count() == faults.level_shifts(records.limit(0)).count() == 0
+
+
 def test_level_shifts_use_more_tasks_for_more_records(spark, monkeypatch):
     records, lines = make_records(spark)
     monkeypatch.setattr(faults, "TASK_VALUES", 100, raising=False)
