stream_tumbling_window_averages: close windows in one read of the table

Symptom: each batch of stream_tumbling_window_averages read the windows table twice to find what it has to write to closed_windows.
Evidence: one read found newly closed windows and a second one, joined with the batch, closed windows that had changed; a distinct then shuffled both. Over 1.5 million records (0.07 GB) the query read 5.5 million rows with 12 exchanges and shuffled 398 MB.
Fix: the table keeps with each window the last batch that had readings of it. So one filter finds both kinds of windows, without join or distinct. Merging a batch also returns the parts it touched, which had been looked for again.
Effect: at 1 GB of input CPU 1110 -> 1055 s, shuffle 4.17 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 2.84 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 369 -> 403 MB; at 6 GB of input CPU 4947 -> 4065 s, shuffle 24.99 -> 14.58 GB, spill 0.00 -> 0.00 GB, read 26.60 -> 17.36 GB, longest task 20 -> 28 s, peak JVM execution memory of a task 537 -> 570 MB; with hot keys, at 1 GB of input CPU 1215 -> 950 s, shuffle 4.17 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 4.34 -> 2.84 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 369 -> 403 MB.

@@ -104,8 +104,8 @@ class KeyedSnapshot:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def merge(self, batch: DataFrame, version: int, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Write version ``version`` of every part that ``batch`` touches.
+    def merge(self, batch: DataFrame, version: int, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list[str]:
+        """Write version ``version`` of every part that ``batch`` touches, and return these parts.
 
         ``combine(old_rows, batch_rows)`` returns the new rows of the touched parts and
         must depend on its inputs only, so that a replayed batch writes the same rows.
@@ -113,7 +113,7 @@ class KeyedSnapshot:
         keyed = batch.withColumn("_part", self.part_of().cast("string"))
         parts = [r["_part"] for r in keyed.select("_part").distinct().collect()]
         if not parts:
-            return
+            return parts
         manifest = self._manifest(before=version)
         old = self._rows(manifest, parts)
         cols = [f.name for f in self.schema.fields]
@@ -126,6 +126,7 @@ class KeyedSnapshot:
         manifest |= {p: (int(version), attempt, p in present) for p in set(parts) | present}
         entries = [{"part": part, "version": v, "attempt": a, "has_rows": has_rows} for part, (v, a, has_rows) in manifest.items()]
         write_entry(self.spark, entries, f"{self.path}/_manifest/v={version}")
+        return parts
 
 
 def hash_bucket(*cols: str, buckets: int = 16) -> Callable[[], Column]:

@@ -129,12 +129,13 @@ def _partials(readings: DataFrame, keys: list[str], measures: tuple[str, ...]) -
     )
 
 
-def _add_partials(keys: list[str], measures: tuple[str, ...]):
+def _add_partials(keys: list[str], measures: tuple[str, ...], newest: tuple[str, ...] = ()):
     def combine(old: DataFrame, batch: DataFrame) -> DataFrame:
         return old.unionByName(batch).groupBy(*keys).agg(
             F.sum("readings").alias("readings"),
             *[F.sum(f"s_{m}").alias(f"s_{m}") for m in measures],
             *[F.sum(f"n_{m}").alias(f"n_{m}") for m in measures],
+            *[F.max(c).alias(c) for c in newest],
         )
 
     return combine
@@ -204,15 +205,12 @@ def stream_tumbling_window_averages(
     """
     paths = stream_paths(spark, "stream_tumbling_window_averages", work_dir)
     keys = ["device", "window_start"]
-    table = KeyedSnapshot(
-        spark,
-        paths.table("windows"),
-        _partial_schema([("device", StringType()), ("window_start", TimestampType())], MEASURES),
-        day_of("window_start", part_seconds),
-    )
+    # The last batch that had readings of a window is kept with it, so that changed windows are found without a join.
+    schema = _partial_schema([("device", StringType()), ("window_start", TimestampType())], MEASURES).add("changed_in", LongType())
+    table = KeyedSnapshot(spark, paths.table("windows"), schema, day_of("window_start", part_seconds))
     closed = BatchFolders(spark, paths.table("closed_windows"), TUMBLING_SCHEMA)
     progress = BatchFolders(spark, paths.table("_progress"), PROGRESS_SCHEMA)
-    combine = _add_partials(keys, MEASURES)
+    combine = _add_partials(keys, MEASURES, newest=("changed_in",))
     on_time = _on_time(late_seconds)
     late_us = int(round(late_seconds * 1_000_000))
 
@@ -227,24 +225,23 @@ def stream_tumbling_window_averages(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         prepared = on_time(batch).withColumn("window_start", floor_to(F.col("event_time"), window_seconds))
-        partial = _partials(prepared, keys, MEASURES).persist()
+        partial = _partials(prepared, keys, MEASURES).withColumn("changed_in", F.lit(batch_id).cast("bigint")).persist()
         try:
-            table.merge(partial, batch_id, combine)
+            touched = table.merge(partial, batch_id, combine)
             newest = batch.agg(F.unix_micros(F.max("timestamp")).alias("t")).first()["t"]
             before = progress.read(batches=[batch_id - 1]).agg(F.max("newest_us").alias("t")).first()["t"]
             high = max((v for v in (newest, before) if v is not None), default=None)
             progress.write(spark.createDataFrame([(high,)], "newest_us bigint").coalesce(1), batch_id)
             if high is None:
                 return
-            closes_us = F.unix_micros("window_end") + F.lit(late_us)
+            closes_us = F.unix_micros(plus_seconds(F.col("window_start"), window_seconds)) + F.lit(late_us)
             # Only windows of this batch, and those whose end plus lateness lies between the old and the new time, can be due.
             day_us, reach_us = int(part_seconds) * 1_000_000, late_us + int(round(window_seconds * 1_000_000))
             due = None if before is None else {str(day) for day in range((before - reach_us) // day_us, (high - late_us) // day_us + 1)}
-            touched = {str(r[0]) for r in partial.select(day_of("window_start", part_seconds)()).distinct().collect()}
-            windows = finished(table.read(before=batch_id + 1, parts=None if due is None else sorted(due | touched))).where(closes_us <= F.lit(high))
-            just_closed = windows.where(closes_us > F.lit(before)) if before is not None else windows
-            changed = windows.join(partial.select(*keys), keys, "left_semi").select(*windows.columns)
-            closed.write(just_closed.union(changed).distinct(), batch_id)
+            windows = table.read(before=batch_id + 1, parts=None if due is None else sorted(due | set(touched))).where(closes_us <= F.lit(high))
+            if before is not None:
+                windows = windows.where((closes_us > F.lit(before)) | (F.col("changed_in") == F.lit(batch_id)))
+            closed.write(finished(windows), batch_id)
         finally:
             partial.unpersist()
 

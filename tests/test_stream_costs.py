@@ -82,6 +82,21 @@ def test_windows_close_when_the_topic_has_passed_them(spark, portions, sf0001, s
     assert closed.count() == due.count() > 0 and closed.exceptAll(due.select(*closed.columns)).isEmpty()
 
 
+def test_closing_windows_reads_the_table_once(spark, portions, sf0001, scratch, monkeypatch):
+    folder, _ = portions
+    plans, write = [], BatchFolders.write
+
+    def noting(self, df, batch_id):
+        if self.path.endswith("/closed_windows"):
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write(self, df, batch_id)
+
+    monkeypatch.setattr(BatchFolders, "write", noting)
+    windows.stream_tumbling_window_averages(spark, sf0001, source=folder, work_dir=f"{scratch}/windows", max_files_per_trigger=4)
+    assert len(plans) >= 3
+    assert all(plan.count("FileScan") == 1 and "Join" not in plan and "Exchange" not in plan for plan in plans)
+
+
 def test_current_averages_are_read_without_the_history(spark, portions, sf0001, scratch, opened):
     folder, _ = portions
     work = f"{scratch}/averages"
